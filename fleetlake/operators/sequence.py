@@ -79,32 +79,55 @@ def running_totals(df: DataFrame, keys: Sequence[str] | str, order: Sequence[str
     return out.drop(BUCKET, *["_v_" + n for n in sums], *["_c_" + n for n in sums])
 
 
-def sessions(df: DataFrame, keys: Sequence[str] | str, ts: str, gap_seconds: float,
-             bucket_seconds: int, new_when_equal: bool) -> DataFrame:
-    """One row per session: keys, ``session_start``, ``last_reading``, ``readings``.
+def running_max(df: DataFrame, keys: Sequence[str] | str, order: Sequence[str], value: str,
+                bucket: Column, name: str, inclusive: bool = False) -> DataFrame:
+    """Add ``name``: the greatest ``value`` over the key's rows before the current one in
+    ``order`` (with ``inclusive``, also over the current row and its ties in ``order``);
+    null when there are none."""
+    keys, order = _names(keys), list(order)
+    df1 = df.withColumn(BUCKET, bucket)
+    w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    w = (w.rangeBetween(Window.unboundedPreceding, Window.currentRow) if inclusive
+         else w.rowsBetween(Window.unboundedPreceding, -1))
+    df1 = df1.withColumn("_in", F.max(value).over(w))
+    per_bucket = df1.groupBy(*keys, BUCKET).agg(F.max(value).alias("_bmax"))
+    w2 = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.select(*keys, BUCKET, F.max("_bmax").over(w2).alias("_carry"))
+    return (df1.join(per_bucket, [*keys, BUCKET])
+            .withColumn(name, F.greatest("_in", "_carry")).drop("_in", "_carry", BUCKET))
+
 
-    Within a key, readings in time order stay in one session while each follows the
-    previous by less than the gap (or at most the gap when ``new_when_equal`` is false);
-    otherwise a new session starts.
+def merge_intervals(df: DataFrame, keys: Sequence[str] | str, start: str, end: str, count: str,
+                    gap_seconds: float, bucket_seconds: int, new_when_equal: bool) -> DataFrame:
+    """Coalesce each key's time intervals into sessions.
+
+    Intervals are taken in (start, end) order; one starts a new session when its start
+    is at least ``gap_seconds`` (more than, when ``new_when_equal`` is false) after the
+    greatest end of all intervals before it. Returns keys, ``session_start``,
+    ``session_last`` (greatest end) and ``readings`` (sum of ``count``).
     """
     keys = _names(keys)
-    prev = with_previous(df.select(*keys, ts), keys, [ts], [ts],
-                         time_bucket(ts, bucket_seconds), prefix="_p_")
-    gap = F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_p_" + ts))
+    order = [start, end]
+    bucket = time_bucket(start, bucket_seconds)
+    with_prev = running_max(df, keys, order, end, bucket, "_prev_end")
+    gap = F.unix_micros(F.col(start)) - F.unix_micros(F.col("_prev_end"))
     limit = F.lit(int(gap_seconds * 1_000_000))
-    starts = F.col("_p_" + ts).isNull() | ((gap >= limit) if new_when_equal else (gap > limit))
-    marked = prev.withColumn("_start", F.when(starts, F.col(ts))).withColumn(
-        BUCKET, time_bucket(ts, bucket_seconds))
-
-    # Latest session start at or before each reading: within its bucket, else carried
-    # from the latest start in the key's earlier buckets.
-    w = (Window.partitionBy(*keys, BUCKET).orderBy(ts)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    marked = marked.withColumn("_in", F.max("_start").over(w))
-    per_bucket = marked.groupBy(*keys, BUCKET).agg(F.max("_start").alias("_bmax"))
-    w2 = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.select(*keys, BUCKET, F.max("_bmax").over(w2).alias("_carry"))
-    tagged = marked.join(per_bucket, [*keys, BUCKET]).withColumn(
-        "session_start", F.coalesce("_in", "_carry"))
+    new = F.col("_prev_end").isNull() | ((gap >= limit) if new_when_equal else (gap > limit))
+    flagged = with_prev.withColumn("_new_start", F.when(new, F.col(start)))
+    # A row's session starts at the latest new-session start at or before it.
+    tagged = running_max(flagged, keys, order, "_new_start", bucket, "session_start", inclusive=True)
     return tagged.groupBy(*keys, "session_start").agg(
-        F.max(ts).alias("last_reading"), F.count(F.lit(1)).alias("readings"))
+        F.max(end).alias("session_last"), F.sum(count).alias("readings"))
+
+
+def sessions(df: DataFrame, keys: Sequence[str] | str, ts: str, gap_seconds: float,
+             bucket_seconds: int, new_when_equal: bool) -> DataFrame:
+    """One row per session of point readings: keys, ``session_start``, ``last_reading``,
+    ``readings``. Within a key, readings in time order stay in one session while each
+    follows the previous by less than the gap (at most the gap when ``new_when_equal``
+    is false)."""
+    keys = _names(keys)
+    points = df.select(*keys, F.col(ts).alias("_s"), F.col(ts).alias("_e"), F.lit(1).alias("_n"))
+    out = merge_intervals(points, keys, "_s", "_e", "_n", gap_seconds, bucket_seconds, new_when_equal)
+    return out.select(*keys, "session_start", F.col("session_last").alias("last_reading"),
+                      F.col("readings").cast("bigint").alias("readings"))

@@ -60,3 +60,11 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return data.decode("utf-8")
     finally:
         stream.close()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    fs, jpath = _fs_and_path(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(jpath)]
