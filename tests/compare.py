@@ -14,6 +14,8 @@ TABLES = ["vehicle_data", "gps_data", "traffic_data", "weather_data", "emergency
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    # One thread keeps scans in stored order for the queries defined by stored order.
+    con.execute("SET threads = 1")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     cur = con.execute(sql)

@@ -2,11 +2,12 @@
 
 import pytest
 
-from fleetlake.plans import analytics, tracks
+from fleetlake.plans import analytics, maintenance, streams, tracks
 from fleetlake.plans.reference import reference_names, reference_sql
 from tests.compare import assert_same, duckdb_rows, spark_rows
 
-JOBS = {name: getattr(analytics, name, None) or getattr(tracks, name) for name in reference_names()}
+MODULES = (analytics, tracks, streams, maintenance)
+JOBS = {name: next(getattr(m, name) for m in MODULES if hasattr(m, name)) for name in reference_names()}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
