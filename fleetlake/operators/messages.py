@@ -77,33 +77,36 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
     return drift.groupBy("topic", "d.field", "d.kind").agg(F.count(F.lit(1)).alias("messages"))
 
 
-def _reason_for(feed: str) -> Column:
-    """Why a message of ``feed`` is invalid, or null when it is valid (see ``quarantine_reason``)."""
+def classify_feed(messages: DataFrame, feed: str) -> DataFrame:
+    """The topic's messages with ``reason``: why the message is invalid, or null.
+
+    Reasons, first that applies: 'no_value' (null or empty value), 'not_object' (not a
+    parseable JSON object), 'bad_field' (a field named as a schema column holds a value
+    that column's type cannot read; JSON null is readable, so is NaN for doubles and any
+    value for text), 'missing_key' (id, deviceId or timestamp absent, null or unreadable).
+    Each value is parsed once into typed and raw-text structs, and the checks read those.
+    """
     schema = FEED_SCHEMAS[feed]
+    raw_schema = StructType([StructField(f.name, StringType()) for f in schema.fields])
     text = _text(F.col("value"))
-    typed = decode_value(F.col("value"), schema)
-    raw = F.from_json(text, StructType([StructField(f.name, StringType()) for f in schema.fields]))
-    bad = F.lit(False)
-    for f in schema.fields:
-        bad = bad | (raw[f.name].isNotNull() & typed[f.name].isNull())
-    missing = typed["id"].isNull() | typed["deviceId"].isNull() | typed["timestamp"].isNull()
-    return (F.when(F.col("value").isNull() | (F.length(F.col("value")) == 0), F.lit("no_value"))
-            .when(F.json_object_keys(text).isNull(), F.lit("not_object"))
-            .when(bad, F.lit("bad_field"))
-            .when(missing, F.lit("missing_key")))
-
-
-def quarantine_reason() -> Column:
-    """First reason a message is invalid: 'no_value' (null or empty value), 'not_object'
-    (not a parseable JSON object), 'bad_field' (a schema field holding a value its type
-    cannot read; JSON null is fine), 'missing_key' (id, deviceId or timestamp absent,
-    null or unreadable); null for a valid message. Messages of other topics are
-    'unknown_topic'."""
-    expr = None
-    for name in FEED_NAMES:
-        expr = F.when(F.col("topic") == name, _reason_for(name)) if expr is None else \
-            expr.when(F.col("topic") == name, _reason_for(name))
-    return expr.otherwise(F.lit("unknown_topic"))
+    parsed = messages.where(F.col("topic") == feed).select(
+        "*", F.from_json(text, schema).alias("_typed"), F.from_json(text, raw_schema).alias("_raw"),
+        F.json_object_keys(text).alias("_keys"))
+    bad = reduce(lambda acc, f: acc | (F.col(f"_raw.{f}").isNotNull() & F.col(f"_typed.{f}").isNull()),
+                 schema.fieldNames(), F.lit(False))
+    missing = F.col("_typed.id").isNull() | F.col("_typed.deviceId").isNull() | F.col("_typed.timestamp").isNull()
+    reason = (F.when(F.col("value").isNull() | (F.length(F.col("value")) == 0), F.lit("no_value"))
+              .when(F.col("_keys").isNull(), F.lit("not_object"))
+              .when(bad, F.lit("bad_field"))
+              .when(missing, F.lit("missing_key")))
+    return parsed.withColumn("reason", reason).drop("_typed", "_raw", "_keys")
+
+
+def classify_messages(messages: DataFrame) -> DataFrame:
+    """Every message with ``reason`` (see ``classify_feed``); other topics get 'unknown_topic'."""
+    others = messages.where(~F.col("topic").isin(FEED_NAMES) | F.col("topic").isNull()).withColumn(
+        "reason", F.lit("unknown_topic"))
+    return reduce(DataFrame.unionByName, [classify_feed(messages, f) for f in FEED_NAMES] + [others])
 
 
 def encode_feed(df: DataFrame, feed: str) -> DataFrame:

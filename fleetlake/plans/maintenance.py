@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetlake.feeds import FEED_NAMES, FEED_SCHEMAS
 from fleetlake.functions.codec import decode_messages
 from fleetlake.operators import incidents, maintenance
-from fleetlake.operators.messages import quarantine_reason
+from fleetlake.operators.messages import classify_messages
 from fleetlake.operators.quality import table_summary
 from fleetlake.session import join_path, new_work_dir, use_utc
 from fleetlake.sources import catalog, tables
@@ -153,9 +153,7 @@ def decode_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs are written from it."""
     use_utc(spark)
     work = new_work_dir(spark, "quarantine")
-    classified = (read_table(spark, data_dir, BACKLOG_TABLE)
-                  .withColumn("reason", quarantine_reason())
-                  .persist(StorageLevel.MEMORY_AND_DISK))
+    classified = classify_messages(read_table(spark, data_dir, BACKLOG_TABLE)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for feed in FEED_NAMES:
             decode_feed(classified.where(F.col("reason").isNull()), feed).write.parquet(
