@@ -47,7 +47,8 @@ def late_split_writer(work: str, delay_seconds: int):
         if carried is not None:
             judged = judged.withColumn("_before", F.greatest("_before", F.lit(carried)))
         behind = F.col("_before") - F.col("_t")
-        judged = (judged.withColumn("_late", F.col("_t").isNotNull() & (behind > F.lit(delay_seconds * 1_000_000)))
+        is_late = F.coalesce(behind > F.lit(delay_seconds * 1_000_000), F.lit(False))
+        judged = (judged.withColumn("_late", is_late)
                   .withColumn("behind_seconds", behind / F.lit(1e6))
                   .persist(StorageLevel.MEMORY_AND_DISK))
         try:
