@@ -20,18 +20,14 @@ from fleetlake.operators.sequence import sessions, time_bucket, with_previous
 SLICE_SECONDS = 3600
 
 
-def _positioned_readings(vehicle: DataFrame) -> DataFrame:
-    """Vehicle readings with device, time and a usable position; exact repeats once."""
-    return (vehicle.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
-            .distinct()
-            .select("deviceId", "timestamp", "id", "location", position("location").alias("pos"))
-            .where(F.col("pos").isNotNull()))
-
-
 def _with_previous_position(vehicle: DataFrame) -> DataFrame:
-    readings = _positioned_readings(vehicle)
-    return with_previous(readings, "deviceId", ["timestamp", "id", "location"], ["pos"],
-                         time_bucket("timestamp", SLICE_SECONDS))
+    """Vehicle readings with device, time and a usable position (exact repeats once),
+    each with ``prev_pos``, the position of the device's previous reading."""
+    readings = (vehicle.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
+                .withColumn("pos", position("location")).where(F.col("pos").isNotNull()))
+    steps = with_previous(readings, "deviceId", ["timestamp", "id", "location"], ["pos"],
+                          time_bucket("timestamp", SLICE_SECONDS), distinct_rows=True)
+    return steps.select("deviceId", "timestamp", "id", "location", "pos", "prev_pos")
 
 
 def device_last_known_position(vehicle: DataFrame) -> DataFrame:

@@ -41,16 +41,22 @@ def topic_offset_gaps(messages: DataFrame) -> DataFrame:
 
 def delivery_lateness_by_topic(messages: DataFrame) -> DataFrame:
     """Per topic: messages with a decodable event time, those over an hour late, the
-    exact lower median and the maximum of (broker time - event time) in seconds."""
+    exact lower median and the maximum of (broker time - event time) in seconds.
+
+    One pass counts per (topic, whole second of lateness) with the other figures
+    alongside; the median then reads only the one second that holds its rank."""
     rec = F.when(F.col("topic").isin(FEED_NAMES), decode_value(F.col("value"), COMMON_FIELDS))
     late = (messages.select("topic", F.col("timestamp").alias("broker"), rec["timestamp"].alias("event"))
             .where(F.col("event").isNotNull())
             .select("topic", ((F.unix_micros("broker") - F.unix_micros("event")) / F.lit(1e6)).alias("lateness")))
-    summary = late.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(F.col("lateness") > 3600, 1)).alias("late_1h"),
-        F.max("lateness").alias("max_seconds"))
-    median = lower_quantile(late, ["topic"], "lateness", 0.5, F.floor("lateness"), "p50_seconds")
+    per_second = late.groupBy("topic", F.floor("lateness").alias("_c")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(F.when(F.col("lateness") > 3600, 1)).alias("_late"),
+        F.max("lateness").alias("_max"))
+    summary = per_second.groupBy("topic").agg(
+        F.sum("_n").alias("messages"), F.sum("_late").alias("late_1h"), F.max("_max").alias("max_seconds"))
+    median = lower_quantile(late, ["topic"], "lateness", 0.5, F.floor("lateness"), "p50_seconds",
+                            per_bucket=per_second.select("topic", "_c", "_n"))
     return summary.join(median, "topic").select("topic", "messages", "late_1h", "p50_seconds", "max_seconds")
 
 
@@ -77,36 +83,47 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
     return drift.groupBy("topic", "d.field", "d.kind").agg(F.count(F.lit(1)).alias("messages"))
 
 
-def classify_feed(messages: DataFrame, feed: str) -> DataFrame:
-    """The topic's messages with ``reason``: why the message is invalid, or null.
+def _raw_schema(feed: str) -> StructType:
+    return StructType([StructField(f.name, StringType()) for f in FEED_SCHEMAS[feed].fields])
+
+
+def classify_messages(messages: DataFrame) -> DataFrame:
+    """Every message with ``reason``: why it is invalid, or null when it is valid.
 
     Reasons, first that applies: 'no_value' (null or empty value), 'not_object' (not a
     parseable JSON object), 'bad_field' (a field named as a schema column holds a value
     that column's type cannot read; JSON null is readable, so is NaN for doubles and any
-    value for text), 'missing_key' (id, deviceId or timestamp absent, null or unreadable).
-    Each value is parsed once into typed and raw-text structs, and the checks read those.
+    value for text), 'missing_key' (id, deviceId or timestamp absent, null or
+    unreadable); messages of other topics get 'unknown_topic'.
+
+    One pass over the backlog: each value is parsed, only for its own topic, into a
+    typed struct and a raw-text struct (one column per feed), and the checks read
+    those columns, so every value is parsed once per schema it needs.
     """
-    schema = FEED_SCHEMAS[feed]
-    raw_schema = StructType([StructField(f.name, StringType()) for f in schema.fields])
     text = _text(F.col("value"))
-    parsed = messages.where(F.col("topic") == feed).select(
-        "*", F.from_json(text, schema).alias("_typed"), F.from_json(text, raw_schema).alias("_raw"),
-        F.json_object_keys(text).alias("_keys"))
-    bad = reduce(lambda acc, f: acc | (F.col(f"_raw.{f}").isNotNull() & F.col(f"_typed.{f}").isNull()),
-                 schema.fieldNames(), F.lit(False))
-    missing = F.col("_typed.id").isNull() | F.col("_typed.deviceId").isNull() | F.col("_typed.timestamp").isNull()
-    reason = (F.when(F.col("value").isNull() | (F.length(F.col("value")) == 0), F.lit("no_value"))
+    topic = F.col("topic")
+    parsed = messages.select(
+        "*", F.json_object_keys(text).alias("_keys"),
+        *[F.when(topic == f, F.from_json(text, FEED_SCHEMAS[f])).alias(f"_t_{f}") for f in FEED_NAMES],
+        *[F.when(topic == f, F.from_json(text, _raw_schema(f))).alias(f"_r_{f}") for f in FEED_NAMES])
+
+    def bad(f: str) -> Column:
+        return reduce(lambda acc, c: acc | (F.col(f"_r_{f}.{c}").isNotNull() & F.col(f"_t_{f}.{c}").isNull()),
+                      FEED_SCHEMAS[f].fieldNames(), F.lit(False))
+
+    def missing(f: str) -> Column:
+        return (F.col(f"_t_{f}.id").isNull() | F.col(f"_t_{f}.deviceId").isNull()
+                | F.col(f"_t_{f}.timestamp").isNull())
+
+    by_topic = lambda check: reduce(lambda acc, f: acc.when(topic == f, check(f)),
+                                    FEED_NAMES[1:], F.when(topic == FEED_NAMES[0], check(FEED_NAMES[0])))
+    reason = (F.when(~topic.isin(FEED_NAMES) | topic.isNull(), F.lit("unknown_topic"))
+              .when(F.col("value").isNull() | (F.length(F.col("value")) == 0), F.lit("no_value"))
               .when(F.col("_keys").isNull(), F.lit("not_object"))
-              .when(bad, F.lit("bad_field"))
-              .when(missing, F.lit("missing_key")))
-    return parsed.withColumn("reason", reason).drop("_typed", "_raw", "_keys")
-
-
-def classify_messages(messages: DataFrame) -> DataFrame:
-    """Every message with ``reason`` (see ``classify_feed``); other topics get 'unknown_topic'."""
-    others = messages.where(~F.col("topic").isin(FEED_NAMES) | F.col("topic").isNull()).withColumn(
-        "reason", F.lit("unknown_topic"))
-    return reduce(DataFrame.unionByName, [classify_feed(messages, f) for f in FEED_NAMES] + [others])
+              .when(by_topic(bad), F.lit("bad_field"))
+              .when(by_topic(missing), F.lit("missing_key")))
+    helpers = ["_keys"] + [f"_t_{f}" for f in FEED_NAMES] + [f"_r_{f}" for f in FEED_NAMES]
+    return parsed.withColumn("reason", reason).drop(*helpers)
 
 
 def encode_feed(df: DataFrame, feed: str) -> DataFrame:

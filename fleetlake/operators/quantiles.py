@@ -17,14 +17,18 @@ from pyspark.sql import functions as F
 
 
 def lower_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float,
-                   coarse: Column, name: str) -> DataFrame:
+                   coarse: Column, name: str, per_bucket: DataFrame | None = None) -> DataFrame:
     """Per group, the least value ``L`` with at least ``q`` of the group's non-null values
     at or below it: the ``ceil(q * n)``-th smallest. ``coarse`` must be non-decreasing in
-    ``value`` (for example its floor). Returns ``groups`` and ``name``."""
+    ``value`` (for example its floor). Returns ``groups`` and ``name``.
+
+    ``per_bucket`` may pass in the counts per (groups, ``_c`` = coarse) as ``_n`` when the
+    caller already has them."""
     groups = list(groups)
     vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value), coarse.alias("_c"))
 
-    per_bucket = vals.groupBy(*groups, "_c").agg(F.count(F.lit(1)).alias("_n"))
+    if per_bucket is None:
+        per_bucket = vals.groupBy(*groups, "_c").agg(F.count(F.lit(1)).alias("_n"))
     w_run = (Window.partitionBy(*groups).orderBy("_c")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     w_all = Window.partitionBy(*groups)

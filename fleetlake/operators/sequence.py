@@ -32,13 +32,20 @@ def _names(cols: Sequence[str] | str) -> list[str]:
 
 
 def with_previous(df: DataFrame, keys: Sequence[str] | str, order: Sequence[str],
-                  carry: Sequence[str], bucket: Column, prefix: str = "prev_") -> DataFrame:
+                  carry: Sequence[str], bucket: Column, prefix: str = "prev_",
+                  distinct_rows: bool = False) -> DataFrame:
     """Add ``prev_<c>`` for each ``c`` in ``carry``: its value on the previous row of the
-    same key, rows ordered by ``order`` then ``carry``; null on a key's first row."""
+    same key, rows ordered by ``order`` then ``carry``; null on a key's first row.
+
+    With ``distinct_rows`` exact repeated rows are dropped first, on data already
+    partitioned by (key, bucket), so the de-duplication and the window share a shuffle."""
     keys, order, carry = _names(keys), list(order), list(carry)
     row_cols = order + [c for c in carry if c not in order]
     row = F.struct(*[F.col(c) for c in row_cols])
-    df1 = df.withColumn(BUCKET, bucket).withColumn("_row", row)
+    df1 = df.withColumn(BUCKET, bucket)
+    if distinct_rows:
+        df1 = df1.repartition(*[F.col(k) for k in keys], F.col(BUCKET)).distinct()
+    df1 = df1.withColumn("_row", row)
     w = Window.partitionBy(*keys, BUCKET).orderBy(*[F.col(c) for c in row_cols])
     df1 = df1.withColumn("_prev", F.lag("_row").over(w))
 
@@ -125,9 +132,16 @@ def sessions(df: DataFrame, keys: Sequence[str] | str, ts: str, gap_seconds: flo
     """One row per session of point readings: keys, ``session_start``, ``last_reading``,
     ``readings``. Within a key, readings in time order stay in one session while each
     follows the previous by less than the gap (at most the gap when ``new_when_equal``
-    is false)."""
+    is false).
+
+    Readings in one slice of ``gap_seconds`` are less than the gap apart and always share
+    a session, so each (key, slice) is first reduced to one interval (first, last,
+    count) by a map-side-combined aggregate; only those intervals are ordered and merged.
+    """
     keys = _names(keys)
-    points = df.select(*keys, F.col(ts).alias("_s"), F.col(ts).alias("_e"), F.lit(1).alias("_n"))
-    out = merge_intervals(points, keys, "_s", "_e", "_n", gap_seconds, bucket_seconds, new_when_equal)
+    slice_ = F.floor(F.unix_micros(ts) / F.lit(int(gap_seconds * 1_000_000)))
+    intervals = df.groupBy(*keys, slice_.alias("_slice")).agg(
+        F.min(ts).alias("_s"), F.max(ts).alias("_e"), F.count(F.lit(1)).alias("_n"))
+    out = merge_intervals(intervals, keys, "_s", "_e", "_n", gap_seconds, bucket_seconds, new_when_equal)
     return out.select(*keys, "session_start", F.col("session_last").alias("last_reading"),
                       F.col("readings").cast("bigint").alias("readings"))

@@ -127,15 +127,12 @@ def weather_asof_vehicle(vehicle: DataFrame, weather: DataFrame, tolerance_secon
     keys = F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull()
     micros = F.lit(tolerance_seconds * 1_000_000)
     slice_of = F.floor(F.unix_micros("timestamp") / micros).cast("bigint")
-    v = (vehicle.where(keys)
-         .groupBy("id", "deviceId", "timestamp").agg(F.count(F.lit(1)).alias("_n"))
-         .select("deviceId", "timestamp", slice_of.alias("_s"), F.lit(1).alias("_kind"),
-                 F.col("id").alias("_wid"), "id", "_n", F.lit(None).cast("struct<t:timestamp,"
-                 "id:string,weather_condition:string,temperature:double>").alias("_w")))
+    v = vehicle.where(keys).select(
+        "deviceId", "timestamp", slice_of.alias("_s"), F.lit(1).alias("_kind"), F.col("id").alias("_wid"),
+        "id", F.lit(None).cast("struct<t:timestamp,id:string,weather_condition:string,temperature:double>").alias("_w"))
     wx = weather.where(keys).select(
         "deviceId", "timestamp", F.explode(F.array(slice_of, slice_of + 1)).alias("_s"),
         F.lit(0).alias("_kind"), F.col("id").alias("_wid"), F.lit(None).cast("string").alias("id"),
-        F.lit(None).cast("bigint").alias("_n"),
         F.struct(F.col("timestamp").alias("t"), "id", "weather_condition", "temperature").alias("_w"))
     stacked = v.unionByName(wx)
     w = (Window.partitionBy("deviceId", "_s").orderBy("timestamp", "_kind", "_wid")
@@ -144,8 +141,7 @@ def weather_asof_vehicle(vehicle: DataFrame, weather: DataFrame, tolerance_secon
                .where(F.col("_kind") == 1))
     in_range = F.unix_micros("timestamp") - F.unix_micros(F.col("_m.t")) <= micros
     m = F.when(in_range, F.col("_m"))
-    return (matched.select("id", "deviceId", "timestamp", m.alias("_m"),
-                           F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy"))
+    return (matched.select("id", "deviceId", "timestamp", m.alias("_m"))
             .select("id", "deviceId", "timestamp", F.col("_m.t").alias("weather_timestamp"),
                     F.col("_m.weather_condition").alias("weather_condition"),
                     F.col("_m.temperature").alias("temperature")))
