@@ -6,6 +6,7 @@ Status and type are compared exactly as stored: ``'ACTIVE'`` and ``'Active '`` a
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -134,9 +135,15 @@ def incident_hotspot_clusters(emergency: DataFrame, k: int = 8, max_iter: int =
            .withColumn("_p", position("location")).where(F.col("_p").isNotNull())
            .select(F.col("_p.lat").alias("lat"), F.col("_p.lon").alias("lon"))
            .withColumn("x", F.col("lon") * F.cos(F.radians("lat"))).withColumn("y", F.col("lat")))
-    features = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(pts)
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features",
-                   predictionCol="cluster").fit(features)
+    features = (VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(pts)
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        # Each iteration is a pass over the positions: keep them cached for the fit, so
+        # the table is scanned and parsed once rather than once per iteration.
+        model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features",
+                       predictionCol="cluster").fit(features)
+    finally:
+        features.unpersist()
     members = model.transform(features).select("cluster", "lat", "lon")
     centres = members.groupBy("cluster").agg(
         F.avg("lat").alias("centre_lat"), F.avg("lon").alias("centre_lon"),
