@@ -17,7 +17,9 @@ from fleetlake.functions.geo import haversine_km, initial_bearing_deg, position
 from fleetlake.operators.sequence import sessions, time_bucket, with_previous
 
 # Width of the time slices that split a device's readings across window partitions.
-SLICE_SECONDS = 3600
+# Narrow, so even a device id shared by a large part of the fleet gives bounded
+# partitions; the per-slice carry table stays small (one row per device and minute).
+SLICE_SECONDS = 60
 
 
 def _with_previous_position(vehicle: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import grid_cell, position
+from fleetlake.operators.sequence import running_max, time_bucket
 
 WEATHER_READINGS = ["temperature", "weather_condition", "windSpeed", "humidity", "precipitation", "AQI"]
 SENSOR_FAULT_TEMPERATURE = -999.0
@@ -115,31 +116,29 @@ def weather_condition_rollup(weather: DataFrame) -> DataFrame:
     return rolled.select("day", "weather_condition", level.alias("level"), "readings")
 
 
-def weather_asof_vehicle(vehicle: DataFrame, weather: DataFrame, tolerance_seconds: int = 600) -> DataFrame:
+def weather_asof_vehicle(vehicle: DataFrame, weather: DataFrame, tolerance_seconds: int = 600,
+                         slice_seconds: int = 60) -> DataFrame:
     """Each vehicle reading with the same device's latest weather reading at or before it,
     at most ``tolerance_seconds`` older (ties to the greatest weather id), else nulls.
 
-    An as-of join without pairs: vehicle and weather rows are stacked and ordered by time
-    within (device, time slice); each vehicle row takes the last weather row seen. Slices
-    are ``tolerance_seconds`` long and every weather row is also placed in the next slice,
-    so each vehicle row sees all weather rows that can match it.
+    An as-of join without pairs: vehicle and weather rows of a device are stacked in time
+    order (weather first at equal times) and every vehicle row takes the greatest weather
+    struct (time, id, readings) before it, a running maximum. The running maximum is
+    computed per (device, ``slice_seconds`` slice) and carried across slices on the small
+    per-slice table (``sequence.running_max``), so no partition holds more than one slice
+    of one device. Matches older than the tolerance are then dropped.
     """
     keys = F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull()
-    micros = F.lit(tolerance_seconds * 1_000_000)
-    slice_of = F.floor(F.unix_micros("timestamp") / micros).cast("bigint")
+    w_type = "struct<t:timestamp,id:string,weather_condition:string,temperature:double>"
     v = vehicle.where(keys).select(
-        "deviceId", "timestamp", slice_of.alias("_s"), F.lit(1).alias("_kind"), F.col("id").alias("_wid"),
-        "id", F.lit(None).cast("struct<t:timestamp,id:string,weather_condition:string,temperature:double>").alias("_w"))
+        "deviceId", "timestamp", F.lit(1).alias("_kind"), "id", F.lit(None).cast(w_type).alias("_w"))
     wx = weather.where(keys).select(
-        "deviceId", "timestamp", F.explode(F.array(slice_of, slice_of + 1)).alias("_s"),
-        F.lit(0).alias("_kind"), F.col("id").alias("_wid"), F.lit(None).cast("string").alias("id"),
+        "deviceId", "timestamp", F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("id"),
         F.struct(F.col("timestamp").alias("t"), "id", "weather_condition", "temperature").alias("_w"))
     stacked = v.unionByName(wx)
-    w = (Window.partitionBy("deviceId", "_s").orderBy("timestamp", "_kind", "_wid")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    matched = (stacked.withColumn("_m", F.last("_w", ignorenulls=True).over(w))
-               .where(F.col("_kind") == 1))
-    in_range = F.unix_micros("timestamp") - F.unix_micros(F.col("_m.t")) <= micros
+    matched = running_max(stacked, "deviceId", ["timestamp", "_kind"], "_w",
+                          time_bucket("timestamp", slice_seconds), "_m").where(F.col("_kind") == 1)
+    in_range = (F.unix_micros("timestamp") - F.unix_micros(F.col("_m.t"))) <= F.lit(tolerance_seconds * 1_000_000)
     m = F.when(in_range, F.col("_m"))
     return (matched.select("id", "deviceId", "timestamp", m.alias("_m"))
             .select("id", "deviceId", "timestamp", F.col("_m.t").alias("weather_timestamp"),

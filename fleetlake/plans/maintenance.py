@@ -24,6 +24,9 @@ from fleetlake.sources import catalog, tables
 from fleetlake.sources.lake import BACKLOG_TABLE, read_table, table_path
 from fleetlake.streaming.landing import decode_feed
 
+# Highest message offset folded into a state, per topic partition.
+APPLIED_SCHEMA = "topic string, partition int, max_offset bigint"
+
 # Ad-hoc SQL answered by ``lake_sql_scan`` when none is given: readings, devices and
 # time range of every registered feed, by name.
 DEFAULT_SCAN_SQL = """
@@ -96,7 +99,7 @@ def merge_incident_status(spark: SparkSession, data_dir: str) -> DataFrame:
     # State before: built from the landed reports, stored as the first version.
     first = tables.new_version_dir(state_root)
     incidents.incident_state_parts(read_table(spark, data_dir, "emergency_data")).write.parquet(join_path(first, "state"))
-    spark.createDataFrame([], "topic string, partition int, offset bigint").write.parquet(join_path(first, "applied"))
+    spark.createDataFrame([], APPLIED_SCHEMA).write.parquet(join_path(first, "applied"))
 
     backlog = read_table(spark, data_dir, BACKLOG_TABLE).where(F.col("topic") == "emergency_data")
     current = fold_incident_messages(spark, first, backlog, state_root)
@@ -105,16 +108,24 @@ def merge_incident_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_incident_messages(spark: SparkSession, version: str, backlog: DataFrame, state_root: str) -> str:
     """Fold emergency messages not yet applied into the state of ``version``; write and
-    return the next version (state plus the keys of every message applied so far)."""
-    applied = spark.read.parquet(join_path(version, "applied"))
-    fresh = backlog.join(applied, ["topic", "partition", "offset"], "left_anti")
+    return the next version.
+
+    Offsets only grow within a topic partition, so what has been applied is recorded as
+    the highest offset applied per (topic, partition), stored in the same version as the
+    state: one small row per partition, however many messages have been folded in."""
+    applied = spark.read.schema(APPLIED_SCHEMA).parquet(join_path(version, "applied"))
+    fresh = (backlog.join(applied, ["topic", "partition"], "left")
+             .where(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset")))
+             .drop("max_offset"))
     reports = decode_messages(fresh, FEED_SCHEMAS["emergency_data"], keep=("topic", "partition", "offset"))
     parts = incidents.incident_state_parts(reports)
     state = spark.read.parquet(join_path(version, "state"))
     merged = incidents.merge_state_parts(state.unionByName(parts))
     nxt = tables.new_version_dir(state_root)
     merged.write.parquet(join_path(nxt, "state"))
-    applied.unionByName(fresh.select("topic", "partition", "offset")).write.parquet(join_path(nxt, "applied"))
+    high = (applied.unionByName(fresh.groupBy("topic", "partition").agg(F.max("offset").alias("max_offset")))
+            .groupBy("topic", "partition").agg(F.max("max_offset").alias("max_offset")))
+    high.write.parquet(join_path(nxt, "applied"))
     return nxt
 
 
