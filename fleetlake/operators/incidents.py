@@ -79,9 +79,6 @@ def incident_resolution_times(emergency: DataFrame) -> DataFrame:
 # incident combine by sum / min / max / max, so new reports can be folded into a stored
 # state without re-reading the reports that built it.
 
-STATE_COLUMNS = ["incidentId", "deviceId", "type", "status", "first_reported", "last_reported", "reports"]
-
-
 def incident_state_parts(emergency: DataFrame) -> DataFrame:
     """Per-incident partial state: ``incidentId, reports, first_reported, last_reported, latest``."""
     rows = emergency.where(F.col("incidentId").isNotNull() & F.col("timestamp").isNotNull())

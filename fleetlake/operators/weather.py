@@ -144,3 +144,22 @@ def weather_asof_vehicle(vehicle: DataFrame, weather: DataFrame, tolerance_secon
             .select("id", "deviceId", "timestamp", F.col("_m.t").alias("weather_timestamp"),
                     F.col("_m.weather_condition").alias("weather_condition"),
                     F.col("_m.temperature").alias("temperature")))
+
+
+def incident_rate_by_weather(weather: DataFrame, emergency: DataFrame) -> DataFrame:
+    """Incident reports per weather condition: for every weather reading, the emergency
+    reports of the same device and exact time whose type is an incident (not 'None');
+    per condition the readings, those reports and the reports per 1,000 readings.
+
+    Reports are first counted per tick, so the join adds one count per weather row
+    instead of pairing rows."""
+    keys = F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull()
+    per_tick = (emergency.where(keys & (F.col("type") != F.lit("None")))
+                .groupBy("deviceId", "timestamp").agg(F.count(F.lit(1)).alias("_reports")))
+    readings = weather.where(keys).select("deviceId", "timestamp", "weather_condition")
+    joined = readings.join(per_tick, ["deviceId", "timestamp"], "left")
+    return (joined.groupBy("weather_condition")
+            .agg(F.count(F.lit(1)).alias("weather_readings"),
+                 F.coalesce(F.sum("_reports"), F.lit(0)).cast("bigint").alias("incident_reports"))
+            .withColumn("reports_per_1000",
+                        F.col("incident_reports") * F.lit(1000.0) / F.col("weather_readings")))

@@ -248,3 +248,16 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message decoded with its topic's schema: id, deviceId, timestamp."""
     return decode_common(_feed(spark, data_dir, BACKLOG_TABLE))
+
+
+# --- further fleet reports ---------------------------------------------------------------
+
+def feed_freshness_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest reading per device and feed and how far it trails the fleet."""
+    return devices.feed_freshness_by_device(_feeds(spark, data_dir))
+
+
+def incident_rate_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident reports per weather condition of the same tick, per 1,000 readings."""
+    return weather.incident_rate_by_weather(_feed(spark, data_dir, "weather_data"),
+                                            _feed(spark, data_dir, "emergency_data"))

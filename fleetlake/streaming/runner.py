@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 
 from pyspark.sql.streaming import StreamingQuery
@@ -30,7 +29,3 @@ def await_all(queries: Sequence[StreamingQuery], poll_seconds: float = 0.5,
         for q in queries:
             if q.isActive:
                 q.stop()
-
-
-def wait_briefly(seconds: float) -> None:
-    time.sleep(seconds)
