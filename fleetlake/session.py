@@ -31,12 +31,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from the session (``spark.checkpoint.dir``, or a checkpoint folder already set
     on the context). When neither is set and the master is local, a new scratch folder
-    is made and recorded in the session; on a cluster a missing setting is an error,
-    because a machine-local folder would not survive the loss of an executor.
+    is made and set as the context's checkpoint folder; on a cluster a missing setting
+    is an error, because a machine-local folder would not survive the loss of an
+    executor.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
@@ -45,10 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             f"set {CHECKPOINT_DIR_CONF} to a shared folder (HDFS, S3, ...) before running "
             "jobs that write tables or checkpoints"
         )
-    root = tempfile.mkdtemp(prefix="fleetlake-")
-    spark.conf.set(CHECKPOINT_DIR_CONF, root)
-    spark.sparkContext.setCheckpointDir(root + "/rdd")
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fleetlake-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
