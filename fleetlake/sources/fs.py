@@ -32,16 +32,14 @@ def count_data_files(spark: SparkSession, path: str) -> int:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically enough for a pointer: write then rename."""
+    """Write a small text file. Callers name each file by its micro-batch, so a file is
+    only ever rewritten by a re-run of the same batch, which writes the same content."""
     fs, jpath = _fs_and_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
