@@ -19,6 +19,7 @@ from fleetlake.functions.codec import decode_messages
 from fleetlake.operators import incidents, maintenance
 from fleetlake.operators.messages import classify_messages
 from fleetlake.operators.quality import table_summary
+from fleetlake.plans.jobs import run_all
 from fleetlake.session import join_path, new_work_dir, use_utc
 from fleetlake.sources import catalog, tables
 from fleetlake.sources.lake import BACKLOG_TABLE, read_table, table_path
@@ -144,15 +145,17 @@ def partitioned_landing_by_date(spark: SparkSession, data_dir: str) -> DataFrame
     shuffle, so a busy day is spread over every task); files are capped in rows."""
     use_utc(spark)
     root = join_path(new_work_dir(spark, "by-date"), "tables")
-    reports = []
-    for feed in FEED_NAMES:
-        out = join_path(root, feed)
-        (read_table(spark, data_dir, feed).withColumn("event_date", F.to_date("timestamp"))
-         .sortWithinPartitions("event_date")
-         .write.option("maxRecordsPerFile", 5_000_000).partitionBy("event_date").parquet(out))
-        copied = spark.read.parquet(out)
-        reports.append(copied.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
-                       .select(F.lit(feed).alias("feed"), "event_date", "rows"))
+
+    def copy(feed: str):
+        return lambda: (read_table(spark, data_dir, feed).withColumn("event_date", F.to_date("timestamp"))
+                        .sortWithinPartitions("event_date")
+                        .write.option("maxRecordsPerFile", 5_000_000).partitionBy("event_date")
+                        .parquet(join_path(root, feed)))
+
+    run_all([copy(feed) for feed in FEED_NAMES])
+    reports = [spark.read.parquet(join_path(root, feed)).groupBy("event_date")
+               .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(feed).alias("feed"), "event_date", "rows")
+               for feed in FEED_NAMES]
     return reduce(DataFrame.unionByName, reports)
 
 
@@ -160,17 +163,23 @@ def decode_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land valid messages in their feed tables and invalid ones, with the reason, in a
     quarantine table; return the quarantine.
 
-    The backlog is classified once and persisted (memory, spilling to disk) while the six
-    outputs are written from it."""
+    The backlog is classified once and persisted (memory, spilling to disk); once the
+    cache is filled, the six outputs are written from it concurrently."""
     use_utc(spark)
     work = new_work_dir(spark, "quarantine")
     classified = classify_messages(read_table(spark, data_dir, BACKLOG_TABLE)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for feed in FEED_NAMES:
-            decode_feed(classified.where(F.col("reason").isNull()), feed).write.parquet(
-                join_path(work, "tables", feed))
-        quarantine = join_path(work, "quarantine")
+    quarantine = join_path(work, "quarantine")
+
+    def land(feed: str):
+        return lambda: decode_feed(classified.where(F.col("reason").isNull()), feed).write.parquet(
+            join_path(work, "tables", feed))
+
+    def divert():
         classified.where(F.col("reason").isNotNull()).write.parquet(quarantine)
+
+    try:
+        classified.count()  # fill the cache once, before the writers share it
+        run_all([land(feed) for feed in FEED_NAMES] + [divert], max_workers=6)
     finally:
         classified.unpersist()
     return spark.read.parquet(quarantine).select("topic", "partition", "offset", "reason")

@@ -16,6 +16,7 @@ from fleetlake.feeds import FEED_NAMES, FEED_SCHEMAS
 from fleetlake.functions.codec import encode_key, encode_value
 from fleetlake.operators import tracks
 from fleetlake.operators.messages import encode_feed, json_encode as _json_encode
+from fleetlake.plans.jobs import run_all
 from fleetlake.session import join_path, new_work_dir, use_utc
 from fleetlake.sources.lake import BACKLOG_TABLE, read_feeds, read_table
 from fleetlake.sources.topics import read_topics, write_topics
@@ -58,9 +59,12 @@ def journeys_to_feed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     staging = join_path(work, "records")
     _trip_records(spark, data_dir).write.partitionBy("feed").parquet(staging)
     records = spark.read.parquet(staging)
-    for feed in FEED_NAMES:
-        (records.where(F.col("feed") == feed).select(*FEED_SCHEMAS[feed].fieldNames())
-         .write.parquet(join_path(work, "tables", feed)))
+
+    def write_feed(feed: str):
+        return lambda: (records.where(F.col("feed") == feed).select(*FEED_SCHEMAS[feed].fieldNames())
+                        .write.parquet(join_path(work, "tables", feed)))
+
+    run_all([write_feed(feed) for feed in FEED_NAMES])
     columns = _trip_records(spark, data_dir).columns
     return records.select(*columns)
 
