@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from fleetlake.feeds import FEED_SCHEMAS
 from fleetlake.session import join_path, new_work_dir, use_utc
 from fleetlake.sources.lake import read_landed
 from fleetlake.streaming import aggregations, changelog, dedupe, late_rows, sessions
@@ -63,13 +65,15 @@ def stream_device_session_windows(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def stream_dedupe_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """GPS records passed once per id, first arrival wins; appended to an output table."""
+    """GPS records passed once per id, the first arrival in stored order; appended to an
+    output table."""
     use_utc(spark)
     work = new_work_dir(spark, "gps-dedupe")
     out = join_path(work, "gps_data")
-    stream = dedupe.first_by_id(stream_feed(spark, data_dir, "gps_data")).drop(POSITION)
-    await_all([start_parquet_sink(stream, out, join_path(work, "checkpoint"))])
-    return read_landed(spark, out, "gps_data")
+    await_all([dedupe.start_first_arrivals(stream_feed(spark, data_dir, "gps_data"), out,
+                                           join_path(work, "checkpoint"))])
+    with_batch = StructType(FEED_SCHEMAS["gps_data"].fields + [StructField("batch", IntegerType())])
+    return spark.read.schema(with_batch).parquet(out).drop("batch")
 
 
 def stream_weather_traffic_join(spark: SparkSession, data_dir: str) -> DataFrame:

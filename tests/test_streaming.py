@@ -83,9 +83,35 @@ def test_late_rows_any_batching(spark, sf001):
 def test_dedupe_any_batching(spark, sf001):
     folder = _split(spark, sf001, "gps_data", parts=4)
     work = new_work_dir(spark, "dd")
-    stream = dedupe.first_by_id(stream_feed(spark, folder, "gps_data", "*.parquet")).drop(POSITION)
-    await_all([start_parquet_sink(stream, join_path(work, "out"), join_path(work, "ck"))])
-    _same(spark.read.parquet(join_path(work, "out")), streams.stream_dedupe_by_id(spark, sf001))
+    await_all([dedupe.start_first_arrivals(stream_feed(spark, folder, "gps_data", "*.parquet"),
+                                           join_path(work, "out"), join_path(work, "ck"))])
+    got = spark.read.parquet(join_path(work, "out")).drop("batch")
+    assert len([n for n in os.listdir(join_path(work, "out")) if n.startswith("batch=")]) >= 4
+    _same(got, streams.stream_dedupe_by_id(spark, sf001))
+
+
+def test_dedupe_first_row_wins_within_and_across_batches(spark):
+    # Made-up GPS records: id "a" twice in one file (first copy must win), then again in
+    # a later file with a smaller speed (must not replace it).
+    import pyarrow as pa
+
+    folder = new_work_dir(spark, "dd-made")
+    os.makedirs(folder)
+    cols = ["id", "deviceId", "speed"]
+    batches = [[("a", "d1", 10), ("b", "d1", 11), ("a", "d2", 12)], [("a", "d3", 1), ("c", "d1", 13)]]
+    now = time.time() - 100
+    for i, rows in enumerate(batches):
+        types = {"id": pa.string(), "deviceId": pa.string(), "speed": pa.int32()}
+        table = pa.table({c: pa.array([r[j] for r in rows], types[c]) for j, c in enumerate(cols)})
+        table = table.append_column("timestamp", pa.array([None] * len(rows), pa.timestamp("us", tz="UTC")))
+        path = os.path.join(folder, f"part-{i}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (now + i, now + i))
+    work = new_work_dir(spark, "dd-made-out")
+    await_all([dedupe.start_first_arrivals(stream_feed(spark, folder, "gps_data", "*.parquet"),
+                                           join_path(work, "out"), join_path(work, "ck"))])
+    got = {r.id: (r.deviceId, r.speed) for r in spark.read.parquet(join_path(work, "out")).collect()}
+    assert got == {"a": ("d1", 10), "b": ("d1", 11), "c": ("d1", 13)}
 
 
 def test_incident_state_any_order(spark, sf001):
