@@ -12,13 +12,12 @@ def heavy_hitter_cameras(traffic: DataFrame, share: float = 0.01) -> DataFrame:
     """Cameras holding at least ``share`` of all sightings (non-null camera), with their count.
 
     Counts per camera are exact: the aggregation combines map-side, so each task ships
-    one row per camera it saw, however skewed the cameras are. The total joins back as a
-    one-row table on a constant key.
+    one row per camera it saw, however skewed the cameras are. The total is a scalar
+    subquery: one global count, run once and used as a constant in the filter.
     """
     rows = traffic.where(F.col("cameraId").isNotNull())
-    counts = rows.groupBy("cameraId").agg(F.count(F.lit(1)).alias("n")).withColumn("_k", F.lit(1))
-    total = rows.agg(F.count(F.lit(1)).alias("total")).withColumn("_k", F.lit(1))
-    cut = F.col("total").cast("decimal(20,0)") * F.lit(Decimal(repr(share)))
-    return (counts.join(F.broadcast(total), "_k")
-            .where(F.col("n") >= cut)
+    counts = rows.groupBy("cameraId").agg(F.count(F.lit(1)).alias("n"))
+    total = rows.agg(F.count(F.lit(1))).scalar()
+    cut = total.cast("decimal(20,0)") * F.lit(Decimal(repr(share)))
+    return (counts.where(F.col("n") >= cut)
             .select("cameraId", F.col("n").cast("double").alias("sightings_estimate")))

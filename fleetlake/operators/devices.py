@@ -108,12 +108,10 @@ def feed_freshness_by_device(feeds: dict[str, DataFrame]) -> DataFrame:
     the newest reading of the whole fleet in any feed (a silent sensor trails far).
 
     One aggregation per (device, feed), combined map-side; the fleet's newest time is a
-    one-row aggregate joined on a constant key."""
+    scalar subquery, one global maximum run once and used as a constant."""
     rows = _device_time(feeds).where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
     per_feed = (rows.groupBy("deviceId", "feed")
-                .agg(F.count(F.lit(1)).alias("readings"), F.max("timestamp").alias("last_event"))
-                .withColumn("_k", F.lit(1)))
-    newest = rows.agg(F.max("timestamp").alias("_newest")).withColumn("_k", F.lit(1))
-    lag = (F.unix_micros("_newest") - F.unix_micros("last_event")) / F.lit(1e6)
-    return (per_feed.join(F.broadcast(newest), "_k")
-            .select("deviceId", "feed", "readings", "last_event", lag.alias("lag_seconds")))
+                .agg(F.count(F.lit(1)).alias("readings"), F.max("timestamp").alias("last_event")))
+    newest = rows.agg(F.max("timestamp")).scalar()
+    lag = (F.unix_micros(newest) - F.unix_micros("last_event")) / F.lit(1e6)
+    return per_feed.select("deviceId", "feed", "readings", "last_event", lag.alias("lag_seconds"))
