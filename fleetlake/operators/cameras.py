@@ -21,3 +21,26 @@ def heavy_hitter_cameras(traffic: DataFrame, share: float = 0.01) -> DataFrame:
     cut = total.cast("decimal(20,0)") * F.lit(Decimal(repr(share)))
     return (counts.where(F.col("n") >= cut)
             .select("cameraId", F.col("n").cast("double").alias("sightings_estimate")))
+
+
+def camera_speed_profile(traffic: DataFrame, vehicle: DataFrame) -> DataFrame:
+    """Vehicle speeds seen by each traffic camera: every sighting paired with the same
+    device's vehicle readings at exactly the same time (faults, negative speeds, left
+    out); per camera the pairs, mean and top speed.
+
+    Both sides are reduced per tick first (vehicle: readings, speed sum and top speed;
+    traffic: sightings per camera), so repeated rows of one tick multiply counts instead
+    of emitting every pair.
+    """
+    keys = F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull()
+    v = (vehicle.where(keys & (F.col("speed") >= 0))
+         .groupBy("deviceId", "timestamp")
+         .agg(F.count(F.lit(1)).alias("nv"), F.sum("speed").alias("sv"), F.max("speed").alias("mv")))
+    t = (traffic.where(keys).groupBy("deviceId", "timestamp", "cameraId")
+         .agg(F.count(F.lit(1)).alias("nt")))
+    pairs = t.join(v, ["deviceId", "timestamp"])
+    n = F.sum(F.col("nv") * F.col("nt"))
+    return pairs.groupBy("cameraId").agg(
+        n.alias("pairs"),
+        (F.sum(F.col("sv") * F.col("nt")) / n).cast("double").alias("avg_speed"),
+        F.max("mv").alias("max_speed"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.operators import devices, incidents, quality, speed, ticks, weather
+from fleetlake.operators import cameras, devices, incidents, quality, speed, ticks, weather
 from fleetlake.operators.messages import (
     decode_common,
     delivery_lateness_by_topic as _lateness,
@@ -158,6 +158,12 @@ def weather_asof_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- devices and ticks -------------------------------------------------------------------
 
+def camera_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle speeds at each camera's sightings: pairs, mean and top speed."""
+    return cameras.camera_speed_profile(_feed(spark, data_dir, "traffic_data"),
+                                        _feed(spark, data_dir, "vehicle_data"))
+
+
 def camera_sighting_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sightings, devices and first/last time per camera."""
     traffic = _feed(spark, data_dir, "traffic_data")
@@ -168,8 +174,7 @@ def camera_sighting_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_cameras(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cameras with at least 1% of sightings."""
-    from fleetlake.operators.cameras import heavy_hitter_cameras
-    return heavy_hitter_cameras(_feed(spark, data_dir, "traffic_data"), 0.01)
+    return cameras.heavy_hitter_cameras(_feed(spark, data_dir, "traffic_data"), 0.01)
 
 
 def device_last_known_position(spark: SparkSession, data_dir: str) -> DataFrame:
