@@ -1,4 +1,4 @@
-"""Per-device views of the fleet: positions, tracks, headings, sessions and coverage.
+"""Per-device views of the fleet: positions, tracks, headings, stops, sessions and coverage.
 
 Ordered per-device work goes through ``fleetlake.operators.sequence``, which windows by
 (device, time slice) so a device with a large share of the rows is spread over many
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.feeds import FEED_NAMES
 from fleetlake.functions.geo import haversine_km, initial_bearing_deg, position
-from fleetlake.operators.sequence import sessions, time_bucket, with_previous
+from fleetlake.operators.sequence import running_max, sessions, time_bucket, with_previous
 
 # Width of the time slices that split a device's readings across window partitions.
 # Narrow, so even a device id shared by a large part of the fleet gives bounded
@@ -59,6 +59,36 @@ def heading_from_positions(vehicle: DataFrame) -> DataFrame:
     return steps.select("deviceId", "timestamp", "id", step_km.alias("step_km"), bearing.alias("bearing_deg"))
 
 
+def device_dwell_stops(vehicle: DataFrame, radius_m: float = 100.0, min_seconds: int = 600) -> DataFrame:
+    """Stops: maximal runs of a device's consecutive positioned readings (exact repeats
+    once, in time order) where every reading lies within ``radius_m`` of the one before
+    it, lasting at least ``min_seconds`` from first to last reading.
+
+    A reading farther than ``radius_m`` from its predecessor, or a device's first
+    reading, starts a run; every reading belongs to the latest start at or before it, a
+    running maximum over the same (device, minute slice) windows as the step lengths.
+    One row per stop: device, first and last reading time, duration in seconds,
+    readings, and the mean position of its readings as the centre.
+    """
+    steps = _with_previous_position(vehicle)
+    a, b = F.col("prev_pos"), F.col("pos")
+    still = a.isNotNull() & (haversine_km(a["lat"], a["lon"], b["lat"], b["lon"])
+                             <= F.lit(radius_m / 1000.0))
+    order = ["timestamp", "id", "location"]
+    marked = steps.withColumn("_start", F.when(~still, F.struct(*[F.col(c) for c in order])))
+    runs = running_max(marked, "deviceId", order, "_start", time_bucket("timestamp", SLICE_SECONDS),
+                       "_run", inclusive=True)
+    stops = runs.groupBy("deviceId", "_run").agg(
+        F.min("timestamp").alias("stop_start"), F.max("timestamp").alias("stop_end"),
+        F.count(F.lit(1)).alias("readings"),
+        F.avg("pos.lat").alias("centre_lat"), F.avg("pos.lon").alias("centre_lon"))
+    duration = (F.unix_micros("stop_end") - F.unix_micros("stop_start")) / F.lit(1e6)
+    return (stops.withColumn("duration_seconds", duration)
+            .where(F.col("duration_seconds") >= F.lit(float(min_seconds)))
+            .select("deviceId", "stop_start", "stop_end", "duration_seconds", "readings",
+                    "centre_lat", "centre_lon"))
+
+
 def device_sessions(vehicle: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Driving sessions per device: a gap of more than ``gap_seconds`` starts a new one."""
     rows = vehicle.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())

@@ -192,6 +192,11 @@ def heading_from_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return devices.heading_from_positions(_feed(spark, data_dir, "vehicle_data"))
 
 
+def device_dwell_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops of at least 10 minutes where each reading stays within 100 m of the last."""
+    return devices.device_dwell_stops(_feed(spark, data_dir, "vehicle_data"))
+
+
 def device_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Driving sessions split by 30-minute gaps."""
     return devices.device_sessions(_feed(spark, data_dir, "vehicle_data"))
