@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.feeds import FEED_NAMES
 from fleetlake.functions.geo import haversine_km, initial_bearing_deg, position
-from fleetlake.operators.sequence import running_max, sessions, time_bucket, with_previous
+from fleetlake.operators.sequence import BUCKET, running_max, sessions, time_bucket, with_previous
 
 # Width of the time slices that split a device's readings across window partitions.
 # Narrow, so even a device id shared by a large part of the fleet gives bounded
@@ -22,14 +22,17 @@ from fleetlake.operators.sequence import running_max, sessions, time_bucket, wit
 SLICE_SECONDS = 60
 
 
-def _with_previous_position(vehicle: DataFrame) -> DataFrame:
+def _with_previous_position(vehicle: DataFrame, keep_slice: bool = False) -> DataFrame:
     """Vehicle readings with device, time and a usable position (exact repeats once),
-    each with ``prev_pos``, the position of the device's previous reading."""
+    each with ``prev_pos``, the position of the device's previous reading. With
+    ``keep_slice`` the rows keep their slice in ``BUCKET``, partitioned by (device, slice)."""
     readings = (vehicle.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
                 .withColumn("pos", position("location")).where(F.col("pos").isNotNull()))
     steps = with_previous(readings, "deviceId", ["timestamp", "id", "location"], ["pos"],
-                          time_bucket("timestamp", SLICE_SECONDS), distinct_rows=True)
-    return steps.select("deviceId", "timestamp", "id", "location", "pos", "prev_pos")
+                          time_bucket("timestamp", SLICE_SECONDS), distinct_rows=True,
+                          keep_bucket=keep_slice)
+    return steps.select("deviceId", "timestamp", "id", "location", "pos", "prev_pos",
+                        *([BUCKET] if keep_slice else []))
 
 
 def device_last_known_position(vehicle: DataFrame) -> DataFrame:
@@ -70,14 +73,13 @@ def device_dwell_stops(vehicle: DataFrame, radius_m: float = 100.0, min_seconds:
     One row per stop: device, first and last reading time, duration in seconds,
     readings, and the mean position of its readings as the centre.
     """
-    steps = _with_previous_position(vehicle)
+    steps = _with_previous_position(vehicle, keep_slice=True)
     a, b = F.col("prev_pos"), F.col("pos")
     still = a.isNotNull() & (haversine_km(a["lat"], a["lon"], b["lat"], b["lon"])
                              <= F.lit(radius_m / 1000.0))
     order = ["timestamp", "id", "location"]
     marked = steps.withColumn("_start", F.when(~still, F.struct(*[F.col(c) for c in order])))
-    runs = running_max(marked, "deviceId", order, "_start", time_bucket("timestamp", SLICE_SECONDS),
-                       "_run", inclusive=True)
+    runs = running_max(marked, "deviceId", order, "_start", F.col(BUCKET), "_run", inclusive=True)
     stops = runs.groupBy("deviceId", "_run").agg(
         F.min("timestamp").alias("stop_start"), F.max("timestamp").alias("stop_end"),
         F.count(F.lit(1)).alias("readings"),

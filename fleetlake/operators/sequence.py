@@ -33,12 +33,14 @@ def _names(cols: Sequence[str] | str) -> list[str]:
 
 def with_previous(df: DataFrame, keys: Sequence[str] | str, order: Sequence[str],
                   carry: Sequence[str], bucket: Column, prefix: str = "prev_",
-                  distinct_rows: bool = False) -> DataFrame:
+                  distinct_rows: bool = False, keep_bucket: bool = False) -> DataFrame:
     """Add ``prev_<c>`` for each ``c`` in ``carry``: its value on the previous row of the
     same key, rows ordered by ``order`` then ``carry``; null on a key's first row.
 
     With ``distinct_rows`` exact repeated rows are dropped first, on data already
-    partitioned by (key, bucket), so the de-duplication and the window share a shuffle."""
+    partitioned by (key, bucket), so the de-duplication and the window share a shuffle.
+    ``keep_bucket`` keeps the ``BUCKET`` column, so a following ordered pass given
+    ``F.col(BUCKET)`` works in the same partitioning."""
     keys, order, carry = _names(keys), list(order), list(carry)
     row_cols = order + [c for c in carry if c not in order]
     row = F.struct(*[F.col(c) for c in row_cols])
@@ -58,13 +60,21 @@ def with_previous(df: DataFrame, keys: Sequence[str] | str, order: Sequence[str]
     out = df1.join(last, [*keys, BUCKET]).withColumn("_prev", F.coalesce("_prev", "_carry"))
     for c in carry:
         out = out.withColumn(prefix + c, F.col("_prev")[c])
-    return out.drop("_row", "_prev", "_carry", BUCKET)
+    out = out.drop("_row", "_prev", "_carry")
+    return out if keep_bucket else out.drop(BUCKET)
 
 
 def running_totals(df: DataFrame, keys: Sequence[str] | str, order: Sequence[str],
-                   sums: dict[str, Column], bucket: Column) -> DataFrame:
+                   sums: dict[str, Column], bucket: Column, per_key: DataFrame | None = None,
+                   keep_bucket: bool = False) -> DataFrame:
     """Add, per output name, the running sum of its column expression over the key's rows
-    in ``order`` (current row included). Nulls add nothing."""
+    in ``order`` (current row included). Nulls add nothing.
+
+    ``per_key``, a table with one row per key, adds its columns to every row and drops
+    rows of keys it lacks. It is joined to the per-bucket carry table, which is small, so
+    the rows themselves are never shuffled by key alone. When ``df`` is already
+    partitioned by the keys and ``F.col(BUCKET)``, pass that column as ``bucket``: the
+    windows then reuse the partitioning. ``keep_bucket`` keeps the ``BUCKET`` column."""
     keys, order = _names(keys), list(order)
     df1 = df.withColumn(BUCKET, bucket)
     for name, expr in sums.items():
@@ -80,10 +90,13 @@ def running_totals(df: DataFrame, keys: Sequence[str] | str, order: Sequence[str
         *keys, BUCKET,
         *[F.coalesce(F.sum("_t_" + n).over(w2), F.lit(0)).alias("_c_" + n) for n in sums],
     )
+    if per_key is not None:
+        totals = totals.join(per_key, keys)
     out = df1.join(totals, [*keys, BUCKET])
     for name in sums:
         out = out.withColumn(name, F.col(name) + F.col("_c_" + name))
-    return out.drop(BUCKET, *["_v_" + n for n in sums], *["_c_" + n for n in sums])
+    out = out.drop(*["_v_" + n for n in sums], *["_c_" + n for n in sums])
+    return out if keep_bucket else out.drop(BUCKET)
 
 
 def running_max(df: DataFrame, keys: Sequence[str] | str, order: Sequence[str], value: str,

@@ -10,16 +10,22 @@ trip's start plus the running sum of the gaps up to and including it, its positi
 origin plus the running sums of the displacements (the first step has already moved);
 missing gaps and displacements count as zero. The running sums go through
 ``sequence.running_totals``, so even a very long trip is spread over many tasks.
+
+The step log is shuffled once, by (trip, block of ``STEP_BLOCK`` steps): the
+de-duplication, the running sums and the arrival cut all work inside that partitioning.
+What crosses blocks (sums so far, the first arrival) and the trip's own columns travel
+on small per-block tables joined back on (trip, block), so no trip's steps are ever
+gathered by trip alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import DEFAULT_VEHICLE_TYPE, FEED_NAMES, LONG_COLUMNS
 from fleetlake.functions.geo import haversine_km, location_text
-from fleetlake.operators.sequence import running_totals
+from fleetlake.operators.sequence import BUCKET, running_totals
 
 DEFAULT_ROUTE_STEPS = 250
 # Steps per window partition when rebuilding a trip.
@@ -29,15 +35,20 @@ JOURNEY_COLUMNS = ["journey_id", "deviceId", "start_time", "origin_lat", "origin
                    "dest_lat", "dest_lon", "n_steps"]
 
 
-def rebuilt_steps(journeys: DataFrame, steps: DataFrame) -> DataFrame:
-    """Every logged step that has a trip, with ``timestamp``, ``lat``, ``lon`` and the
-    trip's columns added."""
-    log = steps.dropDuplicates(["journey_id", "seq"])
-    joined = log.join(journeys.select(*JOURNEY_COLUMNS), "journey_id")
+def _rebuilt_in_blocks(journeys: DataFrame, steps: DataFrame) -> DataFrame:
+    """Rebuilt steps with their block number in ``BUCKET``, partitioned by (trip, block)."""
+    log = (steps.withColumn(BUCKET, F.floor(F.col("seq") / F.lit(STEP_BLOCK)).cast("bigint"))
+           # Steps without a key never join their trip; stating it here keeps the rows'
+           # and the carry table's inputs identical, so Spark shuffles them only once.
+           .where(F.col("journey_id").isNotNull() & F.col(BUCKET).isNotNull())
+           .repartition("journey_id", BUCKET)
+           # The block is a function of seq, so this is the (journey_id, seq) key; grouping
+           # on it inside the (trip, block) partitioning needs no further shuffle.
+           .dropDuplicates(["journey_id", BUCKET, "seq"]))
     built = running_totals(
-        joined, "journey_id", ["seq"],
+        log, "journey_id", ["seq"],
         {"_gap": F.col("gap_s").cast("bigint"), "_dlat": F.col("dlat"), "_dlon": F.col("dlon")},
-        F.floor(F.col("seq") / F.lit(STEP_BLOCK)).cast("bigint"),
+        F.col(BUCKET), per_key=journeys.select(*JOURNEY_COLUMNS), keep_bucket=True,
     )
     start = F.unix_micros("start_time")
     return (built
@@ -47,6 +58,12 @@ def rebuilt_steps(journeys: DataFrame, steps: DataFrame) -> DataFrame:
             .drop("_gap", "_dlat", "_dlon"))
 
 
+def rebuilt_steps(journeys: DataFrame, steps: DataFrame) -> DataFrame:
+    """Every logged step that has a trip, with ``timestamp``, ``lat``, ``lon`` and the
+    trip's columns added."""
+    return _rebuilt_in_blocks(journeys, steps).drop(BUCKET)
+
+
 def event_time_from_gaps(journeys: DataFrame, steps: DataFrame) -> DataFrame:
     """Event time of every step: trip start plus the gaps so far, the step's own included."""
     return rebuilt_steps(journeys, steps).select("journey_id", "seq", "timestamp")
@@ -65,13 +82,18 @@ def _arrived(lat: Column, lon: Column) -> Column:
 
 
 def steps_until_arrival(journeys: DataFrame, steps: DataFrame) -> DataFrame:
-    """Rebuilt steps strictly before each trip's first arrival (all, if it never arrives)."""
-    built = rebuilt_steps(journeys, steps).withColumn("_arrived", _arrived(F.col("lat"), F.col("lon")))
-    first = (built.where("_arrived").groupBy("journey_id")
-             .agg(F.min("seq").alias("_arrival_seq")))
-    return (built.join(first, "journey_id", "left")
+    """Rebuilt steps strictly before each trip's first arrival (all, if it never arrives).
+
+    The first arrival is found per (trip, block), reduced per trip on that small table,
+    and joined back on (trip, block), where the steps already are."""
+    built = _rebuilt_in_blocks(journeys, steps).withColumn("_arrived", _arrived(F.col("lat"), F.col("lon")))
+    per_block = built.groupBy("journey_id", BUCKET).agg(
+        F.min(F.when(F.col("_arrived"), F.col("seq"))).alias("_block_arrival"))
+    first = per_block.select("journey_id", BUCKET, F.min("_block_arrival").over(
+        Window.partitionBy("journey_id")).alias("_arrival_seq"))
+    return (built.join(first, ["journey_id", BUCKET])
             .where(F.col("_arrival_seq").isNull() | (F.col("seq") < F.col("_arrival_seq")))
-            .drop("_arrived", "_arrival_seq"))
+            .drop("_arrived", "_arrival_seq", BUCKET))
 
 
 def trip_until_arrival(journeys: DataFrame, steps: DataFrame) -> DataFrame:
