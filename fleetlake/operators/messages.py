@@ -44,7 +44,9 @@ def delivery_lateness_by_topic(messages: DataFrame) -> DataFrame:
     exact lower median and the maximum of (broker time - event time) in seconds.
 
     One pass counts per (topic, whole second of lateness) with the other figures
-    alongside; the median then reads only the one second that holds its rank."""
+    alongside, and totals them per topic while ranking the seconds; the median then
+    reads only the one second that holds its rank. Topics are the five feeds, so the
+    chosen second per topic is a table of at most five rows and is broadcast."""
     rec = F.when(F.col("topic").isin(FEED_NAMES), decode_value(F.col("value"), COMMON_FIELDS))
     late = (messages.select("topic", F.col("timestamp").alias("broker"), rec["timestamp"].alias("event"))
             .where(F.col("event").isNotNull())
@@ -53,11 +55,11 @@ def delivery_lateness_by_topic(messages: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"),
         F.count(F.when(F.col("lateness") > 3600, 1)).alias("_late"),
         F.max("lateness").alias("_max"))
-    summary = per_second.groupBy("topic").agg(
-        F.sum("_n").alias("messages"), F.sum("_late").alias("late_1h"), F.max("_max").alias("max_seconds"))
-    median = lower_quantile(late, ["topic"], "lateness", 0.5, F.floor("lateness"), "p50_seconds",
-                            per_bucket=per_second.select("topic", "_c", "_n"))
-    return summary.join(median, "topic").select("topic", "messages", "late_1h", "p50_seconds", "max_seconds")
+    median = lower_quantile(
+        late, ["topic"], "lateness", 0.5, F.floor("lateness"), "p50_seconds", per_bucket=per_second,
+        group_totals={"messages": F.sum("_n"), "late_1h": F.sum("_late"), "max_seconds": F.max("_max")},
+        few_groups=True)
+    return median.select("topic", "messages", "late_1h", "p50_seconds", "max_seconds")
 
 
 def _schema_names(topic: Column) -> Column:

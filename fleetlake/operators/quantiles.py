@@ -17,14 +17,23 @@ from pyspark.sql import functions as F
 
 
 def lower_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float,
-                   coarse: Column, name: str, per_bucket: DataFrame | None = None) -> DataFrame:
+                   coarse: Column, name: str, per_bucket: DataFrame | None = None,
+                   group_totals: dict[str, Column] | None = None,
+                   few_groups: bool = False) -> DataFrame:
     """Per group, the least value ``L`` with at least ``q`` of the group's non-null values
     at or below it: the ``ceil(q * n)``-th smallest. ``coarse`` must be non-decreasing in
-    ``value`` (for example its floor). Returns ``groups`` and ``name``.
+    ``value`` (for example its floor). Returns ``groups``, ``name`` and the names of
+    ``group_totals``.
 
     ``per_bucket`` may pass in the counts per (groups, ``_c`` = coarse) as ``_n`` when the
-    caller already has them."""
+    caller already has them. ``group_totals`` are window aggregates over ``per_bucket``'s
+    columns (e.g. ``F.sum("_late")``), computed per group alongside the ranking, so a
+    per-group summary needs no second pass over the per-bucket table. ``few_groups``
+    states that the groups are a small fixed set (a handful of topics): the chosen
+    bucket per group is then broadcast, so the values are filtered where they are read
+    instead of being shuffled by (group, bucket)."""
     groups = list(groups)
+    totals = dict(group_totals or {})
     vals = df.where(F.col(value).isNotNull()).select(*groups, F.col(value), coarse.alias("_c"))
 
     if per_bucket is None:
@@ -36,16 +45,19 @@ def lower_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float,
         *groups, "_c", "_n",
         F.sum("_n").over(w_run).alias("_cum"),
         F.sum("_n").over(w_all).alias("_total"),
+        *[expr.over(w_all).alias(n) for n, expr in totals.items()],
     ).withColumn("_target", F.greatest(F.lit(1), F.ceil(
         F.col("_total").cast("decimal(20,0)") * F.lit(Decimal(repr(q)))).cast("bigint")))
     chosen = ranked.where(
         (F.col("_cum") - F.col("_n") < F.col("_target")) & (F.col("_target") <= F.col("_cum"))
-    ).select(*groups, "_c", (F.col("_target") - (F.col("_cum") - F.col("_n"))).alias("_rank"))
+    ).select(*groups, "_c", (F.col("_target") - (F.col("_cum") - F.col("_n"))).alias("_rank"), *totals)
 
-    inside = (vals.join(chosen, [*groups, "_c"])
-              .groupBy(*groups, "_rank", value).agg(F.count(F.lit(1)).alias("_k")))
+    # The group totals are constant within a group, so carrying them as grouping keys
+    # keeps one consumer of the per-bucket table and adds no groups.
+    inside = (vals.join(F.broadcast(chosen) if few_groups else chosen, [*groups, "_c"])
+              .groupBy(*groups, "_rank", *totals, value).agg(F.count(F.lit(1)).alias("_k")))
     w_in = (Window.partitionBy(*groups).orderBy(value)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     inside = inside.withColumn("_cum", F.sum("_k").over(w_in))
     return (inside.where((F.col("_cum") - F.col("_k") < F.col("_rank")) & (F.col("_rank") <= F.col("_cum")))
-            .select(*groups, F.col(value).alias(name)))
+            .select(*groups, F.col(value).alias(name), *totals))
