@@ -94,7 +94,7 @@ def device_dwell_stops(vehicle: DataFrame, radius_m: float = 100.0, min_seconds:
 def device_sessions(vehicle: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Driving sessions per device: a gap of more than ``gap_seconds`` starts a new one."""
     rows = vehicle.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
-    out = sessions(rows, "deviceId", "timestamp", gap_seconds, SLICE_SECONDS, new_when_equal=False)
+    out = sessions(rows, "deviceId", "timestamp", gap_seconds, new_when_equal=False)
     return out.select("deviceId", "session_start", F.col("last_reading").alias("session_end"), "readings")
 
 

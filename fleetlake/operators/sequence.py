@@ -9,6 +9,10 @@ latest session start) is computed on the per-bucket table, which has one row per
 bucket and is small, and joined back on ``(key, bucket)``.
 
 The bucket column must be non-decreasing in the order within a key.
+
+``sessions`` is the exception: it first reduces a key's readings to one interval per
+gap-long time slice, a table that grows with the key's time span and not with its
+readings, and orders that table per key directly.
 """
 
 from __future__ import annotations
@@ -141,7 +145,7 @@ def merge_intervals(df: DataFrame, keys: Sequence[str] | str, start: str, end: s
 
 
 def sessions(df: DataFrame, keys: Sequence[str] | str, ts: str, gap_seconds: float,
-             bucket_seconds: int, new_when_equal: bool) -> DataFrame:
+             new_when_equal: bool) -> DataFrame:
     """One row per session of point readings: keys, ``session_start``, ``last_reading``,
     ``readings``. Within a key, readings in time order stay in one session while each
     follows the previous by less than the gap (at most the gap when ``new_when_equal``
@@ -149,12 +153,23 @@ def sessions(df: DataFrame, keys: Sequence[str] | str, ts: str, gap_seconds: flo
 
     Readings in one slice of ``gap_seconds`` are less than the gap apart and always share
     a session, so each (key, slice) is first reduced to one interval (first, last,
-    count) by a map-side-combined aggregate; only those intervals are ordered and merged.
+    count) by a map-side-combined aggregate. The intervals of a key are disjoint and
+    ordered by slice, so the reading before an interval's first one is the previous
+    interval's last: one window per key (previous end, then the latest session start)
+    merges them. That window holds one row per slice of the key's time span (17,520 a
+    year for a 30-minute gap), however many readings the key has.
     """
     keys = _names(keys)
     slice_ = F.floor(F.unix_micros(ts) / F.lit(int(gap_seconds * 1_000_000)))
     intervals = df.groupBy(*keys, slice_.alias("_slice")).agg(
         F.min(ts).alias("_s"), F.max(ts).alias("_e"), F.count(F.lit(1)).alias("_n"))
-    out = merge_intervals(intervals, keys, "_s", "_e", "_n", gap_seconds, bucket_seconds, new_when_equal)
-    return out.select(*keys, "session_start", F.col("session_last").alias("last_reading"),
-                      F.col("readings").cast("bigint").alias("readings"))
+    w = Window.partitionBy(*keys).orderBy("_slice")
+    prev_end = F.lag("_e").over(w)
+    gap = F.unix_micros("_s") - F.unix_micros(prev_end)
+    limit = F.lit(int(gap_seconds * 1_000_000))
+    new = prev_end.isNull() | ((gap >= limit) if new_when_equal else (gap > limit))
+    flagged = intervals.withColumn("_new_start", F.when(new, F.col("_s")))
+    started = flagged.withColumn("session_start", F.max("_new_start").over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return started.groupBy(*keys, "session_start").agg(
+        F.max("_e").alias("last_reading"), F.sum("_n").cast("bigint").alias("readings"))

@@ -73,7 +73,7 @@ def test_sessions_match_brute_force(spark):
     pdf = df.toPandas()
     pdf["ts"] = pd.to_datetime(pdf["ts"])
     for strict in (True, False):
-        got = sessions(df.where("k is not null and ts is not null"), "k", "ts", 1800, 900, new_when_equal=strict)
+        got = sessions(df.where("k is not null and ts is not null"), "k", "ts", 1800, new_when_equal=strict)
         rows = sorted((r.k, pd.Timestamp(r.session_start), pd.Timestamp(r.last_reading), r.readings)
                       for r in got.collect())
         assert rows == _brute_sessions(pdf, 1800, strict)
