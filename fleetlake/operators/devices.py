@@ -110,12 +110,20 @@ def active_devices_per_day(feeds: dict[str, DataFrame]) -> DataFrame:
         F.countDistinct("deviceId").alias("devices"), F.count(F.lit(1)).alias("readings"))
 
 
-def approx_distinct_devices_per_day(vehicle: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact readings and a HyperLogLog++ estimate of distinct devices per UTC day."""
+def approx_distinct_devices_per_day(vehicle: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Exact readings and a HyperLogLog estimate of distinct devices per UTC day.
+
+    The estimate is a DataSketches HLL sketch with 2^``lg_config_k`` registers (relative
+    standard error about 1.04 / sqrt(2^14) = 0.8% at the default, exact for small
+    counts). Each task builds one sketch per day and the sketches are unioned after the
+    shuffle, so the state per day is a few kilobytes however many devices report. The
+    sketch is a single binary buffer, which keeps planning and the aggregation cheaper
+    than an equally precise ``approx_count_distinct``, whose buffer is thousands of
+    columns."""
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("deviceId", lg_config_k))
     return (vehicle.where(F.col("timestamp").isNotNull())
             .groupBy(F.to_date("timestamp").alias("day"))
-            .agg(F.count(F.lit(1)).alias("readings"),
-                 F.approx_count_distinct("deviceId", rsd).cast("double").alias("devices_estimate")))
+            .agg(F.count(F.lit(1)).alias("readings"), estimate.cast("double").alias("devices_estimate")))
 
 
 def devices_missing_feed(feeds: dict[str, DataFrame]) -> DataFrame:
