@@ -10,6 +10,7 @@ OPERATORS = {
     "device_track_distance": lambda f, t: devices.device_track_distance(f["vehicle_data"]),
     "heading_from_positions": lambda f, t: devices.heading_from_positions(f["vehicle_data"]),
     "device_sessions": lambda f, t: devices.device_sessions(f["vehicle_data"]),
+    "device_dwell_stops": lambda f, t: devices.device_dwell_stops(f["vehicle_data"]),
     "weather_asof_vehicle": lambda f, t: weather.weather_asof_vehicle(f["vehicle_data"], f["weather_data"]),
     "tick_reassembly": lambda f, t: ticks.tick_reassembly(f),
     "partial_ticks": lambda f, t: ticks.partial_ticks(f),
