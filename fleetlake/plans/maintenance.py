@@ -115,7 +115,10 @@ def fold_incident_messages(spark: SparkSession, version: str, backlog: DataFrame
     the highest offset applied per (topic, partition), stored in the same version as the
     state: one small row per partition, however many messages have been folded in."""
     applied = spark.read.schema(APPLIED_SCHEMA).parquet(join_path(version, "applied"))
-    fresh = (backlog.join(applied, ["topic", "partition"], "left")
+    # One row per topic partition, a count the broker fixes (thousands at most), so the
+    # table is broadcast and the messages are filtered where they are read, never
+    # shuffled by partition (one busy partition may hold much of the topic).
+    fresh = (backlog.join(F.broadcast(applied), ["topic", "partition"], "left")
              .where(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset")))
              .drop("max_offset"))
     reports = decode_messages(fresh, FEED_SCHEMAS["emergency_data"], keep=("topic", "partition", "offset"))
