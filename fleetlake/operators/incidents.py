@@ -145,7 +145,8 @@ def incident_hotspot_clusters(emergency: DataFrame, k: int = 8, max_iter: int =
     centres = members.groupBy("cluster").agg(
         F.avg("lat").alias("centre_lat"), F.avg("lon").alias("centre_lon"),
         F.count(F.lit(1)).alias("members"))
-    spread = (members.join(centres, "cluster")
+    # ``centres`` has exactly k rows: broadcast, so the members are not shuffled onto k keys.
+    spread = (members.join(F.broadcast(centres), "cluster")
               .groupBy("cluster").agg(F.max(haversine_km(
                   F.col("lat"), F.col("lon"), F.col("centre_lat"), F.col("centre_lon"))).alias("radius_km")))
     return centres.join(spread, "cluster").select(

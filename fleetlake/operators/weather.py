@@ -84,10 +84,13 @@ def weather_in_high_traffic_hours(traffic: DataFrame, weather: DataFrame,
     threshold = F.max(F.when(F.col("_r") == F.col("_cut"), F.col("sightings"))).over(everything)
     busy = (ranked.withColumn("_threshold", threshold)
             .where(F.col("sightings") >= F.col("_threshold")).select("hour"))
-    readings = weather.where(F.col("timestamp").isNotNull()).select(
-        "weather_condition", F.date_trunc("hour", "timestamp").alias("hour"))
-    return readings.join(busy, "hour").groupBy("weather_condition").agg(
-        F.count(F.lit(1)).alias("readings"), F.countDistinct("hour").alias("hours"))
+    # Readings are counted per (hour, condition) before meeting the busy hours, so the
+    # join is between two small tables and a crowded hour is one row, not its readings.
+    per_hour = (weather.where(F.col("timestamp").isNotNull())
+                .groupBy(F.date_trunc("hour", "timestamp").alias("hour"), "weather_condition")
+                .agg(F.count(F.lit(1)).alias("_n")))
+    return per_hour.join(busy, "hour").groupBy("weather_condition").agg(
+        F.sum("_n").alias("readings"), F.count(F.lit(1)).alias("hours"))
 
 
 def hourly_weather_by_area(weather: DataFrame, cells_per_degree: int = 10) -> DataFrame:
