@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetlake.operators.sequence import running_max, running_totals, sessions, time_bucket, with_previous
+from fleetlake.operators.sequence import BUCKET, running_max, running_totals, sessions, time_bucket, with_previous
 
 
 def _events(spark, n=400, seed=3):
@@ -35,6 +35,20 @@ def test_running_totals_match_window(spark):
     assert got.count() == want.count()
 
 
+def test_running_totals_attach_per_key_columns_and_keep_the_bucket(spark):
+    df = _events(spark).where("k is not null").withColumn("seq", F.monotonically_increasing_id())
+    keys = sorted(r.k for r in df.select("k").distinct().collect())
+    labels = spark.createDataFrame([(k, f"label-{k}") for k in keys[1:]], "k string, label string")
+    got = running_totals(df, "k", ["seq"], {"s": F.col("v")}, F.floor(F.col("seq") / 7),
+                         per_key=labels, keep_bucket=True)
+    w = Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    want = (df.withColumn("s", F.sum("v").over(w)).where(F.col("k") != keys[0])
+            .withColumn("label", F.concat(F.lit("label-"), "k"))
+            .withColumn(BUCKET, F.floor(F.col("seq") / 7)))
+    cols = ["k", "seq", "s", "label", BUCKET]
+    assert sorted(got.select(*cols).collect()) == sorted(want.select(*cols).collect())
+
+
 def test_with_previous_matches_lag(spark):
     df = _events(spark).where("k is not null").dropDuplicates(["k", "ts", "id"])
     got = with_previous(df, "k", ["ts", "id"], ["v"], time_bucket("ts", 900))
