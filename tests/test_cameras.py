@@ -9,12 +9,12 @@ T0 = datetime(2024, 3, 1, 8, 0, 0)
 T1 = datetime(2024, 3, 1, 8, 0, 0, 500)   # half a millisecond later: a different tick
 T2 = datetime(2024, 3, 1, 9, 0, 0)
 
-# (deviceId, timestamp, cameraId); the repeated row is a re-delivered sighting.
+# Made up for the test: (deviceId, timestamp, cameraId); the repeated row is a re-delivered sighting.
 SIGHTINGS = [
     ("d1", T0, "cam-1"), ("d1", T0, "cam-1"), ("d1", T1, "cam-2"), ("d2", T0, "cam-1"),
     ("d2", T2, None), ("d3", T2, "cam-3"), (None, T0, "cam-1"), ("d1", None, "cam-1"),
 ]
-# (deviceId, timestamp, speed); -1 is a sensor fault, null a missing value.
+# Made up for the test: (deviceId, timestamp, speed); -1 is a sensor fault, null a missing value.
 READINGS = [
     ("d1", T0, 40), ("d1", T0, 60), ("d1", T1, -1), ("d2", T0, 30), ("d2", T2, 55),
     ("d2", T2, None), ("d3", T1, 70), (None, T0, 99), ("d1", None, 80),

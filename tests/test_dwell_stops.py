@@ -16,7 +16,8 @@ def _loc(lat, lon):
 
 
 def _track():
-    """(id, deviceId, timestamp, location, speed) rows of a made-up drive with three halts."""
+    """(id, deviceId, timestamp, location, speed) rows of a drive with three halts, made up
+    for the test, including deliberately broken location text."""
     rows, t, lat, lon, n = [], T0, 33.0, -117.0, 0
 
     def add(dt_s, dlat, dlon, device="d1", location=None, speed=30):

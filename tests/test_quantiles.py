@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators.quantiles import lower_quantile
 
-# (group, value): ties, a null value, a one-value group, negatives and fractions.
+# Made up for the test: (group, value) with ties, a null value, a one-value group,
+# negatives and fractions.
 ROWS = [("a", 3.5), ("a", 1.0), ("a", 1.0), ("a", 2.25), ("a", None), ("a", 7.0), ("a", 1.9),
         ("b", -4.0), ("c", 10.0), ("c", 10.5), ("c", 11.0), ("c", 9.99), ("c", 10.0), ("c", 30.0)]
 
