@@ -12,6 +12,8 @@ from fleetlake.operators.sequence import running_max, time_bucket
 
 WEATHER_READINGS = ["temperature", "weather_condition", "windSpeed", "humidity", "precipitation", "AQI"]
 SENSOR_FAULT_TEMPERATURE = -999.0
+# US EPA air quality index: values above 100 are unhealthy for sensitive groups or worse.
+UNHEALTHY_AQI = 100.0
 
 
 def weather_traffic_join(weather: DataFrame, traffic: DataFrame) -> DataFrame:
@@ -109,6 +111,30 @@ def hourly_weather_by_area(weather: DataFrame, cells_per_degree: int = 10) -> Da
           F.avg(aqi).alias("avg_aqi"), F.max("precipitation").alias("max_precipitation"))
 
 
+def aqi_exceedance_by_area(weather: DataFrame, threshold: float = UNHEALTHY_AQI,
+                           cells_per_degree: int = 10) -> DataFrame:
+    """Air quality per UTC day and area cell: positioned weather readings, those with an
+    AQI above ``threshold`` (null and NaN never count), the hours holding at least one
+    such reading, and the highest AQI (NaN left out).
+
+    Readings are first reduced per (day, cell, hour) by a map-side-combined aggregate,
+    so the day-level step sees at most 24 rows per cell and day, however many readings
+    a busy cell has."""
+    rows = (weather.where(F.col("timestamp").isNotNull())
+            .withColumn("_p", position("location")).where(F.col("_p").isNotNull()))
+    aqi = F.when(~F.isnan("AQI"), F.col("AQI"))
+    hourly = rows.groupBy(
+        F.to_date("timestamp").alias("day"),
+        grid_cell(F.col("_p.lat"), cells_per_degree).alias("cell_lat"),
+        grid_cell(F.col("_p.lon"), cells_per_degree).alias("cell_lon"),
+        F.hour("timestamp").alias("_hour"),
+    ).agg(F.count(F.lit(1)).alias("_n"), F.count(F.when(aqi > F.lit(threshold), 1)).alias("_over"),
+          F.max(aqi).alias("_max"))
+    return hourly.groupBy("day", "cell_lat", "cell_lon").agg(
+        F.sum("_n").alias("readings"), F.sum("_over").alias("unhealthy_readings"),
+        F.count(F.when(F.col("_over") > 0, 1)).alias("unhealthy_hours"), F.max("_max").alias("max_aqi"))
+
+
 def weather_condition_rollup(weather: DataFrame) -> DataFrame:
     """Readings per (UTC day, condition), per day, and in total, labelled by ``level``."""
     rolled = (weather.withColumn("day", F.to_date("timestamp"))

@@ -145,6 +145,11 @@ def hourly_weather_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.hourly_weather_by_area(_feed(spark, data_dir, "weather_data"))
 
 
+def aqi_exceedance_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and hours above AQI 100 per day and 0.1-degree cell."""
+    return weather.aqi_exceedance_by_area(_feed(spark, data_dir, "weather_data"))
+
+
 def weather_condition_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings per day and condition with subtotals."""
     return weather.weather_condition_rollup(_feed(spark, data_dir, "weather_data"))
