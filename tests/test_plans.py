@@ -13,12 +13,10 @@ from fleetlake.plans import analytics, tracks
 
 AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
-BATCH_JOBS = [
-    analytics.approx_top_cameras, analytics.feed_freshness_by_device, analytics.device_sessions,
-    analytics.device_dwell_stops, analytics.camera_speed_profile, analytics.weather_in_high_traffic_hours,
-    analytics.delivery_lateness_by_topic, analytics.weather_asof_vehicle, analytics.traffic_count_by_weather,
-    analytics.aqi_exceedance_by_area, tracks.trip_until_arrival, tracks.event_time_from_gaps,
-]
+# Every batch job of the analytics and trip modules: functions of (spark, data_dir).
+BATCH_JOBS = [getattr(m, name) for m in (analytics, tracks) for name in sorted(vars(m))
+              if not name.startswith("_") and callable(getattr(m, name))
+              and getattr(getattr(m, name), "__module__", "") == m.__name__]
 
 
 @contextmanager
