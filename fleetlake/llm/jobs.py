@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.llm.decontamination import find_benchmark_items
 from fleetlake.llm.language_id import identify_language, learn_trigrams, scored
 from fleetlake.llm.packing import pack_sequences
+from fleetlake.llm.quality_classifier import learn_quality, score_quality
 from fleetlake.llm.quality_rules import judge_quality, measured
 from fleetlake.llm.simhash import near_duplicate_groups
 from fleetlake.llm.tables import read_documents, written
@@ -66,3 +68,21 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     write_token_files(read_documents(spark, data_dir), tokenizer, word_tokenizer(tokenizer).size, 1, folder)
     return read_token_files(spark, folder).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of high quality, learned from four fifths of the labelled ones.
+
+    The fifth held out, by a checksum of the id, shows how good the scores are.
+    """
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0).alias("held_out")
+    docs = read_documents(spark, data_dir).select("doc_id", held_out, "text")
+    labels = read_documents(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = learn_quality(docs.where("not held_out").join(labels, "doc_id"))
+    return (score_quality(docs, model)
+            .select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item."""
+    return find_benchmark_items(read_documents(spark, data_dir), read_documents(spark, data_dir, "benchmark"))
