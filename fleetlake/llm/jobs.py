@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.decontamination import find_benchmark_items
 from fleetlake.llm.language_id import identify_language, learn_trigrams, scored
+from fleetlake.llm.ngram_lm import train_and_score
 from fleetlake.llm.packing import pack_sequences
 from fleetlake.llm.quality_classifier import learn_quality, score_quality
 from fleetlake.llm.quality_rules import judge_quality, measured
@@ -86,3 +87,10 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item."""
     return find_benchmark_items(read_documents(spark, data_dir), read_documents(spark, data_dir, "benchmark"))
+
+
+def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a bigram model of six sevenths of all documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return train_and_score(read_documents(spark, data_dir), ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
