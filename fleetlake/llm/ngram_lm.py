@@ -5,8 +5,9 @@ words. Everything else works on distinct words and distinct pairs of a chunk. Th
 arrays and are merged in shards, which are spread by hash, so a frequent word or pair is one entry of
 a chunk and burdens no task more than another.
 
-The model is a folder of sorted arrays. ``words`` has each word's hash, its count, the number of words
-seen before it and those seen after it once, twice and more often. ``pairs`` has the count of each pair.
+The model is a folder of arrays. ``words`` has each word's hash, in order, and count, ``neighbours`` the
+number of words seen before it and of those seen after it once, twice and more often. ``pairs`` has the
+count of each pair, in order.
 Workers memory-map them: the words, which grow slowly with the corpus, as a whole, and the pairs one shard
 at a time, where the pairs of all texts to be scored are looked up.
 """
@@ -33,13 +34,13 @@ _END = 0  # the hash of the end of a text, which is also what its first word fol
 _COUNTS = ["once", "twice", "often"]
 
 
-def _packed(values: np.ndarray) -> bytes:
+def _packed(values: np.ndarray, width: int = 8) -> bytes:
     """Integers as bytes sorted by significance, which compress well where most are small."""
-    return np.ascontiguousarray(values.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes()
+    return np.ascontiguousarray(values.astype(f"<i{width}").view(np.uint8).reshape(-1, width).T).tobytes()
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").ravel()
+def _unpacked(data: bytes, width: int = 8) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(f"<i{width}").ravel()
 
 
 def _packed_sorted(values: np.ndarray) -> bytes:
@@ -50,6 +51,11 @@ def _unpacked_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(_unpacked(data))
 
 
+def _small(values: np.ndarray) -> np.ndarray:
+    """``values`` in the fewest bytes that hold them."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+
+
 def _merged(keys: list[np.ndarray], columns: list[list[np.ndarray]]) -> tuple[np.ndarray, list[np.ndarray]]:
     """Distinct keys in order, and the sums of each column over equal keys."""
     distinct, where = np.unique(np.concatenate(keys), return_inverse=True)
@@ -57,27 +63,27 @@ def _merged(keys: list[np.ndarray], columns: list[list[np.ndarray]]) -> tuple[np
 
 
 def index_texts(docs: DataFrame, key: str, text: str, training: Column) -> DataFrame:
-    """``docs`` in chunks: the distinct words' hashes in order, and each text's words as numbers of them."""
+    """``docs`` in chunks: the distinct words' hashes, frequent ones first, and each text's words as their numbers."""
     def index(batches):
         number = 0
         for batch in batches:
             first = 0
             for part in slices(batch["text"]):
                 words = split_words(pc.ascii_lower(part))
-                hashes = np.array([_END, *map(xxhash.xxh64_intdigest, words.distinct.cast(pa.binary()).to_pylist())], np.uint64)
-                order = np.argsort(hashes, kind="stable")
+                hashes = np.fromiter(map(xxhash.xxh64_intdigest, words.distinct.cast(pa.binary()).to_pylist()), np.uint64)
+                order = np.argsort(-np.bincount(words.codes, minlength=len(hashes)), kind="stable")
                 rank = np.empty(len(hashes), np.uint32)
-                rank[order] = np.arange(len(hashes))
+                rank[order] = np.arange(1, len(hashes) + 1)
                 counts = np.diff(words.offsets) + 1
                 codes = np.zeros(int(counts.sum()), np.uint32)
                 inside = np.ones(len(codes), bool)
                 inside[np.cumsum(counts) - 1] = False
-                codes[inside] = rank[words.codes + 1]
+                codes[inside] = rank[words.codes]
                 yield pa.RecordBatch.from_pydict({
                     "chunk": [TaskContext.get().partitionId() << 32 | number],
                     "keys": pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), batch["key"].slice(first, len(part))),
                     "counts": [counts], "training": [batch["training"].slice(first, len(part)).to_numpy(zero_copy_only=False)],
-                    "hashes": [hashes[order].tobytes()], "codes": [codes.astype("<u4").tobytes()]})
+                    "hashes": [np.append(np.uint64(_END), hashes[order]).tobytes()], "codes": [_packed(codes, 4)]})
                 first, number = first + len(part), number + 1
 
     kind = docs.schema[key].dataType.simpleString()
@@ -91,7 +97,7 @@ class Chunk:
 
     def __init__(self, row: dict):
         self.counts = np.array(row["counts"], np.int64)
-        self.hashes, self.codes = np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["codes"], np.uint32)
+        self.hashes, self.codes = np.frombuffer(row["hashes"], np.uint64), _unpacked(row["codes"], 4)
         self.training = np.repeat(np.array(row["training"], bool), self.counts)
         self.before = np.concatenate([[0], self.codes[:-1]]) if len(self.codes) else self.codes
 
@@ -125,20 +131,23 @@ class Model:
     word_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
     word_rest: float = 1.0  # the share of the words' probability that the discounts free
 
-    def words(self, kind: str, hashes: np.ndarray, columns: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the words with these sorted ``hashes``, -1 if unknown, and their values in ``columns``."""
-        shards = len(self.word_starts) - 1
+    def words(self, hashes: np.ndarray, columns: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of the words with these ``hashes``, -1 if unknown, and their values in ``columns``."""
+        shards, order = len(self.word_starts) - 1, np.argsort(hashes)
+        wanted = hashes[order]
         ids, values = np.full(len(hashes), -1, np.int64), np.zeros((len(columns), len(hashes)), np.int64)
-        edges = np.searchsorted(_word_shard(hashes, shards), np.arange(shards + 1))
-        for i, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
-            if a == b or self.word_starts[i] == self.word_starts[i + 1]:
-                continue
-            arrays = map_arrays(join_path(self.folder, kind, str(i)))
-            at = np.minimum(np.searchsorted(arrays["hash"], hashes[a:b]), len(arrays["hash"]) - 1)
-            found = np.flatnonzero(arrays["hash"][at] == hashes[a:b])
-            ids[a + found] = self.word_starts[i] + at[found]
+        edges = np.searchsorted(_word_shard(wanted, shards), np.arange(shards + 1))
+        for i in np.flatnonzero((np.diff(edges) > 0) & (np.diff(self.word_starts) > 0)):
+            arrays = map_arrays(join_path(self.folder, "words", str(i)))
+            if set(columns) - {"count"}:
+                arrays |= map_arrays(join_path(self.folder, "neighbours", str(i)))
+            some = slice(edges[i], edges[i + 1])
+            at = np.minimum(np.searchsorted(arrays["hash"], wanted[some]), len(arrays["hash"]) - 1)
+            found = arrays["hash"][at] == wanted[some]
+            at, where = at[found], order[some][found]
+            ids[where] = self.word_starts[i] + at
             for k, name in enumerate(columns):
-                values[k, a + found] = arrays[name][at[found]]
+                values[k, where] = arrays[name][at]
         return ids, values
 
 
@@ -163,11 +172,12 @@ def train(chunks: DataFrame) -> Model:
         for _, chunk in _chunks(batches):
             counts = np.bincount(chunk.codes[chunk.training], minlength=len(chunk.hashes))
             seen = np.flatnonzero(counts)
+            seen = seen[np.argsort(chunk.hashes[seen])]
             yield from _by_shard(_word_shard(chunk.hashes[seen], word_shards), chunk.hashes[seen], [counts[seen]])
 
     def merge_words(table: pa.Table) -> pa.Table:
         hashes, (counts,) = _merged([h.view(np.uint64) for h in _column(table, "keys", True)], [_column(table, "v0")])
-        save_arrays(join_path(model.folder, "counts", str(table["shard"][0].as_py())), {"hash": hashes, "count": counts})
+        save_arrays(join_path(model.folder, "words", str(table["shard"][0].as_py())), {"hash": hashes, "count": _small(counts)})
         return pa.table({"shard": [table["shard"][0].as_py()], "words": [len(hashes)], "tokens": [int(counts.sum())]})
 
     sizes = written(chunks.mapInArrow(count_words, "shard long, keys binary, v0 binary")
@@ -179,13 +189,13 @@ def train(chunks: DataFrame) -> Model:
 
     def count_pairs(batches):
         for _, chunk in _chunks(batches):
-            pairs, known = chunk.pairs(model.words("counts", chunk.hashes, [])[0])
+            pairs, known = chunk.pairs(model.words(chunk.hashes, [])[0])
             distinct, counts = np.unique(pairs[known & chunk.training], return_counts=True)
             yield from _by_shard(_shard(distinct, pair_shards), distinct, [counts])
 
     def merge_pairs(table: pa.Table) -> pa.Table:
         pairs, (counts,) = _merged(list(_column(table, "keys", True)), [_column(table, "v0")])
-        save_arrays(join_path(model.folder, "pairs", str(table["shard"][0].as_py())), {"pair": pairs, "count": counts.astype(np.uint32)})
+        save_arrays(join_path(model.folder, "pairs", str(table["shard"][0].as_py())), {"pair": pairs, "count": _small(counts)})
         ids, columns = _merged([pairs >> 32, pairs & 0xFFFFFFFF],
                                [[counts == 1, ~(counts > 0)], [counts == 2, ~(counts > 0)], [counts > 2, ~(counts > 0)], [counts < 0, counts > 0]])
         rows = list(_by_shard(np.searchsorted(model.word_starts, ids, "right") - 1, ids, columns))
@@ -204,11 +214,10 @@ def train(chunks: DataFrame) -> Model:
     def merge_stats(table: pa.Table) -> pa.Table:
         shard = table["shard"][0].as_py()
         ids, columns = _merged(list(_column(table, "keys", True)), [_column(table, f"v{i}") for i in range(4)])
-        known = map_arrays(join_path(model.folder, "counts", str(shard)))
-        full = np.zeros((4, len(known["hash"])), np.int64)
+        full = np.zeros((4, model.word_starts[shard + 1] - model.word_starts[shard]), np.int64)
         full[:, ids - model.word_starts[shard]] = columns
-        save_arrays(join_path(model.folder, "words", str(shard)),
-                    {**known, **dict(zip([*_COUNTS, "preceding"], full, strict=True))})
+        save_arrays(join_path(model.folder, "neighbours", str(shard)),
+                    dict(zip([*_COUNTS, "preceding"], map(_small, full), strict=True)))
         return pa.table({"n": [np.bincount(np.minimum(full[3], 5), minlength=6)[1:]]})
 
     found = stats.where("shard >= 0").groupBy("shard").applyInArrow(merge_stats, "n array<long>").collect()
@@ -242,7 +251,7 @@ def score(chunks: DataFrame, model: Model, key: str = "doc_id") -> DataFrame:
     """
     def ask(batches):
         for number, chunk in _chunks(batches):
-            pairs, known = chunk.pairs(model.words("words", chunk.hashes, [])[0])
+            pairs, known = chunk.pairs(model.words(chunk.hashes, [])[0])
             distinct = np.unique(pairs[known])
             yield from _by_shard(_shard(distinct, model.pair_shards), distinct, [], chunk=[number])
 
@@ -260,7 +269,7 @@ def score(chunks: DataFrame, model: Model, key: str = "doc_id") -> DataFrame:
     def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
         (_, chunk), = _chunks(texts.to_batches())
         offsets = np.concatenate([[0], np.cumsum(chunk.counts)])
-        ids, (count, *after, preceding) = model.words("words", chunk.hashes, ["count", *_COUNTS, "preceding"])
+        ids, (count, *after, preceding) = model.words(chunk.hashes, ["count", *_COUNTS, "preceding"])
         pairs, known = chunk.pairs(ids)
         distinct = np.unique(pairs[known])
         shard, seen = _shard(distinct, model.pair_shards), np.zeros(len(distinct), np.int64)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.tables import broadcast_if_small, written
 from fleetlake.llm.text import byte_offsets, text_bytes
-from fleetlake.llm.tokens import binary_rows, id_type, token_rows
+from fleetlake.llm.tokens import binary_rows, encode_rows, id_type
 
 Filling = tuple[int, ...]
 
@@ -161,7 +161,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, vocabulary: int, end_id: int, ca
     def cut(batches):
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            total = np.diff(byte_offsets(batch["ids"])).astype(np.int64) // kind.itemsize
+            encoded = encode_rows(batch["text"], tokenizer, end_id)
+            total = np.diff(byte_offsets(encoded)).astype(np.int64) // kind.itemsize
             pieces = -(-total // capacity)
             doc = np.repeat(np.arange(len(batch)), pieces)
             piece = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
@@ -171,15 +172,15 @@ def cut_pieces(docs: DataFrame, tokenizer: str, vocabulary: int, end_id: int, ca
             number = np.empty(len(doc), np.int64)
             number[order] = np.arange(len(doc)) - np.searchsorted(ranked, ranked) + seen[ranked]
             seen += np.bincount(length, minlength=capacity + 1)
-            ids = text_bytes(batch["ids"]).view(kind).astype("<u4")
+            ids = text_bytes(encoded).view(kind).astype("<u4")
             yield pa.RecordBatch.from_arrays(
-                [batch[key].take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(piece * capacity),
+                [batch["key"].take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(piece * capacity),
                  pa.array(length), binary_rows(ids, np.concatenate([[0], np.cumsum(length)])),
                  pa.array(np.full(len(doc), part, np.int32)), pa.array(number)],
                 [key, "piece", "start", "length", "ids", "part", "number"])
 
-    rows = token_rows(docs, tokenizer, end_id, key, text)
-    return rows.mapInArrow(cut, f"`{key}` {rows.schema[key].dataType.simpleString()}, piece int, start long, "
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    return rows.mapInArrow(cut, f"`{key}` {rows.schema['key'].dataType.simpleString()}, piece int, start long, "
                                 "length long, ids binary, part int, number long")
 
 

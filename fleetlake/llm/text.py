@@ -16,6 +16,9 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 8 << 20
 
+# Python workers share an executor's memory: large buffers go back to the system when freed.
+pa.set_memory_pool(pa.system_memory_pool())
+
 
 def byte_offsets(texts: pa.Array) -> np.ndarray:
     """Offsets of the texts (no nulls) into `text_bytes`, one more than there are texts."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetlake.llm.huffman import Code, code_lengths
 from fleetlake.llm.tables import broadcast_if_small, written
 from fleetlake.llm.text import byte_offsets, text_bytes
-from fleetlake.llm.tokens import binary_rows, id_type, token_rows
+from fleetlake.llm.tokens import binary_rows, encode_rows, id_type
 from fleetlake.session import join_path
 
 BLOCK_IDS = 1 << 16
@@ -33,7 +33,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, vocabulary: int, end_id:
     ``vocabulary`` is the number of ids. Null texts are empty, null keys come first, and rows of
     equal keys are written each, in any order.
     """
-    rows = written(token_rows(docs, tokenizer, end_id, key, text), "token-rows")
+    encode = F.arrow_udf(lambda texts: encode_rows(texts, tokenizer, end_id), "binary")
+    rows = written(docs.select(F.col(key), encode(F.col(text)).alias("ids")), "token-rows")
     kind = id_type(vocabulary)
 
     def count(batches):

@@ -13,12 +13,11 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetlake.llm.text import slices, split_words
 
 KEPT_WORDS = 1_000_000
+_AT_ONCE = 10_000
 # Looked up apart from a letter or digit before them, so that "end", "end." and "end," need one
 # entry: the tokenizer splits a word there anyway.
 _CLOSING = ".,!?;:|"
@@ -88,7 +87,8 @@ class WordTokenizer:
         return [next(known if s else others) for s in simple.to_pylist()]
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(e.ids, np.uint32) for first in range(0, len(texts), _AT_ONCE)
+                for e in self.tokenizer.encode_batch_fast(texts[first:first + _AT_ONCE], add_special_tokens=False)]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of ``texts`` (no nulls), each text's followed by ``end_id``, and each text's offset."""
@@ -129,20 +129,13 @@ class WordTokenizer:
         return self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("A") == "a"
 
 
-def token_rows(docs: DataFrame, path: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The ids of every text and ``end_id``: columns ``key`` and ``ids`` (little-endian, see `id_type`).
-
-    Null texts count as empty ones. Repeated rows are encoded each.
-    """
-    def encode(texts: pa.Array) -> pa.Array:
-        parts = []
-        for part in slices(texts, 16 << 20):
-            ids, offsets = word_tokenizer(path).encode(part, end_id)
-            kind = id_type(word_tokenizer(path).size)
-            parts.append(binary_rows(ids.astype(kind), offsets))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
-
-    return docs.select(F.col(key), F.arrow_udf(encode, "binary")(F.col(text)).alias("ids"))
+def encode_rows(texts: pa.Array, path: str, end_id: int) -> pa.Array:
+    """The ids of each text (nulls as empty) and ``end_id`` as one binary value, see `id_type`."""
+    tokenizer, parts = word_tokenizer(path), []
+    for part in slices(texts):
+        ids, offsets = tokenizer.encode(part, end_id)
+        parts.append(binary_rows(ids.astype(id_type(tokenizer.size)), offsets))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
 
 def id_type(vocabulary: int) -> np.dtype:
