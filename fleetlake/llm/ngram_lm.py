@@ -30,6 +30,7 @@ from fleetlake.llm.tables import written
 from fleetlake.llm.text import slices, split_words, sums
 from fleetlake.session import join_path, new_work_dir
 
+CHUNK_BYTES = 16 << 20
 _END = 0  # the hash of the end of a text, which is also what its first word follows
 _COUNTS = ["once", "twice", "often"]
 
@@ -51,6 +52,12 @@ def _unpacked_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(_unpacked(data))
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; much faster for long arrays than numpy's search by hash."""
+    ordered = np.sort(values)
+    return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])] if len(ordered) else ordered
+
+
 def _small(values: np.ndarray) -> np.ndarray:
     """``values`` in the fewest bytes that hold them."""
     return values.astype(np.min_scalar_type(int(values.max(initial=0))))
@@ -68,7 +75,7 @@ def index_texts(docs: DataFrame, key: str, text: str, training: Column) -> DataF
         number = 0
         for batch in batches:
             first = 0
-            for part in slices(batch["text"]):
+            for part in slices(batch["text"], CHUNK_BYTES):
                 words = split_words(pc.ascii_lower(part))
                 hashes = np.fromiter(map(xxhash.xxh64_intdigest, words.distinct.cast(pa.binary()).to_pylist()), np.uint64)
                 order = np.argsort(-np.bincount(words.codes, minlength=len(hashes)), kind="stable")
@@ -252,7 +259,7 @@ def score(chunks: DataFrame, model: Model, key: str = "doc_id") -> DataFrame:
     def ask(batches):
         for number, chunk in _chunks(batches):
             pairs, known = chunk.pairs(model.words(chunk.hashes, [])[0])
-            distinct = np.unique(pairs[known])
+            distinct = _distinct(pairs[known])
             yield from _by_shard(_shard(distinct, model.pair_shards), distinct, [], chunk=[number])
 
     def look_up(table: pa.Table) -> pa.Table:
@@ -271,7 +278,7 @@ def score(chunks: DataFrame, model: Model, key: str = "doc_id") -> DataFrame:
         offsets = np.concatenate([[0], np.cumsum(chunk.counts)])
         ids, (count, *after, preceding) = model.words(chunk.hashes, ["count", *_COUNTS, "preceding"])
         pairs, known = chunk.pairs(ids)
-        distinct = np.unique(pairs[known])
+        distinct = _distinct(pairs[known])
         shard, seen = _shard(distinct, model.pair_shards), np.zeros(len(distinct), np.int64)
         for number, answer in zip(answers["shard"].to_pylist(), answers["answers"].to_pylist(), strict=True):
             seen[shard == number] = _unpacked(answer)
