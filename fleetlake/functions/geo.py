@@ -34,7 +34,9 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     dphi = F.radians(lat2 - lat1)
     dlmb = F.radians(lon2 - lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(phi1) * F.cos(phi2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2 * radius_km) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    # Rounding may take the root just above 1. ``least`` would turn a missing position into 1.
+    root = F.sqrt(a)
+    return F.lit(2 * radius_km) * F.asin(F.when(root > 1, 1.0).otherwise(root))
 
 
 def initial_bearing_deg(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

@@ -13,25 +13,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import FEED_NAMES
-from fleetlake.functions.geo import haversine_km, initial_bearing_deg, position
+from fleetlake.functions.geo import grid_cell, haversine_km, initial_bearing_deg, position
 from fleetlake.operators.sequence import BUCKET, running_max, sessions, time_bucket, with_previous
 
 # Width of the time slices that split a device's readings across window partitions.
-# Narrow, so even a device id shared by a large part of the fleet gives bounded
-# partitions; the per-slice carry table stays small (one row per device and minute).
-SLICE_SECONDS = 60
+# A device reports about once a minute, so ten minutes leave a tenth of the readings in
+# the per-slice carry table, while a device id shared by much of the fleet still spreads
+# over many window partitions.
+SLICE_SECONDS = 600
 
 
 def _with_previous_position(vehicle: DataFrame, keep_slice: bool = False) -> DataFrame:
     """Vehicle readings with device, time and a usable position (exact repeats once),
-    each with ``prev_pos``, the position of the device's previous reading. With
+    each with ``prev_timestamp`` and ``prev_pos`` of the device's previous reading. With
     ``keep_slice`` the rows keep their slice in ``BUCKET``, partitioned by (device, slice)."""
     readings = (vehicle.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
                 .withColumn("pos", position("location")).where(F.col("pos").isNotNull()))
-    steps = with_previous(readings, "deviceId", ["timestamp", "id", "location"], ["pos"],
+    steps = with_previous(readings, "deviceId", ["timestamp", "id", "location"], ["timestamp", "pos"],
                           time_bucket("timestamp", SLICE_SECONDS), distinct_rows=True,
                           keep_bucket=keep_slice)
-    return steps.select("deviceId", "timestamp", "id", "location", "pos", "prev_pos",
+    return steps.select("deviceId", "timestamp", "id", "location", "pos", "prev_timestamp", "prev_pos",
                         *([BUCKET] if keep_slice else []))
 
 
@@ -91,6 +92,38 @@ def device_dwell_stops(vehicle: DataFrame, radius_m: float = 100.0, min_seconds:
                     "centre_lat", "centre_lon"))
 
 
+def shared_device_ids(vehicle: DataFrame, max_kmh: float = 300.0) -> DataFrame:
+    """Per device id its readings and jumps: steps longer than ``max_kmh`` covers in their time.
+
+    One vehicle can't jump, so ids with many jumps are shared by several vehicles."""
+    a, b = F.col("prev_pos"), F.col("pos")
+    hours = (F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")) / F.lit(3.6e9)
+    jump = haversine_km(a["lat"], a["lon"], b["lat"], b["lon"]) > hours * F.lit(max_kmh)
+    return _with_previous_position(vehicle).groupBy("deviceId").agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if(jump).alias("jumps"),
+        F.min(F.when(jump, F.col("timestamp"))).alias("first_jump"))
+
+
+def origin_destination_matrix(vehicle: DataFrame, gap_seconds: int = 1800, cells_per_degree: int = 10) -> DataFrame:
+    """Trips driven between grid cells, with their mean duration in minutes.
+
+    A trip is a run of a device's positioned readings without a gap of more than
+    ``gap_seconds``; runs that take no time are no trips."""
+    steps = _with_previous_position(vehicle, keep_slice=True)
+    waited = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
+    starts = F.coalesce(waited > F.lit(gap_seconds * 1_000_000), F.lit(True))
+    order = ["timestamp", "id", "location"]
+    marked = steps.withColumn("_start", F.when(starts, F.struct(*order)))
+    runs = running_max(marked, "deviceId", order, "_start", F.col(BUCKET), "_run", inclusive=True)
+    reading = F.struct(*order, "pos")
+    trips = (runs.groupBy("deviceId", "_run").agg(F.min(reading).alias("a"), F.max(reading).alias("b"))
+             .where("a.timestamp < b.timestamp"))
+    cells = [grid_cell(F.col(f"{end}.pos.{axis}"), cells_per_degree).alias(f"{name}_cell_{axis}")
+             for end, name in (("a", "origin"), ("b", "dest")) for axis in ("lat", "lon")]
+    minutes = (F.unix_micros("b.timestamp") - F.unix_micros("a.timestamp")) / F.lit(6e7)
+    return trips.groupBy(*cells).agg(F.count(F.lit(1)).alias("trips"), F.avg(minutes).alias("avg_minutes"))
+
+
 def device_sessions(vehicle: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Driving sessions per device: a gap of more than ``gap_seconds`` starts a new one."""
     rows = vehicle.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())

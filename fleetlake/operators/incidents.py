@@ -72,6 +72,23 @@ def incident_resolution_times(emergency: DataFrame) -> DataFrame:
             .select("incidentId", "opened", "resolved", minutes.alias("minutes_to_resolve")))
 
 
+def incident_resolution_by_type(emergency: DataFrame) -> DataFrame:
+    """Per incident type: incidents opened and resolved, and the time between.
+
+    An incident's type is that of its first Active report; the greatest of several at that time."""
+    rows = emergency.where(F.col("incidentId").isNotNull() & F.col("timestamp").isNotNull()
+                           & (F.col("status") == F.lit(ACTIVE)))
+    # One row per incident and time, then the earliest: ties are settled before the minimum.
+    types = (rows.groupBy("incidentId", "timestamp").agg(F.max("type").alias("type"))
+             .groupBy("incidentId").agg(F.min_by("type", "timestamp").alias("type")))
+    times = incident_resolution_times(emergency).join(types, "incidentId")
+    return times.groupBy("type").agg(
+        F.count(F.lit(1)).alias("opened"), F.count("resolved").alias("resolved"),
+        (F.count("resolved") / F.count(F.lit(1))).alias("resolved_share"),
+        F.avg("minutes_to_resolve").alias("mean_minutes"),
+        F.percentile("minutes_to_resolve", 0.5).alias("median_minutes"))
+
+
 # --- current state of each incident ------------------------------------------------------
 #
 # The state is a mergeable aggregate: report count, first and last time, and the latest
@@ -119,9 +136,8 @@ def incident_hotspot_clusters(emergency: DataFrame, k: int = 8, max_iter: int =
     """Group active incident positions into ``k`` hotspots with k-means (Spark ML).
 
     Each iteration assigns every position to its nearest centre and moves each centre to
-    the mean of its members, distributed over the executors. Positions are projected to
-    an equal-distance plane (longitude scaled by the cosine of latitude) before
-    clustering. One row per hotspot: ``cluster``, ``centre_lat``, ``centre_lon`` (mean of
+    the mean of its members, distributed over the executors. Positions are clustered
+    as points on the unit sphere, where nearness doesn't depend on longitude. One row per hotspot: ``cluster``, ``centre_lat``, ``centre_lon`` (mean of
     the members in degrees), ``members`` (active reports) and ``radius_km`` (distance of
     the farthest member from the centre).
     """
@@ -131,8 +147,10 @@ def incident_hotspot_clusters(emergency: DataFrame, k: int = 8, max_iter: int =
     pts = (emergency.where(F.col("status") == F.lit(ACTIVE))
            .withColumn("_p", position("location")).where(F.col("_p").isNotNull())
            .select(F.col("_p.lat").alias("lat"), F.col("_p.lon").alias("lon"))
-           .withColumn("x", F.col("lon") * F.cos(F.radians("lat"))).withColumn("y", F.col("lat")))
-    features = (VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(pts)
+           .withColumn("x", F.cos(F.radians("lat")) * F.cos(F.radians("lon")))
+           .withColumn("y", F.cos(F.radians("lat")) * F.sin(F.radians("lon")))
+           .withColumn("z", F.sin(F.radians("lat"))))
+    features = (VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(pts)
                 .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         # Each iteration is a pass over the positions: keep them cached for the fit, so

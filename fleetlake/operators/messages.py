@@ -22,6 +22,12 @@ def _text(value: Column) -> Column:
     return value.cast("string")
 
 
+def _object_keys(text: Column) -> Column:
+    """Field names of a JSON object, null for anything else. Bare ``NaN`` and ``Infinity``, which the
+    decoder reads but JSON proper lacks, are taken as nulls."""
+    return F.json_object_keys(F.regexp_replace(text, r"(:\s*)[-+]?(?:NaN|INF|Infinity)(?=\s*[,}])", "$1null"))
+
+
 def decode_common(messages: DataFrame) -> DataFrame:
     """``topic, partition, offset, id, deviceId, timestamp`` of every message; the three
     fields are null when the value does not decode or the topic is not a feed."""
@@ -75,7 +81,7 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
     """Per topic and field: messages carrying a field outside the schema ('unknown') or
     lacking a schema field ('missing'). Values that are not JSON objects are ignored."""
     rows = (messages.where(F.col("topic").isin(FEED_NAMES))
-            .select("topic", F.json_object_keys(_text(F.col("value"))).alias("keys"),
+            .select("topic", _object_keys(_text(F.col("value"))).alias("keys"),
                     _schema_names(F.col("topic")).alias("names"))
             .where(F.col("keys").isNotNull()))
     drift = rows.select("topic", F.explode(F.concat(
@@ -105,7 +111,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     text = _text(F.col("value"))
     topic = F.col("topic")
     parsed = messages.select(
-        "*", F.json_object_keys(text).alias("_keys"),
+        "*", _object_keys(text).alias("_keys"),
         *[F.when(topic == f, F.from_json(text, FEED_SCHEMAS[f])).alias(f"_t_{f}") for f in FEED_NAMES],
         *[F.when(topic == f, F.from_json(text, _raw_schema(f))).alias(f"_r_{f}") for f in FEED_NAMES])
 

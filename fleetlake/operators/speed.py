@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetlake.functions.geo import grid_cell, position
+
 
 def _valid_speed(col: str = "speed"):
     return F.when(F.col(col) >= 0, F.col(col))
@@ -93,6 +95,23 @@ def speed_rank_within_type(gps: DataFrame, max_rank: int = 3) -> DataFrame:
         F.col("r.speed").alias("speed"), "k.rank")
 
 
+def speed_limit_violations(vehicle: DataFrame, limits: DataFrame) -> DataFrame:
+    """Readings (exact repeats once) faster than the limit of their 0.01-degree road cell.
+
+    A position doesn't tell which of a cell's sections the vehicle is on, so the cell's limit is
+    the highest of them. Limits are brought to one row per cell before the join."""
+    cell_limits = (limits.where(F.col("speed_limit").isNotNull())
+                   .groupBy("cell_lat", "cell_lon").agg(F.max("speed_limit").alias("speed_limit")))
+    # Only readings above the lowest limit of all can be violations.
+    lowest = cell_limits.agg(F.min("speed_limit")).scalar()
+    readings = (vehicle.where(F.col("speed") > lowest).withColumn("_pos", position("location"))
+                .where(F.col("_pos").isNotNull()).distinct()
+                .withColumn("cell_lat", grid_cell(F.col("_pos.lat"), 100))
+                .withColumn("cell_lon", grid_cell(F.col("_pos.lon"), 100)))
+    return (readings.join(cell_limits, ["cell_lat", "cell_lon"]).where(F.col("speed") > F.col("speed_limit"))
+            .select("id", "deviceId", "timestamp", "location", "speed", "speed_limit"))
+
+
 def approx_speed_quantiles_by_type(gps: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p90 and p99 GPS speed per vehicle type (rank error <= n/accuracy)."""
     q = F.percentile_approx("speed", [0.5, 0.9, 0.99], accuracy)

@@ -276,3 +276,25 @@ def incident_rate_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incident reports per weather condition of the same tick, per 1,000 readings."""
     return weather.incident_rate_by_weather(_feed(spark, data_dir, "weather_data"),
                                             _feed(spark, data_dir, "emergency_data"))
+
+
+# --- traffic control and transport planning ----------------------------------------------
+
+def speed_limit_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicle readings faster than the posted limit of their road cell."""
+    return speed.speed_limit_violations(_feed(spark, data_dir, "vehicle_data"), _feed(spark, data_dir, "speed_limits"))
+
+
+def incident_resolution_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many incidents of each type were resolved, and how fast."""
+    return incidents.incident_resolution_by_type(_feed(spark, data_dir, "emergency_data"))
+
+
+def shared_device_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jumps per device id that no single vehicle could have driven."""
+    return devices.shared_device_ids(_feed(spark, data_dir, "vehicle_data"))
+
+
+def origin_destination_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips driven between 0.1-degree cells, with their mean duration."""
+    return devices.origin_destination_matrix(_feed(spark, data_dir, "vehicle_data"))

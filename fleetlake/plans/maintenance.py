@@ -82,7 +82,7 @@ def upsert_feed_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = FEED_SCHEMAS["emergency_data"].fieldNames()
     incoming = maintenance.latest_by_id(_incoming_emergency(spark, data_dir), ["_broker", "_offset"], columns)
     merged = maintenance.upsert_by_id(spark.table(name), incoming)
-    tables.rewrite(spark, name, merged, join_path(new_work_dir(spark, "emergency-upsert"), "versions"))
+    tables.rewrite(spark, name, merged, catalog.versions_root(spark, name))
     return spark.table(name)
 
 
@@ -137,7 +137,7 @@ def compact_landed_table(spark: SparkSession, data_dir: str, table: str = "vehic
     """Rewrite a landed table into few large files and swap readers to them at once."""
     use_utc(spark)
     name = catalog.register_table(spark, table, table_path(data_dir, table))
-    tables.compact(spark, name, join_path(new_work_dir(spark, f"compact-{table}"), "versions"))
+    tables.compact(spark, name, catalog.versions_root(spark, name))
     return spark.table(name)
 
 

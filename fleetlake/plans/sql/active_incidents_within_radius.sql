@@ -4,7 +4,8 @@ WITH p AS (
             CASE WHEN json_valid(location) AND json_type(location) = 'ARRAY' AND json_array_length(location) = 2 AND json_type(location, '$[0]') IN ('DOUBLE', 'BIGINT', 'UBIGINT') AND json_type(location, '$[1]') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(location ->> '$[1]' AS DOUBLE) END AS lon
   FROM emergency_data WHERE status = 'Active'
 ), d AS (
-  SELECT *, 2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(lat - 32.7157) / 2), 2)
+  SELECT *, 2 * 6371.0 * asin(if(sqrt(pow(sin(radians(lat - 32.7157) / 2), 2)
+         + cos(radians(32.7157)) * cos(radians(lat)) * pow(sin(radians(lon - (-117.1611)) / 2), 2)) > 1, 1.0, sqrt(pow(sin(radians(lat - 32.7157) / 2), 2)
          + cos(radians(32.7157)) * cos(radians(lat)) * pow(sin(radians(lon - (-117.1611)) / 2), 2)))) AS distance_km
   FROM p WHERE lat IS NOT NULL
 )

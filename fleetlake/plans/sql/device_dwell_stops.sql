@@ -9,7 +9,8 @@ s AS (SELECT deviceId, "timestamp", id, location, lat, lon,
       FROM p WHERE lat IS NOT NULL AND isfinite(lat) AND isfinite(lon)
       WINDOW w AS (PARTITION BY deviceId ORDER BY "timestamp", id NULLS FIRST, location NULLS FIRST)),
 f AS (SELECT *, CASE WHEN plat IS NOT NULL
-                      AND 2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(lat - plat) / 2), 2)
+                      AND 2 * 6371.0 * asin(if(sqrt(pow(sin(radians(lat - plat) / 2), 2)
+                          + cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lon - plon) / 2), 2)) > 1, 1.0, sqrt(pow(sin(radians(lat - plat) / 2), 2)
                           + cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lon - plon) / 2), 2)))) <= 0.1
                      THEN 0 ELSE 1 END AS is_start
       FROM s),

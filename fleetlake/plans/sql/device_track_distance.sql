@@ -8,6 +8,7 @@ s AS (SELECT deviceId, lat, lon,
       FROM p WHERE lat IS NOT NULL
       WINDOW w AS (PARTITION BY deviceId ORDER BY "timestamp" NULLS FIRST, id NULLS FIRST, location NULLS FIRST))
 SELECT deviceId, COUNT(*) AS readings,
-       COALESCE(SUM(2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(lat - plat) / 2), 2)
+       COALESCE(SUM(2 * 6371.0 * asin(if(sqrt(pow(sin(radians(lat - plat) / 2), 2)
+           + cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lon - plon) / 2), 2)) > 1, 1.0, sqrt(pow(sin(radians(lat - plat) / 2), 2)
            + cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lon - plon) / 2), 2))))), 0.0) AS distance_km
 FROM s GROUP BY deviceId

@@ -12,7 +12,8 @@ c AS (
          origin_lon + (dest_lon - origin_lon) * seq / n AS wlon
   FROM b WHERE dest_lat IS NOT NULL AND dest_lon IS NOT NULL AND seq >= 1 AND seq <= n),
 d AS (
-  SELECT journey_id, 2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(wlat - lat) / 2), 2)
+  SELECT journey_id, 2 * 6371.0 * asin(if(sqrt(pow(sin(radians(wlat - lat) / 2), 2)
+         + cos(radians(lat)) * cos(radians(wlat)) * pow(sin(radians(wlon - lon) / 2), 2)) > 1, 1.0, sqrt(pow(sin(radians(wlat - lat) / 2), 2)
          + cos(radians(lat)) * cos(radians(wlat)) * pow(sin(radians(wlon - lon) / 2), 2)))) AS dev
   FROM c)
 SELECT journey_id, COUNT(*) AS steps_compared, MAX(dev) AS max_deviation_km, AVG(dev) AS mean_deviation_km

@@ -1,6 +1,6 @@
 """Streaming jobs over the landed tables, each run as a bounded replay.
 
-A landed table is streamed in stored order (one file per micro-batch) with
+A landed table is streamed in stored order with
 ``trigger(availableNow=True)``; the job drains it and returns the final result. Pointed
 at a live source with a processing-time trigger, the same queries run continuously.
 """

@@ -11,19 +11,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.feeds import FEED_NAMES, FEED_SCHEMAS
+from fleetlake.session import join_path
+
+SOURCE_PROPERTY = "fleetlake.source"  # the data that a table was first registered for
 
 
 def register_table(spark: SparkSession, name: str, path: str, database: str | None = None) -> str:
-    """(Re-)register ``name`` as an external Parquet table over ``path``; returns its name."""
+    """Register ``name`` as an external Parquet table over ``path``; returns its name.
+
+    A table already registered for ``path`` stays as it is, with whatever updates have been made to it
+    since. Only one that belongs to other data is replaced."""
     full = f"{database}.{name}" if database else name
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     if spark.catalog.tableExists(full):
+        found = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {full}").collect()}
+        if found.get(SOURCE_PROPERTY) == path:
+            return full
         spark.sql(f"DROP TABLE IF EXISTS {full}")  # external: the files stay
     spark.catalog.createTable(full, path=path, source="parquet", schema=FEED_SCHEMAS.get(name))
+    quoted = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {full} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{quoted}')")
     return full
 
 
+def versions_root(spark: SparkSession, name: str) -> str:
+    """Where new versions of a registered table go: in the warehouse, which outlives checkpoints."""
+    return join_path(spark.conf.get("spark.sql.warehouse.dir"), "versions", name)
+
+
 def register_feeds(spark: SparkSession, paths: dict[str, str], database: str | None = None) -> list[str]:
     """Register every feed of ``paths`` (feed name -> directory or file) by feed name."""
     return [register_table(spark, name, paths[name], database) for name in FEED_NAMES if name in paths]

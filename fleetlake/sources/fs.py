@@ -16,6 +16,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_and_path(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
+def stream_source(spark: SparkSession, folder: str, file_name: str) -> tuple[str, str]:
+    """The directory to stream for a table stored as ``folder/file_name``, and its file-name filter.
+
+    Spark streams directories. A table that is one is streamed itself; a table of a single file, or
+    one that isn't there yet, is streamed through its folder."""
+    path = f"{folder.rstrip('/')}/{file_name}"
+    return (path, "*.parquet") if "*" not in file_name and is_directory(spark, path) else (folder, file_name)
+
+
 def count_data_files(spark: SparkSession, path: str) -> int:
     """Number of Parquet data files directly under or below ``path`` (logs excluded)."""
     fs, jpath = _fs_and_path(spark, path)

@@ -8,7 +8,7 @@ from datetime import date, datetime, timezone
 import duckdb
 
 TABLES = ["vehicle_data", "gps_data", "traffic_data", "weather_data", "emergency_data",
-          "feed_messages", "journeys", "journey_steps"]
+          "feed_messages", "journeys", "journey_steps", "speed_limits"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
