@@ -30,7 +30,7 @@ from fleetlake.llm.tables import written
 from fleetlake.llm.text import slices, split_words, sums
 from fleetlake.session import join_path, new_work_dir
 
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 12 << 20
 _END = 0  # the hash of the end of a text, which is also what its first word follows
 _COUNTS = ["once", "twice", "often"]
 
@@ -278,12 +278,13 @@ def score(chunks: DataFrame, model: Model, key: str = "doc_id") -> DataFrame:
         offsets = np.concatenate([[0], np.cumsum(chunk.counts)])
         ids, (count, *after, preceding) = model.words(chunk.hashes, ["count", *_COUNTS, "preceding"])
         pairs, known = chunk.pairs(ids)
-        distinct = _distinct(pairs[known])
-        shard, seen = _shard(distinct, model.pair_shards), np.zeros(len(distinct), np.int64)
-        for number, answer in zip(answers["shard"].to_pylist(), answers["answers"].to_pylist(), strict=True):
-            seen[shard == number] = _unpacked(answer)
+        distinct, where = np.unique(pairs[known], return_inverse=True)
+        seen = np.zeros(len(distinct), np.int64)
+        if len(distinct):  # answers come by shard, and in order of the pairs within each
+            by_shard = np.argsort(_shard(distinct, model.pair_shards), kind="stable")
+            seen[by_shard] = np.concatenate(_column(answers.sort_by("shard"), "answers"))
         together = np.zeros(len(pairs), np.int64)
-        together[known] = seen[np.searchsorted(distinct, pairs[known])]
+        together[known] = seen[where]
 
         # Words by the number of different words before them, the rest of the mass spread evenly.
         types, spread = max(1, model.pair_types), model.word_starts[-1] + 1
