@@ -39,7 +39,7 @@ def _same(a, b):
 def test_tumbling_windows_any_batching(spark, sf001):
     folder = _split(spark, sf001, "gps_data")
     work = new_work_dir(spark, "win")
-    stream = aggregations.speed_tumbling_windows(stream_feed(spark, folder, "gps_data", "*.parquet"),
+    stream = aggregations.speed_tumbling_windows(stream_feed(spark, folder, "gps_data", "*.parquet", max_files_per_trigger=1),
                                                  lateness="3650 days")
     await_all([changelog.start_changelog(stream, join_path(work, "log"), join_path(work, "ck"))])
     got = changelog.latest(spark, join_path(work, "log"), ["window_start", "vehicle_type"],
@@ -51,7 +51,7 @@ def test_tumbling_windows_any_batching(spark, sf001):
 def test_sessions_any_batching(spark, sf001):
     folder = _split(spark, sf001, "vehicle_data", parts=5)
     work = new_work_dir(spark, "sess")
-    q = sessions.start_sessions(stream_feed(spark, folder, "vehicle_data", "*.parquet"), join_path(work, "d"),
+    q = sessions.start_sessions(stream_feed(spark, folder, "vehicle_data", "*.parquet", max_files_per_trigger=1), join_path(work, "d"),
                                 join_path(work, "ck"), lateness_seconds=3650 * 86400)
     await_all([q])
     _same(sessions.current_sessions(spark, join_path(work, "d")), streams.stream_device_session_windows(spark, sf001))
@@ -61,7 +61,7 @@ def test_sessions_close_behind_watermark(spark, sf001):
     """With the default lateness, closed sessions are final and open ones still reported."""
     folder = _split(spark, sf001, "vehicle_data", parts=5)
     work = new_work_dir(spark, "sess2")
-    await_all([sessions.start_sessions(stream_feed(spark, folder, "vehicle_data", "*.parquet"),
+    await_all([sessions.start_sessions(stream_feed(spark, folder, "vehicle_data", "*.parquet", max_files_per_trigger=1),
                                        join_path(work, "d"), join_path(work, "ck"))])
     got = sessions.current_sessions(spark, join_path(work, "d"))
     closed = spark.read.parquet(join_path(work, "d", sessions.CLOSED))
@@ -72,7 +72,7 @@ def test_sessions_close_behind_watermark(spark, sf001):
 def test_late_rows_any_batching(spark, sf001):
     folder = _split(spark, sf001, "vehicle_data", parts=6)
     work = new_work_dir(spark, "late")
-    await_all([late_rows.start_late_split(stream_feed(spark, folder, "vehicle_data", "*.parquet"),
+    await_all([late_rows.start_late_split(stream_feed(spark, folder, "vehicle_data", "*.parquet", max_files_per_trigger=1),
                                           join_path(work, "d"), join_path(work, "ck"))])
     got = spark.read.parquet(join_path(work, "d", late_rows.LATE)).select("id", "deviceId", "timestamp", "behind_seconds")
     main = spark.read.parquet(join_path(work, "d", late_rows.MAIN))
@@ -83,7 +83,7 @@ def test_late_rows_any_batching(spark, sf001):
 def test_dedupe_any_batching(spark, sf001):
     folder = _split(spark, sf001, "gps_data", parts=4)
     work = new_work_dir(spark, "dd")
-    await_all([dedupe.start_first_arrivals(stream_feed(spark, folder, "gps_data", "*.parquet"),
+    await_all([dedupe.start_first_arrivals(stream_feed(spark, folder, "gps_data", "*.parquet", max_files_per_trigger=1),
                                            join_path(work, "out"), join_path(work, "ck"))])
     got = spark.read.parquet(join_path(work, "out")).drop("batch")
     assert len([n for n in os.listdir(join_path(work, "out")) if n.startswith("batch=")]) >= 4
@@ -108,7 +108,7 @@ def test_dedupe_first_row_wins_within_and_across_batches(spark):
         pq.write_table(table, path)
         os.utime(path, (now + i, now + i))
     work = new_work_dir(spark, "dd-made-out")
-    await_all([dedupe.start_first_arrivals(stream_feed(spark, folder, "gps_data", "*.parquet"),
+    await_all([dedupe.start_first_arrivals(stream_feed(spark, folder, "gps_data", "*.parquet", max_files_per_trigger=1),
                                            join_path(work, "out"), join_path(work, "ck"))])
     got = {r.id: (r.deviceId, r.speed) for r in spark.read.parquet(join_path(work, "out")).collect()}
     assert got == {"a": ("d1", 10), "b": ("d1", 11), "c": ("d1", 13)}
@@ -117,7 +117,7 @@ def test_dedupe_first_row_wins_within_and_across_batches(spark):
 def test_incident_state_any_order(spark, sf001):
     folder = _split(spark, sf001, "emergency_data", parts=3)
     work = new_work_dir(spark, "inc")
-    stream = aggregations.incident_state(stream_feed(spark, folder, "emergency_data", "*.parquet"))
+    stream = aggregations.incident_state(stream_feed(spark, folder, "emergency_data", "*.parquet", max_files_per_trigger=1))
     await_all([changelog.start_changelog(stream, join_path(work, "log"), join_path(work, "ck"))])
     got = changelog.latest(spark, join_path(work, "log"), ["incidentId"],
                            "incidentId string, status string, last_reported timestamp, reports bigint, is_active boolean")
