@@ -36,12 +36,17 @@ _COUNTS = ["once", "twice", "often"]
 
 
 def _packed(values: np.ndarray, width: int = 8) -> bytes:
-    """Integers as bytes sorted by significance, which compress well where most are small."""
-    return np.ascontiguousarray(values.astype(f"<i{width}").view(np.uint8).reshape(-1, width).T).tobytes()
+    """Integers as compressed bytes sorted by significance, a fraction of their size where most are small.
+
+    Compressed here, as the shuffle's own fast codec leaves unevenly frequent bytes as they are.
+    """
+    planes = values.astype(f"<i{width}").view(np.uint8).reshape(-1, width).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpacked(data: bytes, width: int = 8) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(f"<i{width}").ravel()
+    planes = pa.decompress(memoryview(data)[8:], int.from_bytes(data[:8], "little"), "zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, -1).T).view(f"<i{width}").ravel()
 
 
 def _packed_sorted(values: np.ndarray) -> bytes:
