@@ -40,6 +40,8 @@ def vehicle_gps_speed_gap(vehicle: DataFrame, gps: DataFrame) -> DataFrame:
                                                    F.col("speed").alias("g_speed"))
     # Pairs multiply per tick; pre-count both sides by (tick, speed[, type]) so the join
     # emits one row per distinct combination with its multiplicity, not every pair.
+    # Both sides are shuffled by tick once, for the counts and the join.
+    v, g = (side.repartition("deviceId", "timestamp") for side in (v, g))
     vc = v.groupBy("deviceId", "timestamp", "v_speed").agg(F.count(F.lit(1)).alias("nv"))
     gc = g.groupBy("deviceId", "timestamp", "vehicle_type", "g_speed").agg(F.count(F.lit(1)).alias("ng"))
     pairs = vc.join(gc, ["deviceId", "timestamp"]).withColumn("w", F.col("nv") * F.col("ng"))
@@ -58,6 +60,7 @@ def speed_by_weather_condition(vehicle: DataFrame, weather: DataFrame) -> DataFr
          .groupBy("deviceId", "timestamp").agg(F.count(F.lit(1)).alias("nv"),
                                                F.sum("speed").alias("sv")))
     w = (weather.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull())
+         .select("deviceId", "timestamp", "weather_condition").repartition("deviceId", "timestamp")
          .groupBy("deviceId", "timestamp", "weather_condition").agg(F.count(F.lit(1)).alias("nw")))
     pairs = v.join(w, ["deviceId", "timestamp"])
     return pairs.groupBy("weather_condition").agg(
@@ -78,21 +81,13 @@ def top_speed_devices(vehicle: DataFrame, n: int = 10) -> DataFrame:
 def speed_rank_within_type(gps: DataFrame, max_rank: int = 3) -> DataFrame:
     """GPS readings ranked by speed within vehicle type (ties share a rank), rank <= max_rank.
 
-    A row's rank is 1 + the rows of its type with a greater speed. The ranking runs on
-    per-(type, speed) counts, so a type's rows are never sorted in one task; only the
-    rows whose speed earns a rank are joined back.
+    Every task first drops the rows that can't earn a rank among its own, so of the readings
+    only the fastest of each task are shuffled by type.
     """
-    rows = gps.where(F.col("speed").isNotNull())
-    per_speed = rows.groupBy("vehicle_type", "speed").agg(F.count(F.lit(1)).alias("n"))
-    w = (Window.partitionBy("vehicle_type").orderBy(F.col("speed").desc())
-         .rowsBetween(Window.unboundedPreceding, -1))
-    ranked = (per_speed.withColumn("rank", (F.coalesce(F.sum("n").over(w), F.lit(0)) + 1).cast("int"))
-              .where(F.col("rank") <= max_rank).select("vehicle_type", "speed", "rank"))
-    r, k = rows.alias("r"), ranked.alias("k")
-    cond = F.col("r.vehicle_type").eqNullSafe(F.col("k.vehicle_type")) & (F.col("r.speed") == F.col("k.speed"))
-    return r.join(k, cond).select(
-        F.col("r.vehicle_type").alias("vehicle_type"), "r.id", "r.deviceId", "r.timestamp",
-        F.col("r.speed").alias("speed"), "k.rank")
+    by_speed = Window.partitionBy("vehicle_type").orderBy(F.col("speed").desc())
+    return (gps.where(F.col("speed").isNotNull())
+            .select("vehicle_type", "id", "deviceId", "timestamp", "speed", F.rank().over(by_speed).alias("rank"))
+            .where(F.col("rank") <= max_rank))
 
 
 def speed_limit_violations(vehicle: DataFrame, limits: DataFrame) -> DataFrame:

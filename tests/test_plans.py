@@ -64,3 +64,17 @@ def test_trip_rebuild_reads_and_shuffles_the_step_log_once(spark, sf0001):
 def test_fleet_totals_are_scalar_subqueries(spark, sf0001):
     plan = _plan(spark, analytics.approx_top_cameras, sf0001)
     assert "Subquery" in plan and "Join" not in plan
+
+
+def test_speed_ranking_shuffles_only_the_fastest_readings(spark, sf0001):
+    plan = _plan(spark, analytics.speed_rank_within_type, sf0001)
+    assert _reads(plan, "gps_data") == 1 and plan.count("Exchange") == 1
+    # Ranks are limited before the shuffle (further down in the plan) and after it.
+    assert plan.rindex("WindowGroupLimit") > plan.index("Exchange")
+
+
+@pytest.mark.parametrize("job", [analytics.vehicle_gps_speed_gap, analytics.speed_by_weather_condition],
+                         ids=lambda j: j.__name__)
+def test_ticks_are_shuffled_once_for_counts_and_join(spark, sf0001, job):
+    # One shuffle for each side and one for the result's groups.
+    assert _plan(spark, job, sf0001).count("Exchange") == 3
