@@ -169,6 +169,12 @@ def camera_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                                         _feed(spark, data_dir, "vehicle_data"))
 
 
+def incident_nearest_camera(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each incident report the nearest camera sighting within 500 m and 5 minutes, to find footage."""
+    return cameras.incident_nearest_camera(_feed(spark, data_dir, "emergency_data"),
+                                           _feed(spark, data_dir, "traffic_data"))
+
+
 def camera_sighting_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sightings, devices and first/last time per camera."""
     traffic = _feed(spark, data_dir, "traffic_data")

@@ -1,9 +1,11 @@
 """Camera reports on small hand-built rows, checked against plain pairing in Python."""
 
+import math
+import random
 from collections import defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from fleetlake.operators.cameras import camera_speed_profile, heavy_hitter_cameras
+from fleetlake.operators.cameras import camera_speed_profile, heavy_hitter_cameras, incident_nearest_camera
 
 T0 = datetime(2024, 3, 1, 8, 0, 0)
 T1 = datetime(2024, 3, 1, 8, 0, 0, 500)   # half a millisecond later: a different tick
@@ -54,3 +56,42 @@ def test_heavy_hitters_use_the_non_null_total(spark):
     out = {r.cameraId: r.sightings_estimate
            for r in heavy_hitter_cameras(traffic, share=0.5).collect()}
     assert out == {"cam-1": 5.0}
+
+
+def _metres(a, b):
+    (p, q), (r, s) = (map(math.radians, x) for x in (a, b))
+    return 2 * 6371000 * math.asin(math.sqrt(
+        math.sin((r - p) / 2) ** 2 + math.cos(p) * math.cos(r) * math.sin((s - q) / 2) ** 2))
+
+
+def test_nearest_camera_against_all_pairs(spark):
+    """Made-up reports and sightings around a city, the date line and near a pole, some at one spot."""
+    rng = random.Random(4)
+
+    def rows(n):
+        for i in range(n):
+            lat, lon = rng.choice([(32.7, -117.1), (10.0, 179.999), (89.99, 0.0)])
+            lat, lon = lat + rng.randrange(4) * 0.0021, lon + rng.randrange(4) * 0.0017
+            yield i, (lat, lon - 360 if lon > 180 else lon), T0 + timedelta(seconds=rng.randrange(0, 2400, 20))
+
+    reports, sightings = list(rows(150)), list(rows(60))
+    emergency = spark.createDataFrame(
+        [(str(i), "i", f"[{a},{b}]", t) for i, (a, b), t in reports] + [("x", "i", None, T0), ("y", "i", "[1,2]", None), ("z", "i", "[1,2]", T0)],
+        "id string, incidentId string, location string, timestamp timestamp")
+    traffic = spark.createDataFrame([(f"cam-{i % 7}", f"[{a},{b}]", t) for i, (a, b), t in sightings] + [(None, "[1,2]", T0)],
+                                    "cameraId string, location string, timestamp timestamp")
+    found = {r.id: r for r in incident_nearest_camera(emergency, traffic).collect()}
+    assert len(found) == 151 and found["z"].cameraId is None
+    at_spot = nearby = 0
+    for i, here, t in reports:
+        near = [(round(_metres(here, there), 7), abs(s - t), s, f"cam-{k % 7}") for k, there, s in sightings
+                if abs(s - t) <= timedelta(seconds=300) and _metres(here, there) <= 500]
+        row = found[str(i)]
+        if not near:
+            assert row.cameraId is None and row.distance_m is None
+            continue
+        assert math.isclose(row.distance_m, min(near)[0], abs_tol=1e-4)
+        if min(near)[0] == 0:
+            assert (row.sighting_timestamp, row.cameraId) == min(near)[2:]
+        at_spot, nearby = at_spot + (min(near)[0] == 0), nearby + (min(near)[0] > 0)
+    assert at_spot > 5 and nearby > 5
