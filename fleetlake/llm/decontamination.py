@@ -3,7 +3,9 @@
 Texts are read as templates: numbers, names and units of measure become typed slots, all other
 words stay. Windows of neighbouring template words are hashed, and those of documents and
 benchmark items meet in an equi-join. An item is in a document if enough of its windows are there
-and the slots agree: what replaces a value in one place must mostly replace it in the others.
+and the slots agree: what replaces a value in one place must mostly replace it in the others. If they
+don't in the document as a whole, each place is checked where the item may stand, as the document
+can have the same template several times with different values.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,13 +30,14 @@ UNITS = ["mm", "cm", "m", "km", "in", "ft", "yd", "mi", "mg", "g", "kg", "t", "o
 
 _SIGNS = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
 _FILTER_BITS = 22
+_TASK_BITS = 40  # positions of one task's words have this many bits
 
 
-def template_windows(texts: pa.Array, words: int, min_plain: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def template_windows(texts: pa.Array, words: int, min_plain: int) -> tuple[np.ndarray, ...]:
     """All windows of ``words`` template words with at least ``min_plain`` plain ones.
 
-    Returns each window's text number, its 64-bit hash and the hashes of its slots' values, 0 for
-    plain words. Words without a letter or digit are left out.
+    Returns each window's text number, its 64-bit hash, the hashes of its slots' values, 0 for plain
+    words, and the number of its first word. Words without a letter or digit are left out.
     """
     found = split_words(texts)
     spelled = found.distinct
@@ -66,29 +70,60 @@ def template_windows(texts: pa.Array, words: int, min_plain: int) -> tuple[np.nd
     for i in range(words):
         mixed = (mixed ^ template[start + i]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(31)
-    return text[start], mixed, np.where(slot, value, 0)[start[:, None] + np.arange(words)]
+    return text[start], mixed, np.where(slot, value, 0)[start[:, None] + np.arange(words)], start
 
 
 def _window_rows(df: DataFrame, key: str, text: str, words: int, min_plain: int, known: np.ndarray | None) -> DataFrame:
-    """One row per window of each text: key, hash and slots; with ``known``, only of hashes in that bitmap."""
+    """One row per window of each text: key, hash, slots and position; with ``known``, only of hashes in that bitmap."""
     def windows(batches):
+        before = TaskContext.get().partitionId() << _TASK_BITS
         for batch in batches:
             first = 0
             for part in slices(batch["text"]):
-                owner, found, slots = template_windows(part, words, min_plain)
+                owner, found, slots, start = template_windows(part, words, min_plain)
+                position = start + before
+                before = int(position[-1]) + words if len(position) else before
                 if known is not None:
                     place = found >> np.uint64(64 - _FILTER_BITS)
                     hit = (known[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                    owner, found, slots = owner[hit], found[hit], slots[hit]
+                    owner, found, slots, position = owner[hit], found[hit], slots[hit], position[hit]
                 yield pa.RecordBatch.from_arrays(
                     [batch["key"].take(pa.array(owner + first)), pa.array(found.view(np.int64)),
-                     pa.FixedSizeListArray.from_arrays(pa.array(slots.view(np.int64).ravel()), words).cast(pa.list_(pa.int64()))],
-                    ["key", "window", "slots"])
+                     pa.FixedSizeListArray.from_arrays(pa.array(slots.view(np.int64).ravel()), words).cast(pa.list_(pa.int64())),
+                     pa.array(position)],
+                    ["key", "window", "slots", "position"])
                 first += len(part)
 
     key_type = df.schema[key].dataType.simpleString()
     return (df.select(F.col(key).alias("key"), F.col(text).alias("text"))
-            .mapInArrow(windows, f"key {key_type}, window long, slots array<long>"))
+            .mapInArrow(windows, f"key {key_type}, window long, slots array<long>, position long"))
+
+
+def best_occurrence(item_at: np.ndarray, doc_at: np.ndarray, window: np.ndarray, item_slots: np.ndarray,
+                    slots: np.ndarray, size: int, min_share: float) -> tuple[float, float]:
+    """Share and agreement where an item of ``size`` distinct windows stands in a document with the best agreement.
+
+    The arrays have an entry for each pair of equal windows. A place is a distance between positions in the
+    item and the document. Each window of the item counts once there, at the distance nearest to it; up to
+    half the item's size may have been put in or left out. (0, 0) if no place has ``min_share``.
+    """
+    distance = doc_at - item_at
+    order = np.lexsort((item_at, distance))
+    distance, item_at, window, item_slots, slots = (a[order] for a in (distance, item_at, window, item_slots, slots))
+    places = np.unique(distance)
+    first, last = np.searchsorted(distance, places - size // 2), np.searchsorted(distance, places + size // 2, "right")
+    best = (0.0, 0.0)
+    for k in np.flatnonzero(last - first >= min_share * size):
+        near = np.arange(first[k], last[k])
+        near = near[np.argsort(np.abs(distance[near] - places[k]), kind="stable")]
+        near = near[np.unique(item_at[near], return_index=True)[1]]
+        share = len(np.unique(window[near])) / size
+        if share >= min_share:
+            old, new = item_slots[near].ravel(), slots[near].ravel()
+            replaced = set(zip(old[old != 0].tolist(), new[old != 0].tolist(), strict=True))
+            agreement = len({value for value, _ in replaced}) / len(replaced) if replaced else 1.0
+            best = max(best, (agreement, share))
+    return best[1], best[0]
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -97,9 +132,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_
     """One row per document and benchmark item in it: ``key``, ``item``, ``share`` and ``agreement``.
 
     ``share`` is the part of the item's distinct windows that the document has, ``agreement`` that of
-    the distinct slot replacements that are the only one for their value. Null texts have no windows.
-    Items of fewer than ``words`` words are too short to tell from chance and never found. Rows of one
-    key count as one document, and so do all rows without a key.
+    the distinct slot replacements that are the only one for their value. Where the document as a whole
+    has less than ``min_agreement``, both are those of the place in it that agrees best. Null texts have
+    no windows. Items of fewer than ``words`` words are too short to tell from chance and never found.
+    Rows of one key count as one document, and so do all rows without a key.
     """
     items = written(_window_rows(benchmark, item, item_text, words, min_plain, None), "benchmark-windows")
     # A bitmap of fixed size keeps most windows of documents out of the join.
@@ -109,16 +145,38 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_
         known[row.place >> 3] |= 1 << (row.place & 7)
 
     windows = _window_rows(docs, key, text, words, min_plain, known)
-    of_item = items.select(F.col("key").alias("item"), "window", F.col("slots").alias("item_slots"))
+    of_item = items.select(F.col("key").alias("item"), "window", F.col("slots").alias("item_slots"),
+                           F.col("position").alias("item_position"))
+    matches = written(windows.join(broadcast_if_small(of_item), "window"), "benchmark-matches")
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != 0)
-    shared = (windows.join(broadcast_if_small(of_item), "window")
-              .select("key", "item", "window", F.explode_outer(pairs).alias("slot"))
+    shared = (matches.select("key", "item", "window", F.explode_outer(pairs).alias("slot"))
               .groupBy("key", "item")
               .agg(F.count_distinct("window").alias("n"), F.count_distinct("slot.item_slots").alias("values"),
                    F.count_distinct("slot.item_slots", "slot.slots").alias("replacements")))
     sizes = items.groupBy(F.col("key").alias("item")).agg(F.count_distinct("window").alias("size"))
     agreement = F.when(F.col("replacements") == 0, 1.0).otherwise(F.col("values") / F.col("replacements"))
-    return (shared.join(broadcast_if_small(written(sizes, "benchmark-sizes")), "item")
-            .select(F.col("key").alias(key), F.col("item").alias(item), (F.col("n") / F.col("size")).alias("share"),
-                    agreement.alias("agreement"))
-            .where((F.col("share") >= min_share) & (F.col("agreement") >= min_agreement)))
+    whole = written(shared.join(broadcast_if_small(written(sizes, "benchmark-sizes")), "item")
+                    .select("key", "item", "size", (F.col("n") / F.col("size")).alias("share"), agreement.alias("agreement"))
+                    .where(F.col("share") >= min_share), "benchmark-shares")
+
+    def occurrence(table: pa.Table) -> pa.Table:
+        item_slots, slots = (table[c].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+                             for c in ("item_slots", "slots"))
+        share, agreement = best_occurrence(*(table[c].to_numpy() for c in ("item_position", "position", "window")),
+                                           item_slots, slots, table["size"][0].as_py(), min_share)
+        return table.select(["key", "item"]).slice(0, 1).append_column("share", [[share]]).append_column(
+            "agreement", [[agreement]])
+
+    unclear = whole.where(F.col("agreement") < min_agreement).select(
+        F.col("key").alias("of_key"), F.col("item").alias("of_item"), "size")
+    key_type, item_type = (matches.schema[c].dataType.simpleString() for c in ("key", "item"))
+    # By task too, as the rows without a key can be many.
+    places = (matches.join(broadcast_if_small(unclear), F.col("key").eqNullSafe(F.col("of_key")) & (F.col("item") == F.col("of_item")))
+              .select("key", "item", "size", "window", "item_slots", "slots", "item_position", "position")
+              .groupBy("key", "item", F.shiftright("position", _TASK_BITS))
+              .applyInArrow(occurrence, f"key {key_type}, item {item_type}, share double, agreement double")
+              .where(F.col("agreement") >= min_agreement)
+              .groupBy("key", "item").agg(F.max(F.struct("agreement", "share")).alias("best"))
+              .select("key", "item", "best.share", "best.agreement"))
+    return (whole.where(F.col("agreement") >= min_agreement).drop("size").unionByName(places)
+            .select(F.col("key").alias(key), F.col("item").alias(item), "share", "agreement"))

@@ -182,6 +182,20 @@ def test_reparameterised_question_is_found(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 7), (4, 7)}
 
 
+def test_question_with_a_repeated_template_is_found(spark):
+    # A made-up question that says the same thing of three people, and a document that has variants of it as well.
+    bought = "{} {} bought {} red apples at the market."
+    question = " ".join(bought.format(*x) for x in [("Yesterday", "Anna", 3), ("Then", "Ben", 4), ("Finally", "Tom", 5)])
+    single = "On Monday the farmer Anna sold 12 kg of apples to Bernd and 7 kg of pears to Clara before she drove home."
+    variants = [single.replace("Anna", a).replace("12", b).replace("Bernd", c).replace("7", d).replace("Clara", e)
+                for a, b, c, d, e in [("Olga", "8", "Peter", "5", "Maria"), ("Ines", "9", "Karl", "6", "Lisa")]]
+    docs = spark.createDataFrame([(1, f"Some text first. {question}"), (2, " ".join([variants[0], single, variants[1]])),
+                                  (None, question)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, question), (8, single)], "item_id long, text string")
+    found = decontamination.find_benchmark_items(docs, items).collect()
+    assert {(r.doc_id, r.item_id, r.share, r.agreement) for r in found} == {(1, 7, 1, 1), (2, 8, 1, 1), (None, 7, 1, 1)}
+
+
 def test_classifier_separates_held_out_texts(spark):
     texts = [prose(i, "en", 80) if i % 2 else " ".join(f"{w}&&&" for w in prose(i, "en", 80).split()) for i in range(200)]
     model = quality_classifier.train(pa.array(texts[:150]), np.arange(150) % 2)
