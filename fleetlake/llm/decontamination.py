@@ -6,6 +6,9 @@ benchmark items meet in an equi-join. An item is in a document if enough of its
 and the slots agree: what replaces a value in one place must mostly replace it in the others. If they
 don't in the document as a whole, each place is checked where the item may stand, as the document
 can have the same template several times with different values.
+
+Items that are mostly names and numbers, or very short, have no such window. They are found by windows
+of their literal words instead, a short item by all of its words together.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ UNITS = ["mm", "cm", "m", "km", "in", "ft", "yd", "mi", "mg", "g", "kg", "t", "o
          "hours", "days", "weeks", "months", "years", "dollars", "cents", "euros", "percent", "degrees"]
 
 _SIGNS = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
+# What a literal word loses at its ends; signs of arithmetic and currency stay.
+_MARKS = r"""^["'“”„‘’«»(\[{]+|["'“”‘’«»)\]}.,;:!?…]+$"""
 _FILTER_BITS = 22
 _TASK_BITS = 40  # positions of one task's words have this many bits
 
@@ -73,30 +78,77 @@ def template_windows(texts: pa.Array, words: int, min_plain: int) -> tuple[np.nd
     return text[start], mixed, np.where(slot, value, 0)[start[:, None] + np.arange(words)], start
 
 
-def _window_rows(df: DataFrame, key: str, text: str, words: int, min_plain: int, known: np.ndarray | None) -> DataFrame:
-    """One row per window of each text: key, hash, slots and position; with ``known``, only of hashes in that bitmap."""
+class LiteralWords:
+    """The literal words of some texts, in lower case and without punctuation around them."""
+
+    def __init__(self, texts: pa.Array):
+        found = split_words(texts)
+        spelled = pc.replace_substring_regex(pc.utf8_lower(found.distinct), _MARKS, "")
+        value = np.fromiter((xxhash.xxh64_intdigest(w) for w in spelled.cast(pa.binary()).to_pylist()), np.uint64, len(spelled))
+        kept = pc.not_equal(spelled, "").to_numpy(zero_copy_only=False)[found.codes]
+        self.text, self.value = found.text_index[kept], value[found.codes[kept]]
+        self.counts = np.bincount(self.text, minlength=len(texts))
+
+    def windows(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All windows of ``n`` words: text number, 64-bit hash and number of the first word."""
+        start = np.arange(max(0, len(self.text) - n + 1))
+        start = start[self.text[start] == self.text[start + n - 1]]
+        mixed = np.full(len(start), n, np.uint64)
+        for i in range(n):
+            mixed = (mixed ^ self.value[start + i]) * np.uint64(0xC2B2AE3D27D4EB4F)
+            mixed ^= mixed >> np.uint64(31)
+        return self.text[start], mixed, start
+
+
+def _with_literal(texts: pa.Array, found: tuple[np.ndarray, ...], words: int, lengths: list[int] | None) -> tuple[np.ndarray, ...]:
+    """`template_windows` and literal windows, with each one's literal length or 0.
+
+    Literal windows are those of all ``lengths``, or without ``lengths`` those of texts that have no template
+    window: of ``words`` words, or of the whole text if it is shorter.
+    """
+    parts = [(*found, np.zeros(len(found[0]), np.int64))]
+    if lengths is None or lengths:
+        literal = LiteralWords(texts)
+        wanted = np.minimum(literal.counts, words)
+        wanted[found[0]] = 0
+        for n in (np.unique(wanted[wanted > 0]).tolist() if lengths is None else lengths):
+            owner, mixed, start = literal.windows(n)
+            if lengths is None:
+                mine = wanted[owner] == n
+                owner, mixed, start = owner[mine], mixed[mine], start[mine]
+            parts.append((owner, mixed, np.zeros((len(owner), words), np.uint64), start, np.full(len(owner), n)))
+    return tuple(np.concatenate(column) for column in zip(*parts, strict=True))
+
+
+def _window_rows(df: DataFrame, key: str, text: str, words: int, min_plain: int, known: np.ndarray | None = None,
+                 lengths: list[int] | None = None) -> DataFrame:
+    """One row per window of each text: key, hash, slots, position and literal length (see `_with_literal`).
+
+    With ``known``, only those of hashes in that bitmap.
+    """
     def windows(batches):
         before = TaskContext.get().partitionId() << _TASK_BITS
         for batch in batches:
             first = 0
             for part in slices(batch["text"]):
-                owner, found, slots, start = template_windows(part, words, min_plain)
+                owner, found, slots, start, literal = _with_literal(
+                    part, template_windows(part, words, min_plain), words, lengths)
                 position = start + before
-                before = int(position[-1]) + words if len(position) else before
+                before = int(position.max(initial=before)) + words
                 if known is not None:
                     place = found >> np.uint64(64 - _FILTER_BITS)
                     hit = (known[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                    owner, found, slots, position = owner[hit], found[hit], slots[hit], position[hit]
+                    owner, found, slots, position, literal = (a[hit] for a in (owner, found, slots, position, literal))
                 yield pa.RecordBatch.from_arrays(
                     [batch["key"].take(pa.array(owner + first)), pa.array(found.view(np.int64)),
                      pa.FixedSizeListArray.from_arrays(pa.array(slots.view(np.int64).ravel()), words).cast(pa.list_(pa.int64())),
-                     pa.array(position)],
-                    ["key", "window", "slots", "position"])
+                     pa.array(position), pa.array(literal)],
+                    ["key", "window", "slots", "position", "literal"])
                 first += len(part)
 
     key_type = df.schema[key].dataType.simpleString()
     return (df.select(F.col(key).alias("key"), F.col(text).alias("text"))
-            .mapInArrow(windows, f"key {key_type}, window long, slots array<long>, position long"))
+            .mapInArrow(windows, f"key {key_type}, window long, slots array<long>, position long, literal long"))
 
 
 def best_occurrence(item_at: np.ndarray, doc_at: np.ndarray, window: np.ndarray, item_slots: np.ndarray,
@@ -134,17 +186,20 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_
     ``share`` is the part of the item's distinct windows that the document has, ``agreement`` that of
     the distinct slot replacements that are the only one for their value. Where the document as a whole
     has less than ``min_agreement``, both are those of the place in it that agrees best. Null texts have
-    no windows. Items of fewer than ``words`` words are too short to tell from chance and never found.
-    Rows of one key count as one document, and so do all rows without a key.
+    no windows. Items without a window of ``min_plain`` plain words must be there literally, and those of
+    fewer than ``words`` words as a whole; the shortest may be there by chance. Rows of one key count as
+    one document, and so do all rows without a key.
     """
-    items = written(_window_rows(benchmark, item, item_text, words, min_plain, None), "benchmark-windows")
+    items = written(_window_rows(benchmark, item, item_text, words, min_plain), "benchmark-windows")
+    # At most as many lengths as a window has words.
+    lengths = [r.literal for r in items.where("literal > 0").select("literal").distinct().orderBy("literal").collect()]
     # A bitmap of fixed size keeps most windows of documents out of the join.
     known = np.zeros(1 << (_FILTER_BITS - 3), np.uint8)
     place = F.shiftrightunsigned("window", 64 - _FILTER_BITS)
     for row in items.select(place.alias("place")).distinct().toLocalIterator():
         known[row.place >> 3] |= 1 << (row.place & 7)
 
-    windows = _window_rows(docs, key, text, words, min_plain, known)
+    windows = _window_rows(docs, key, text, words, min_plain, known, lengths)
     of_item = items.select(F.col("key").alias("item"), "window", F.col("slots").alias("item_slots"),
                            F.col("position").alias("item_position"))
     matches = written(windows.join(broadcast_if_small(of_item), "window"), "benchmark-matches")

@@ -196,6 +196,16 @@ def test_question_with_a_repeated_template_is_found(spark):
     assert {(r.doc_id, r.item_id, r.share, r.agreement) for r in found} == {(1, 7, 1, 1), (2, 8, 1, 1), (None, 7, 1, 1)}
 
 
+def test_items_of_numbers_and_short_items_are_found(spark):
+    # Made-up questions without five neighbouring words of which three are plain.
+    sums, short = "What is 12 + 7 * 3 - 5 ? Compute 48 / 6 + 9 now.", "Name Saturn's moons"
+    docs = spark.createDataFrame([(1, f"Some text. {sums} And more."), (2, f'He said: "{short}."'), (3, "Saturn's moons name it"),
+                                  (4, "What is 11 + 8 * 2 - 6 ? Compute 47 / 5 + 8 now.")], "doc_id long, text string")
+    items = spark.createDataFrame([(7, sums), (8, short), (9, " ?! ")], "item_id long, text string")
+    found = decontamination.find_benchmark_items(docs, items).collect()
+    assert {(r.doc_id, r.item_id, r.share) for r in found} == {(1, 7, 1), (2, 8, 1)}
+
+
 def test_classifier_separates_held_out_texts(spark):
     texts = [prose(i, "en", 80) if i % 2 else " ".join(f"{w}&&&" for w in prose(i, "en", 80).split()) for i in range(200)]
     model = quality_classifier.train(pa.array(texts[:150]), np.arange(150) % 2)
