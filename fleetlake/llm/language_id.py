@@ -8,7 +8,8 @@ The evidence for each language is
   (``.fr``), and that by all texts, all counted by grouped aggregation.
 
 One more outcome, `UNKNOWN`, makes all trigrams equally likely; texts of no known language
-fall to it.
+fall to it. It also stands for languages with too few texts to learn from: such a text has the
+language that it declares.
 """
 
 from __future__ import annotations
@@ -48,16 +49,21 @@ class TrigramModel:
         return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * len(rows)), pa.array(flat))
 
 
-def learn_trigrams(docs: DataFrame, text: str = "text", declared: str = "lang", min_share: float = 0.01,
+def _names_language(declared: Column) -> Column:
+    return F.coalesce(~declared.isin("", UNKNOWN), F.lit(False))
+
+
+def learn_trigrams(docs: DataFrame, text: str = "text", declared: str = "lang", min_texts: int = 20,
                    max_texts: int = 1000) -> TrigramModel:
-    """Trigram counts of every language declared by at least ``min_share`` of ``docs``.
+    """Trigram counts of every language that at least ``min_texts`` of ``docs`` declare.
 
-    Learned from a random sample of about ``max_texts`` texts per language.
+    That many texts of some hundred words have each common trigram of a language several times. How
+    many texts other languages have makes no difference. Learned from a random sample of about
+    ``max_texts`` texts per language.
     """
-    named = docs.where(F.col(declared).isNotNull()).groupBy(F.col(declared).alias("lang")).count()
-    total = F.lit(min_share) * docs.count()
-    # At most 1 / min_share languages.
-    found = {r.lang: r["count"] for r in named.where(F.col("count") >= total).orderBy("lang").collect()}
+    named = docs.where(_names_language(F.col(declared))).groupBy(F.col(declared).alias("lang")).count()
+    # One row per language, not per text.
+    found = {r.lang: r["count"] for r in named.where(F.col("count") >= min_texts).orderBy("lang").collect()}
     if not found:
         return TrigramModel([], np.zeros((0, _BUCKETS)))
     rates = F.create_map(*(F.lit(x) for k, n in found.items() for x in (k, min(1.0, max_texts / n))))
@@ -137,22 +143,27 @@ def identify_language(docs: DataFrame, languages: list[str], declared: str = "la
     """`scored` documents with a struct column ``into`` of (lang, confidence, kept).
 
     ``languages`` are the scoring model's. A document is kept if its language is known and has a
-    probability of ``min_confidence`` or more. A null declaration, or one of another language, is
-    no evidence; a null host is a host of its own. Repeated rows get equal results. ``docs`` is
+    probability of ``min_confidence`` or more. A declared language that is not in ``languages`` speaks for
+    `UNKNOWN`, and is the text's language if that is the likeliest. A null or empty declaration, or one of
+    `UNKNOWN` itself, is no evidence; a null host is a host of its own. Repeated rows get equal results. ``docs`` is
     read twice. An existing column ``into`` is replaced; others are unchanged whatever their names.
     """
     priors = written(host_priors(docs, languages, host, likelihoods, strength), "host-priors")
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != into)).alias("doc"))
-    said = F.array_position(F.array(*(F.lit(x) for x in languages[:-1])).cast("array<string>"), F.col(f"doc.{declared}"))
+    own = F.col(f"doc.{declared}")
+    said = F.array_position(F.array(*(F.lit(x) for x in languages[:-1])).cast("array<string>"), own)
+    other = _names_language(own) & (said == 0)
+    said = F.when(other, len(languages)).otherwise(said)
     wrong = (1 - declared_right) / max(1, len(languages) - 1)
     evidence = F.zip_with(f"doc.{likelihoods}", "priors", lambda text, prior: text + F.log(prior))
     evidence = F.transform(evidence, lambda x, i: x + F.when(F.coalesce(said, F.lit(0)) == 0, 0.0)
                            .when(said == i + 1, float(np.log(declared_right))).otherwise(float(np.log(wrong))))
     joined = (rows.join(broadcast_if_small(priors), F.col(f"doc.{host}").eqNullSafe(F.col("host")), "left")
-              .select("doc", evidence.alias("evidence")))
+              .select("doc", evidence.alias("evidence"), other.alias("other")))
     best = F.array_max("evidence")
     confidence = 1 / F.aggregate("evidence", F.lit(0.0), lambda a, x: a + F.exp(x - best))
     found = F.element_at(F.array(*(F.lit(x) for x in languages)), _argmax(F.col("evidence")))
+    found = F.when((found == UNKNOWN) & F.col("other"), own).otherwise(found)
     return joined.select("doc.*", F.struct(
         found.alias("lang"), confidence.alias("confidence"),
         ((found != UNKNOWN) & (confidence >= min_confidence)).alias("kept")).alias(into))

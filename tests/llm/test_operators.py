@@ -71,6 +71,17 @@ def test_language(docs):
                for r in found if 10 <= r.doc_id < 90)
 
 
+def test_rare_languages_are_learned_or_taken_from_the_declaration(spark):
+    # Made-up words: 30 German texts among 4,000 English ones, and 3 in a script that only they have.
+    rows = [(prose(i, "en", 40), "en", "a") for i in range(4000)] + [(prose(i, "de", 40), "de", "b") for i in range(30)]
+    rows += [("ბგდ ევზ თიკ ლმნ " * 10, "ka", "c")] * 3 + [("ბგდ ევზ თიკ ლმნ " * 10, x, "d") for x in (None, "", "und")]
+    docs = spark.createDataFrame(rows, "text string, lang string, source string")
+    model = language_id.learn_trigrams(docs)
+    found = language_id.identify_language(language_id.scored(docs, model), model.languages).where("source <> 'a'")
+    assert Counter((r.source, r.language.lang, r.language.kept) for r in found.collect()) == {
+        ("b", "de", True): 30, ("c", "ka", True): 3, ("d", "und", False): 3}
+
+
 def test_near_duplicates(docs):
     found = {r.doc_id: r for r in simhash.near_duplicate_groups(docs, words=3, max_bits=2).collect()}
     prints = {}
