@@ -83,28 +83,33 @@ def _rate(name: str, measures: str) -> Column:
 
 
 def group_thresholds(docs: DataFrame, groups: tuple[str, str] = ("lang", "source"), measures: str = "measures",
-                     min_texts: int = 200, spreads: float = 6.0) -> DataFrame:
+                     strength: float = 200.0, spreads: float = 6.0) -> DataFrame:
     """The highest accepted rates per language and source: columns group_0, group_1 and one per rate.
 
-    A threshold is the median plus ``spreads`` times the distance from the 10th percentile to the
-    median, or plus the rate's least excess if that is more. Outliers above the median thus don't
-    raise it. Groups of under ``min_texts`` texts take the merged sketch of their language, and
-    languages of under ``min_texts`` that of all texts. Nulls are a group of their own.
+    A threshold is the median plus ``spreads`` times the distance from the median to the upper quartile,
+    or plus the rate's least excess if that is more. What over a quarter of a group's texts do is thus its
+    own kind, and outliers of fewer texts don't raise the threshold. Both quantiles are mixed with those of
+    the language as if ``strength`` further texts had them, and the language's in the same way with those
+    of all texts. Nulls are a group of their own.
     """
     sketched = written(docs.groupBy(*(F.col(g).alias(f"group_{i}") for i, g in enumerate(groups))).agg(
-        F.count("*").alias("n"),
         *(F.kll_sketch_agg_double(_rate(r, measures)).alias(r) for r in RATES)), "quantile-sketches")
-    merge = [F.sum("n").alias("n"), *(F.kll_merge_agg_double(r).alias(r) for r in RATES)]
+    merge = [F.kll_merge_agg_double(r).alias(r) for r in RATES]
     language = sketched.groupBy(F.col("group_0").alias("language")).agg(F.struct(*merge).alias("of_language"))
     overall = sketched.agg(F.struct(*merge).alias("of_all"))
     found = (sketched.join(language, F.col("group_0").eqNullSafe(F.col("language"))).crossJoin(F.broadcast(overall)))
 
+    def quantile(rate: str, q: float) -> Column:
+        value = F.lit(None).cast("double")
+        for sketch in (f"of_all.{rate}", f"of_language.{rate}", rate):
+            n = F.kll_sketch_get_n_double(sketch)
+            own = F.kll_sketch_get_quantile_double(F.when(n > 0, F.col(sketch)), F.lit(q))
+            value = F.coalesce((n * own + strength * value) / (n + strength), own, value)
+        return value
+
     def threshold(rate: str) -> Column:
-        sketch = (F.when(F.col("n") >= min_texts, F.col(rate))
-                  .when(F.col("of_language.n") >= min_texts, F.col(f"of_language.{rate}"))
-                  .otherwise(F.col(f"of_all.{rate}")))
-        low, median = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.1, 0.5))
-        return (median + F.greatest(F.lit(RATES[rate][2]), (median - low) * spreads)).alias(rate)
+        median, upper = quantile(rate, 0.5), quantile(rate, 0.75)
+        return (median + F.greatest(F.lit(RATES[rate][2]), (upper - median) * spreads)).alias(rate)
 
     return found.select("group_0", "group_1", *(threshold(r) for r in RATES))
 

@@ -63,6 +63,15 @@ def test_quality_measures_and_verdicts(docs):
         assert r.quality.kept == (not r.quality.base_failed)
 
 
+def test_sources_are_judged_by_their_own_kind(spark):
+    # Made-up texts: two in five of the sources "code" and "few" hold many symbols, and one in fifty of "news".
+    rows = [(prose(i, "en", 60) + " a&b" * (20 * (i % every < many)), "en", source)
+            for source, size, every, many in (("code", 300, 5, 2), ("few", 100, 5, 2), ("news", 1000, 50, 1)) for i in range(size)]
+    docs = spark.createDataFrame([*rows, ("", "en", "empty")], "text string, lang string, source string")
+    judged = quality_rules.judge_quality(quality_rules.measured(docs)).where("not quality.kept")
+    assert Counter(r.source for r in judged.collect()) == {"news": 20, "empty": 1}
+
+
 def test_language(docs):
     model = language_id.learn_trigrams(docs)
     found = language_id.identify_language(language_id.scored(docs, model), model.languages).collect()
