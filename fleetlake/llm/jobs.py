@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.decontamination import find_benchmark_items
+from fleetlake.llm.infilling import rearranged, restored
 from fleetlake.llm.language_id import identify_language, learn_trigrams, scored
+from fleetlake.llm.minhash import near_duplicate_sets
 from fleetlake.llm.ngram_lm import train_and_score
 from fleetlake.llm.packing import pack_sequences
 from fleetlake.llm.quality_classifier import learn_quality, score_quality
@@ -78,8 +80,8 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0).alias("held_out")
     docs = read_documents(spark, data_dir).select("doc_id", held_out, "text")
-    labels = read_documents(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = learn_quality(docs.where("not held_out").join(labels, "doc_id"))
+    labels = read_documents(spark, data_dir, "labels").select("doc_id", held_out, F.col("quality").alias("label"))
+    model = learn_quality(docs, labels.where("not held_out"))
     return (score_quality(docs, model)
             .select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted")))
 
@@ -94,3 +96,17 @@ def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return train_and_score(read_documents(spark, data_dir), ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_infillings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: where it was cut, and checksums of the result and of the
+    text rebuilt from it."""
+    made = rearranged(read_documents(spark, data_dir).select("doc_id", "text"))
+    output, form = F.col("infilling.output"), F.col("infilling.form")
+    return made.select("doc_id", "infilling.n", "infilling.form", "infilling.prefix_chars", "infilling.middle_chars",
+                       F.sha2(output, 256).alias("output_sha256"), F.sha2(restored(output, form), 256).alias("restored_sha256"))
+
+
+def document_shingle_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that have four fifths of their four-word shingles in common."""
+    return near_duplicate_sets(read_documents(spark, data_dir), words=4, percent=80)

@@ -100,15 +100,19 @@ def train(texts: pa.Array, labels: np.ndarray, dimensions: int = 8, epochs: int
     return Classifier(vectors @ layer, bias)
 
 
-def learn_quality(labelled: DataFrame, text: str = "text", label: str = "label", max_texts: int = 2000) -> Classifier:
-    """A classifier trained on a random sample of about ``max_texts`` texts of ``labelled``.
+def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "label",
+                  max_texts: int = 2000) -> Classifier:
+    """A classifier trained on the texts of a random sample of about ``max_texts`` rows of ``labels``.
 
-    Rows with a null label are left out; null texts are empty.
+    ``labels`` has the columns ``key`` and ``label``. The sample is drawn before any text is fetched, and small
+    enough to be sent to where the texts are. Rows with a null label or key are left out, and labels without a text
+    don't count; null texts are empty. Repeated rows are drawn and learned each, texts of any length as a whole.
     """
-    known = labelled.where(F.col(label).isNotNull())
+    known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull())
     share = min(1.0, max_texts / max(1, known.count()))
-    sample = known.where(F.rand(3) < share).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    rows = sample.toArrow().combine_chunks()
+    sample = known.where(F.rand(3) < share).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = texts.join(F.broadcast(sample), "key").select("text", "label").toArrow().combine_chunks()
     column = rows["text"].combine_chunks() if rows.num_rows else pa.array([], pa.string())
     return train(column, rows["label"].to_numpy())
 

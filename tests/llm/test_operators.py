@@ -268,7 +268,8 @@ def test_operators_take_empty_tables(spark, docs):
                    language_id.identify_language(language_id.scored(none, model), model.languages),
                    packing.pack_sequences(none, path, size), token_files.read_token_files(spark, folder),
                    ngram_lm.train_and_score(none, F.lit(True)), decontamination.find_benchmark_items(none, benchmark),
-                   quality_classifier.score_quality(none, quality_classifier.learn_quality(none.withColumn("label", F.lit(1))))):
+                   quality_classifier.score_quality(none, quality_classifier.learn_quality(
+                       none, none.withColumn("label", F.lit(1))))):
         assert result.count() == 0
 
 
