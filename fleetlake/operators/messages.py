@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetlake.feeds import FEED_NAMES, FEED_SCHEMAS
-from fleetlake.functions.codec import decode_value, encode_key, encode_value
+from fleetlake.functions.codec import decode_value, encode_key, encode_value, is_object
 from fleetlake.operators.quantiles import lower_quantile
 
 # The fields every feed has, with the same types in all five schemas. Decoding a value
@@ -23,9 +23,10 @@ def _text(value: Column) -> Column:
 
 
 def _object_keys(text: Column) -> Column:
-    """Field names of a JSON object, null for anything else. Bare ``NaN`` and ``Infinity``, which the
+    """Field names of a text that is exactly one JSON object, null for anything else. Bare ``NaN`` and ``Infinity``, which the
     decoder reads but JSON proper lacks, are taken as nulls."""
-    return F.json_object_keys(F.regexp_replace(text, r"(:\s*)[-+]?(?:NaN|INF|Infinity)(?=\s*[,}])", "$1null"))
+    names = F.json_object_keys(F.regexp_replace(text, r"(:\s*)[-+]?(?:NaN|INF|Infinity)(?=\s*[,}])", "$1null"))
+    return F.when(is_object(text), names)
 
 
 def decode_common(messages: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     topic = F.col("topic")
     parsed = messages.select(
         "*", _object_keys(text).alias("_keys"),
-        *[F.when(topic == f, F.from_json(text, FEED_SCHEMAS[f])).alias(f"_t_{f}") for f in FEED_NAMES],
+        *[F.when(topic == f, decode_value(text, FEED_SCHEMAS[f])).alias(f"_t_{f}") for f in FEED_NAMES],
         *[F.when(topic == f, F.from_json(text, _raw_schema(f))).alias(f"_r_{f}") for f in FEED_NAMES])
 
     def bad(f: str) -> Column:

@@ -32,17 +32,25 @@ def _keyed(df: DataFrame) -> DataFrame:
 
 def tick_reassembly(feeds: dict[str, DataFrame]) -> DataFrame:
     """One wide row per tick. From each feed the tick's row with the least id (null ids
-    last) supplies that feed's columns; a feed without the tick gives nulls."""
+    last) supplies that feed's columns; a feed without the tick gives nulls.
+
+    Rows of one id may differ. The greatest supplies the columns then, compared column by
+    column with nulls lowest, so a value wins over a missing one. The ticks are shuffled
+    once for both choices."""
     parts = []
     for name in FEED_NAMES:
         fields = TICK_FIELDS[name]
-        rec = F.struct(
-            F.col("id").isNull().alias("_null_id"), F.col("id").alias("_id"),
-            *[F.col(src).alias(f"{name}__{out}") for src, out in fields])
-        parts.append(_keyed(feeds[name]).select("deviceId", "timestamp", rec.alias(f"_{name}")))
+        rec = F.struct(*[F.col(src).alias(f"{name}__{out}") for src, out in fields])
+        parts.append(_keyed(feeds[name]).select("deviceId", "timestamp", "id", rec.alias(name)))
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    first = stacked.groupBy("deviceId", "timestamp").agg(
-        *[F.min(f"_{name}").alias(name) for name in FEED_NAMES])
+    per_id = (stacked.repartition("deviceId", "timestamp").groupBy("deviceId", "timestamp", "id")
+              .agg(*[F.max(name).alias(name) for name in FEED_NAMES]))
+
+    def of_least_id(name: str):
+        row = F.struct(F.col("id").isNull().alias("without"), F.col("id"), F.col(name).alias("row"))
+        return F.min(F.when(F.col(name).isNotNull(), row))["row"].alias(name)
+
+    first = per_id.groupBy("deviceId", "timestamp").agg(*[of_least_id(name) for name in FEED_NAMES])
 
     def pick(name: str, out: str):
         return F.col(f"{name}.{name}__{out}")

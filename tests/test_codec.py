@@ -1,11 +1,12 @@
 """Decoding and encoding of feed messages, and location parsing."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
 from fleetlake.feeds import EMERGENCY, FEED_NAMES, FEED_SCHEMAS, VEHICLE, WEATHER
-from fleetlake.functions.codec import decode_value, encode_value
+from fleetlake.functions.codec import decode_messages, decode_value, encode_value
 from fleetlake.functions.geo import haversine_km, initial_bearing_deg, position
 from fleetlake.plans.publishing import json_encode
 from fleetlake.sources.lake import read_feeds
@@ -86,3 +87,20 @@ def test_json_encode_keys_and_nulls(spark, sf0001):
         ts = dict(obj)["timestamp"]
         assert ts is None or (len(ts) == 26 and ts[10] == "T")
         assert (row.key is None) == (dict(obj)["id"] is None)
+
+
+def test_numeric_times_and_text_after_the_object(spark):
+    # Made-up values: only the first two are exactly one object.
+    values = ['{"id":"a","timestamp":"2024-03-01T00:00:00","speed":3}', ' {"id":"b","timestamp":1709251200,"speed":"x"} ',
+              '{"id":"c"} more', '{"id":"c"},{"id":"d"}', '{"id":"c"}}', '{"id":"c"},"speed":1', '[{"id":"c"}]', "null", ""]
+    rows = spark.createDataFrame([(v,) for v in values], "value string")
+    found = decode_messages(rows, FEED_SCHEMAS["gps_data"]).select("id", F.col("timestamp").cast("string").alias("at"), "speed").collect()
+    assert [tuple(r) for r in found] == [("a", "2024-03-01 00:00:00", 3), ("b", None, None)] + [(None, None, None)] * 7
+
+
+def test_every_array_is_encoded_as_an_array(spark):
+    texts = {"[1,2,3]": [1, 2, 3], "[ 1.5, -2 ]": [1.5, -2], "[]": [], '["a b"]': ["a b"], "[1,2": "[1,2", "[1] [2]": "[1] [2]", "near the river": "near the river"}
+    rows = spark.createDataFrame([(t,) for t in texts], "location string").withColumns(
+        {f.name: F.lit(None).cast(f.dataType) for f in FEED_SCHEMAS["vehicle_data"] if f.name != "location"})
+    found = rows.select(encode_value(FEED_SCHEMAS["vehicle_data"]).cast("string").alias("v")).collect()
+    assert [json.loads(r.v)["location"] for r in found] == list(texts.values())
