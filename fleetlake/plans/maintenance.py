@@ -21,12 +21,13 @@ from fleetlake.operators.messages import classify_messages
 from fleetlake.operators.quality import table_summary
 from fleetlake.plans.jobs import run_all
 from fleetlake.session import join_path, new_work_dir, use_utc
-from fleetlake.sources import catalog, tables
+from fleetlake.sources import catalog, device_store, tables
 from fleetlake.sources.lake import BACKLOG_TABLE, read_table, table_path
 from fleetlake.streaming.landing import decode_feed
 
 # Highest message offset folded into a state, per topic partition.
 APPLIED_SCHEMA = "topic string, partition int, max_offset bigint"
+INCIDENT_STATE = "incident_state"
 
 # Ad-hoc SQL answered by ``lake_sql_scan`` when none is given: readings, devices and
 # time range of every registered feed, by name.
@@ -91,25 +92,28 @@ def merge_incident_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The state is a mergeable aggregate (count, first, last, latest report), so the new
     reports are aggregated on their own and combined with the stored state per incident.
-    Messages already folded in are recorded by (topic, partition, offset) in the same
-    version as the state, so a rerun with the same messages changes nothing."""
+    It is kept in the registered table ``incident_state``, built by the first call for a
+    data folder. Messages already folded in are recorded in the same version as the state,
+    so a rerun with the same messages changes nothing."""
     use_utc(spark)
-    work = new_work_dir(spark, "incident-state")
-    state_root = join_path(work, "versions")
-
-    # State before: built from the landed reports, stored as the first version.
-    first = tables.new_version_dir(state_root)
-    incidents.incident_state_parts(read_table(spark, data_dir, "emergency_data")).write.parquet(join_path(first, "state"))
-    spark.createDataFrame([], APPLIED_SCHEMA).write.parquet(join_path(first, "applied"))
-
+    source, root = table_path(data_dir, "emergency_data"), catalog.versions_root(spark, INCIDENT_STATE)
+    if catalog.source_of(spark, INCIDENT_STATE) != source:
+        first = tables.new_version_dir(root)
+        incidents.incident_state_parts(read_table(spark, data_dir, "emergency_data")).write.parquet(join_path(first, "state"))
+        spark.createDataFrame([], APPLIED_SCHEMA).write.parquet(join_path(first, "applied"))
+        catalog.register_table(spark, INCIDENT_STATE, join_path(first, "state"), source=source)
+
+    version = tables.location(spark, INCIDENT_STATE).removesuffix("/state")
     backlog = read_table(spark, data_dir, BACKLOG_TABLE).where(F.col("topic") == "emergency_data")
-    current = fold_incident_messages(spark, first, backlog, state_root)
-    return incidents.state_view(spark.read.parquet(join_path(current, "state")))
+    current = fold_incident_messages(spark, version, backlog, root)
+    if current != version:
+        tables.swap_location(spark, INCIDENT_STATE, join_path(current, "state"))
+    return incidents.state_view(spark.table(INCIDENT_STATE))
 
 
 def fold_incident_messages(spark: SparkSession, version: str, backlog: DataFrame, state_root: str) -> str:
     """Fold emergency messages not yet applied into the state of ``version``; write and
-    return the next version.
+    return the next version, or ``version`` itself if there is none to apply.
 
     Offsets only grow within a topic partition, so what has been applied is recorded as
     the highest offset applied per (topic, partition), stored in the same version as the
@@ -121,6 +125,8 @@ def fold_incident_messages(spark: SparkSession, version: str, backlog: DataFrame
     fresh = (backlog.join(F.broadcast(applied), ["topic", "partition"], "left")
              .where(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset")))
              .drop("max_offset"))
+    if fresh.isEmpty():
+        return version
     reports = decode_messages(fresh, FEED_SCHEMAS["emergency_data"], keep=("topic", "partition", "offset"))
     parts = incidents.incident_state_parts(reports)
     state = spark.read.parquet(join_path(version, "state"))
@@ -133,6 +139,22 @@ def fold_incident_messages(spark: SparkSession, version: str, backlog: DataFrame
     return nxt
 
 
+def erase_device_records(spark: SparkSession, data_dir: str, devices: tuple[str, ...] = ("dev-0000001",)) -> DataFrame:
+    """Erase the location history of ``devices`` from all five feeds for good; rows erased and kept per feed.
+
+    The feeds are kept in tables ``<feed>_by_device``, made from the landed ones by the first
+    call. The landed tables themselves belong to the landing jobs and are not changed."""
+    use_utc(spark)
+
+    def erase(feed: str):
+        def run() -> tuple[str, int, int]:
+            name = device_store.store_by_device(spark, f"{feed}_by_device", read_table(spark, data_dir, feed), table_path(data_dir, feed))
+            return feed, *device_store.erase_devices(spark, name, list(devices))
+        return run
+
+    return spark.createDataFrame(run_all([erase(feed) for feed in FEED_NAMES]), "feed string, rows_erased bigint, rows_kept bigint")
+
+
 def compact_landed_table(spark: SparkSession, data_dir: str, table: str = "vehicle_data") -> DataFrame:
     """Rewrite a landed table into few large files and swap readers to them at once."""
     use_utc(spark)

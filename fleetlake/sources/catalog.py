@@ -3,7 +3,8 @@
 Each feed is registered as an external Parquet table over its directory, with the
 feed's declared schema, so an empty table still has its columns. Reading goes through
 the directory, so the sink's ``_spark_metadata`` log is honoured and uncommitted files
-are never read. A registered table sees appended batches after ``refresh``.
+are never read. A registered table sees appended batches after ``refresh``, also when
+it has been rewritten since.
 """
 
 from __future__ import annotations
@@ -12,25 +13,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.feeds import FEED_NAMES, FEED_SCHEMAS
 from fleetlake.session import join_path
+from fleetlake.sources import tables
 
 SOURCE_PROPERTY = "fleetlake.source"  # the data that a table was first registered for
 
 
-def register_table(spark: SparkSession, name: str, path: str, database: str | None = None) -> str:
+def source_of(spark: SparkSession, name: str) -> str | None:
+    """The data that table ``name`` was first registered for, or None if there is no such table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    return {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}.get(SOURCE_PROPERTY)
+
+
+def register_table(spark: SparkSession, name: str, path: str, database: str | None = None,
+                   source: str | None = None) -> str:
     """Register ``name`` as an external Parquet table over ``path``; returns its name.
 
-    A table already registered for ``path`` stays as it is, with whatever updates have been made to it
-    since. Only one that belongs to other data is replaced."""
-    full = f"{database}.{name}" if database else name
+    ``source`` names the data that the table is made from, ``path`` itself by default. A table already
+    registered for it stays as it is, with whatever updates have been made to it since. Only one that
+    belongs to other data is replaced."""
+    full, source = f"{database}.{name}" if database else name, source or path
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     if spark.catalog.tableExists(full):
-        found = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {full}").collect()}
-        if found.get(SOURCE_PROPERTY) == path:
+        if source_of(spark, full) == source:
             return full
         spark.sql(f"DROP TABLE IF EXISTS {full}")  # external: the files stay
     spark.catalog.createTable(full, path=path, source="parquet", schema=FEED_SCHEMAS.get(name))
-    quoted = path.replace("\\", "\\\\").replace("'", "\\'")
+    quoted = source.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"ALTER TABLE {full} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{quoted}')")
     return full
 
@@ -48,6 +58,9 @@ def register_feeds(spark: SparkSession, paths: dict[str, str], database: str | N
 def refresh(spark: SparkSession, names: list[str]) -> None:
     """Make new batches appended since registration visible by name."""
     for name in names:
+        source = source_of(spark, name)
+        if source:
+            tables.take_in_new_files(spark, name, source)
         spark.catalog.refreshTable(name)
 
 

@@ -73,3 +73,20 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(jpath)]
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files directly under ``source`` into ``target``. Repeating an unfinished move completes it."""
+    fs, jtarget = _fs_and_path(spark, target)
+    for name in list_names(spark, source):
+        if name.startswith(("_", ".")):
+            continue
+        jsource = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{source.rstrip('/')}/{name}")
+        if not fs.rename(jsource, jtarget):
+            raise RuntimeError(f"cannot move {jsource} to {target}")
+
+
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Callers pass only folders that they wrote themselves in the same run."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.delete(jpath, True)

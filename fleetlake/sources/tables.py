@@ -6,6 +6,10 @@ new directory beside the table's data, and the catalog table is pointed at it wi
 the old files or the new ones, never a mix. Old versions are left in place for readers
 still holding them; nothing outside the version directories this library wrote is
 removed.
+
+Landing goes on writing to the directory that a table was first registered for. Each
+version therefore lists the files of that directory it covers, under ``_covered``, and
+``take_in_new_files`` adds the rows of newer ones.
 """
 
 from __future__ import annotations
@@ -48,15 +52,55 @@ def files_for(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BY
     return max(1, math.ceil(size / target_bytes))
 
 
+def _covered(spark: SparkSession, version: str) -> set[str] | None:
+    """The source files that a version covers, or None for a directory that isn't one."""
+    folder = join_path(version, "_covered")
+    if not fs.exists(spark, folder):
+        return None
+    texts = [fs.read_text(spark, join_path(folder, name)) or "" for name in fs.list_names(spark, folder) if not name.startswith(".")]
+    return {line for text in texts for line in text.splitlines()}
+
+
+def take_in_new_files(spark: SparkSession, name: str, source: str) -> int:
+    """Add to table ``name`` the rows of files that landed in ``source`` since its version was written.
+
+    The rows are written aside, with the list of their files, and then moved into the
+    version. A run that stops on the way is completed by the next. Returns how many files
+    were new."""
+    version = location(spark, name)
+    covered = _covered(spark, version)
+    if covered is None:  # the table still reads the source itself
+        return 0
+    arriving = join_path(version, "_arriving")
+    rows = spark.read.schema(spark.table(name).schema).parquet(source)
+    unfinished = [n for n in fs.list_names(spark, arriving) if fs.exists(spark, join_path(arriving, n, "files"))
+                  and not fs.exists(spark, join_path(version, "_covered", n))]
+    seen = covered | {line for n in unfinished for line in (fs.read_text(spark, join_path(arriving, n, "files")) or "").splitlines()}
+    new = sorted(set(rows.inputFiles()) - seen)
+    if new:
+        unfinished.append(uuid.uuid4().hex[:12])
+        here = join_path(arriving, unfinished[-1])
+        spark.read.schema(rows.schema).parquet(*new).write.parquet(join_path(here, "rows"))
+        fs.write_text(spark, join_path(here, "files"), "\n".join(new))
+    for n in unfinished:
+        fs.move_files(spark, join_path(arriving, n, "rows"), version)
+        fs.write_text(spark, join_path(version, "_covered", n), fs.read_text(spark, join_path(arriving, n, "files")) or "")
+    return len(new)
+
+
 def rewrite(spark: SparkSession, name: str, rows: DataFrame, versions_root: str,
             num_files: int | None = None) -> str:
-    """Write ``rows`` as a new version of table ``name`` and swap the table to it.
+    """Write ``rows``, made from table ``name``, as its new version and swap the table to it.
 
     ``rows`` is written in full before the swap; if the write fails the table is
     unchanged. Returns the new location."""
     target = new_version_dir(versions_root)
+    covered = _covered(spark, location(spark, name))
+    if covered is None:
+        covered = set(spark.table(name).inputFiles())
     out = rows.repartition(num_files) if num_files else rows
     out.write.mode("errorifexists").parquet(target)
+    fs.write_text(spark, join_path(target, "_covered", "first"), "\n".join(sorted(covered)))
     swap_location(spark, name, target)
     return target
 
