@@ -21,6 +21,7 @@ from fleetlake.operators.sequence import BUCKET, running_max, sessions, time_buc
 # the per-slice carry table, while a device id shared by much of the fleet still spreads
 # over many window partitions.
 SLICE_SECONDS = 600
+READING_ORDER = ["timestamp", "id", "location"]
 
 
 def _with_previous_position(vehicle: DataFrame, keep_slice: bool = False) -> DataFrame:
@@ -104,17 +105,23 @@ def shared_device_ids(vehicle: DataFrame, max_kmh: float = 300.0) -> DataFrame:
         F.min(F.when(jump, F.col("timestamp"))).alias("first_jump"))
 
 
+def trip_readings(vehicle: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Positioned readings (exact repeats once) with ``_run``, the first reading of their trip.
+
+    A trip ends where a device has no reading for more than ``gap_seconds``."""
+    steps = _with_previous_position(vehicle, keep_slice=True)
+    waited = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
+    starts = F.coalesce(waited > F.lit(gap_seconds * 1_000_000), F.lit(True))
+    marked = steps.withColumn("_start", F.when(starts, F.struct(*READING_ORDER)))
+    return running_max(marked, "deviceId", READING_ORDER, "_start", F.col(BUCKET), "_run", inclusive=True)
+
+
 def origin_destination_matrix(vehicle: DataFrame, gap_seconds: int = 1800, cells_per_degree: int = 10) -> DataFrame:
     """Trips driven between grid cells, with their mean duration in minutes.
 
     A trip is a run of a device's positioned readings without a gap of more than
     ``gap_seconds``; runs that take no time are no trips."""
-    steps = _with_previous_position(vehicle, keep_slice=True)
-    waited = F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")
-    starts = F.coalesce(waited > F.lit(gap_seconds * 1_000_000), F.lit(True))
-    order = ["timestamp", "id", "location"]
-    marked = steps.withColumn("_start", F.when(starts, F.struct(*order)))
-    runs = running_max(marked, "deviceId", order, "_start", F.col(BUCKET), "_run", inclusive=True)
+    runs, order = trip_readings(vehicle, gap_seconds), READING_ORDER
     reading = F.struct(*order, "pos")
     trips = (runs.groupBy("deviceId", "_run").agg(F.min(reading).alias("a"), F.max(reading).alias("b"))
              .where("a.timestamp < b.timestamp"))

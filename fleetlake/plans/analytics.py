@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.operators import cameras, devices, incidents, quality, speed, ticks, weather
+from fleetlake.operators import cameras, devices, geofences, incidents, quality, routes, speed, ticks, weather
 from fleetlake.operators.messages import (
     decode_common,
     delivery_lateness_by_topic as _lateness,
@@ -304,3 +304,20 @@ def shared_device_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def origin_destination_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips driven between 0.1-degree cells, with their mean duration."""
     return devices.origin_destination_matrix(_feed(spark, data_dir, "vehicle_data"))
+
+
+# Zones to report visits to when none are given, as (latitude, longitude) corners.
+DEFAULT_FENCES = {
+    "south": [(32.6, -117.3), (32.6, -116.9), (33.2, -116.9), (33.2, -117.1), (32.8, -117.1), (32.8, -117.3)],
+    "inland": [(33.0, -117.8), (33.0, -116.9), (33.9, -117.3)],
+}
+
+
+def geofence_visits(spark: SparkSession, data_dir: str, fences: dict[str, geofences.Corners] = DEFAULT_FENCES) -> DataFrame:
+    """Every vehicle's visits to given zones, with entry and exit time."""
+    return geofences.geofence_visits(_feed(spark, data_dir, "vehicle_data"), geofences.fence_table(spark, fences))
+
+
+def similar_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of trips that share at least half of the cells they pass."""
+    return routes.similar_routes(_feed(spark, data_dir, "vehicle_data"))
