@@ -34,7 +34,7 @@ ENCODE_OPTIONS = {
     "ignoreNullFields": "false",
 }
 
-def _only_value(text: Column, data_type: DataType, use: Callable[[Column], Column]) -> Column:
+def only_value(text: Column, data_type: DataType, use: Callable[[Column], Column]) -> Column:
     """``use`` of the one JSON value that ``text`` holds, or null if it holds none, several or other text.
 
     The parser stops at the end of a value. So the text is put into an array that something follows: anything
@@ -49,7 +49,7 @@ def _only_value(text: Column, data_type: DataType, use: Callable[[Column], Colum
 
 def is_object(text: Column) -> Column:
     """Whether ``text`` is exactly one JSON object."""
-    return F.coalesce(_only_value(text, StructType([StructField("_", BooleanType())]), lambda v: v.isNotNull()), F.lit(False))
+    return F.coalesce(only_value(text, StructType([StructField("_", BooleanType())]), lambda v: v.isNotNull()), F.lit(False))
 
 
 def decode_value(value: Column, schema: StructType) -> Column:
@@ -64,7 +64,7 @@ def decode_value(value: Column, schema: StructType) -> Column:
             found = F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(found, "$", "string").try_cast("timestamp"))
         return found.alias(name)
 
-    return _only_value(value.cast("string"), raw, lambda r: F.when(r.isNotNull(), F.struct(*(field(r, f.name) for f in schema))))
+    return only_value(value.cast("string"), raw, lambda r: F.when(r.isNotNull(), F.struct(*(field(r, f.name) for f in schema))))
 
 
 def decode_messages(messages, schema: StructType, keep: tuple[str, ...] = ()):
@@ -84,7 +84,7 @@ def _location_json(location: Column) -> Column:
     numbers read back unchanged), a JSON string for any other text, else null."""
     # Of the arrays that hold numbers alone, white space is left out as the decoder does.
     numbers = location.rlike(r"^[\s\[\],0-9.eE+-]*$")
-    is_array = location.rlike(r"^\s*\[") & F.coalesce(_only_value(location, VariantType(), lambda v: v.isNotNull()), F.lit(False))
+    is_array = location.rlike(r"^\s*\[") & F.coalesce(only_value(location, VariantType(), lambda v: v.isNotNull()), F.lit(False))
     # to_json of {"v": text} is '{"v":"..."}'; from character 6 on, less the closing
     # brace, it is the text as a quoted JSON string.
     quoted = F.to_json(F.struct(location.alias("v")))

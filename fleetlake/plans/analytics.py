@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.operators import cameras, devices, geofences, incidents, quality, routes, speed, ticks, weather
+from fleetlake.operators import cameras, devices, geofences, incidents, involvement, quality, reconciliation, routes, speed, ticks, weather
 from fleetlake.operators.messages import (
     decode_common,
     delivery_lateness_by_topic as _lateness,
@@ -14,6 +14,7 @@ from fleetlake.operators.messages import (
 )
 from fleetlake.session import use_utc
 from fleetlake.sources.lake import BACKLOG_TABLE, read_feeds, read_table
+from fleetlake.streaming.landing import decode_feed
 
 
 def _feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -321,3 +322,14 @@ def geofence_visits(spark: SparkSession, data_dir: str, fences: dict[str, geofen
 def similar_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of trips that share at least half of the cells they pass."""
     return routes.similar_routes(_feed(spark, data_dir, "vehicle_data"))
+
+
+def braking_before_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident reports whose vehicle braked hard and stopped just before."""
+    return involvement.braking_before_incidents(_feed(spark, data_dir, "vehicle_data"), _feed(spark, data_dir, "emergency_data"))
+
+
+def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that a feed's topic and landed table don't hold equally often."""
+    landed, messages = _feeds(spark, data_dir), _feed(spark, data_dir, BACKLOG_TABLE)
+    return reconciliation.feed_differences({feed: decode_feed(messages, feed) for feed in landed}, landed)

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from fleetlake.feeds import FEED_NAMES, FEED_SCHEMAS
 from fleetlake.functions.codec import decode_messages
+from fleetlake.functions.geo import position
 from fleetlake.operators import incidents, maintenance
 from fleetlake.operators.messages import classify_messages
 from fleetlake.operators.quality import table_summary
 from fleetlake.plans.jobs import run_all
 from fleetlake.session import join_path, new_work_dir, use_utc
 from fleetlake.sources import catalog, device_store, tables
+from fleetlake.sources.clustering import write_clustered
 from fleetlake.sources.lake import BACKLOG_TABLE, read_table, table_path
 from fleetlake.streaming.landing import decode_feed
 
@@ -184,6 +186,26 @@ def partitioned_landing_by_date(spark: SparkSession, data_dir: str) -> DataFrame
     return reduce(DataFrame.unionByName, reports)
 
 
+def clustered_landing(spark: SparkSession, data_dir: str, least_files: int = 32) -> DataFrame:
+    """Write the four feeds that have positions anew, laid out by place and time; their rows with the positions as numbers.
+
+    Each table has files of the usual size, but at least ``least_files``, so that a search can pass over most."""
+    use_utc(spark)
+    root = join_path(new_work_dir(spark, "by-place"), "tables")
+    placed = [feed for feed in FEED_NAMES if "location" in FEED_SCHEMAS[feed].fieldNames()]
+
+    def write(feed: str):
+        rows = read_table(spark, data_dir, feed).withColumn("_pos", position("location"))
+        rows = rows.withColumns({"latitude": F.col("_pos.lat"), "longitude": F.col("_pos.lon")}).drop("_pos")
+        files = max(least_files, tables.files_for(spark, table_path(data_dir, feed)))
+        return lambda: write_clustered(rows, join_path(root, feed), files)
+
+    run_all([write(feed) for feed in placed])
+    return reduce(DataFrame.unionByName, [
+        spark.read.parquet(join_path(root, feed)).select(F.lit(feed).alias("feed"), "id", "deviceId", "timestamp", "latitude", "longitude")
+        for feed in placed])
+
+
 def decode_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land valid messages in their feed tables and invalid ones, with the reason, in a
     quarantine table; return the quarantine.

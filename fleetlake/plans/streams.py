@@ -7,14 +7,16 @@ at a live source with a processing-time trigger, the same queries run continuous
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from fleetlake.feeds import FEED_SCHEMAS
+from fleetlake.feeds import FEED_NAMES, FEED_SCHEMAS
 from fleetlake.session import join_path, new_work_dir, use_utc
 from fleetlake.sources.lake import read_landed
-from fleetlake.streaming import aggregations, changelog, dedupe, late_rows, sessions
+from fleetlake.streaming import aggregations, alarms, changelog, dedupe, late_rows, sessions
 from fleetlake.streaming.landing import start_parquet_sink
 from fleetlake.streaming.runner import await_all
 from fleetlake.streaming.sources import POSITION, stream_feed
@@ -98,3 +100,12 @@ def stream_late_rows_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
     await_all([q])
     late = spark.read.parquet(join_path(data, late_rows.LATE))
     return late.select("id", "deviceId", "timestamp", F.col("behind_seconds").cast("double"))
+
+
+def silent_device_alarms(spark: SparkSession, data_dir: str, timeout: int = 1800) -> DataFrame:
+    """Alarms for devices without a reading in any feed for more than ``timeout`` seconds."""
+    use_utc(spark)
+    work = new_work_dir(spark, "silent-devices")
+    readings = [stream_feed(spark, data_dir, feed).select(F.lit(feed).alias("feed"), "deviceId", "timestamp") for feed in FEED_NAMES]
+    await_all([alarms.start_alarms(reduce(DataFrame.unionByName, readings), join_path(work, "data"), join_path(work, "checkpoint"), timeout)])
+    return alarms.current_alarms(spark, join_path(work, "data"))
