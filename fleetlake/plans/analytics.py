@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.operators import cameras, devices, geofences, incidents, involvement, quality, reconciliation, routes, speed, ticks, weather
+from fleetlake.operators import cameras, devices, geofences, incidents, involvement, quality, reconciliation, routes, simplification, speed, ticks, weather
 from fleetlake.operators.messages import (
     decode_common,
     delivery_lateness_by_topic as _lateness,
@@ -333,3 +333,8 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that a feed's topic and landed table don't hold equally often."""
     landed, messages = _feeds(spark, data_dir), _feed(spark, data_dir, BACKLOG_TABLE)
     return reconciliation.feed_differences({feed: decode_feed(messages, feed) for feed in landed}, landed)
+
+
+def simplified_tracks(spark: SparkSession, data_dir: str, tolerance: float = 0.0005) -> DataFrame:
+    """Vehicle tracks with few points, none of those dropped more than ``tolerance`` degrees off the line."""
+    return simplification.simplified_tracks(_feed(spark, data_dir, "vehicle_data"), tolerance)

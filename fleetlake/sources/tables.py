@@ -19,13 +19,20 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.session import join_path
+from fleetlake.session import join_path, new_work_dir
 from fleetlake.sources import fs
 
 # Aim for data files of about this size when rewriting.
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder of the shared work folder, and read from there."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def location(spark: SparkSession, name: str) -> str:
     """Current location of a catalog table."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
