@@ -8,7 +8,8 @@ don't in the document as a whole, each place is checked where the item may stand
 can have the same template several times with different values.
 
 Items that are mostly names and numbers, or very short, have no such window. They are found by windows
-of their literal words instead, a short item by all of its words together.
+of their literal words instead. An item of fewer words than a window must stand alone there, as a line or
+sentence, as its words may well be part of another one.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ UNITS = ["mm", "cm", "m", "km", "in", "ft", "yd", "mi", "mg", "g", "kg", "t", "o
 _SIGNS = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
 # What a literal word loses at its ends; signs of arithmetic and currency stay.
 _MARKS = r"""^["'“”„‘’«»(\[{]+|["'“”‘’«»)\]}.,;:!?…]+$"""
+_LINE_END = "\u2028"
 _FILTER_BITS = 22
 _TASK_BITS = 40  # positions of one task's words have this many bits
 
@@ -82,17 +84,27 @@ class LiteralWords:
     """The literal words of some texts, in lower case and without punctuation around them."""
 
     def __init__(self, texts: pa.Array):
-        found = split_words(texts)
-        spelled = pc.replace_substring_regex(pc.utf8_lower(found.distinct), _MARKS, "")
+        found = split_words(pc.replace_substring(texts, "\n", f" {_LINE_END} "))
+        spelled = pc.replace_substring_regex(pc.utf8_lower(found.distinct), f"{_MARKS}|^{_LINE_END}$", "")
+        stops = pc.match_substring_regex(found.distinct, rf"[.!?:…][^\p{{L}}\p{{N}}]*$|^{_LINE_END}$").to_numpy(zero_copy_only=False)[found.codes]
+        last = np.diff(found.text_index, append=-1) != 0
+        # Whether a sentence or line ends with each word, or directly after it, and whether one starts with it.
+        closes = stops | last | np.append(found.distinct.take(pa.array(found.codes[1:])).to_numpy(zero_copy_only=False) == _LINE_END, True)[:len(last)]
+        opens = np.concatenate([[True], (stops | last)[:-1]])[:len(last)]
         value = np.fromiter((xxhash.xxh64_intdigest(w) for w in spelled.cast(pa.binary()).to_pylist()), np.uint64, len(spelled))
         kept = pc.not_equal(spelled, "").to_numpy(zero_copy_only=False)[found.codes]
         self.text, self.value = found.text_index[kept], value[found.codes[kept]]
+        self.opens, self.closes = opens[kept], closes[kept]
         self.counts = np.bincount(self.text, minlength=len(texts))
 
-    def windows(self, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All windows of ``n`` words: text number, 64-bit hash and number of the first word."""
+    def windows(self, n: int, alone: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All windows of ``n`` words: text number, 64-bit hash and number of the first word.
+
+        With ``alone``, only those that are whole lines or sentences."""
         start = np.arange(max(0, len(self.text) - n + 1))
         start = start[self.text[start] == self.text[start + n - 1]]
+        if alone:
+            start = start[self.opens[start] & self.closes[start + n - 1]]
         mixed = np.full(len(start), n, np.uint64)
         for i in range(n):
             mixed = (mixed ^ self.value[start + i]) * np.uint64(0xC2B2AE3D27D4EB4F)
@@ -112,7 +124,7 @@ def _with_literal(texts: pa.Array, found: tuple[np.ndarray, ...], words: int, le
         wanted = np.minimum(literal.counts, words)
         wanted[found[0]] = 0
         for n in (np.unique(wanted[wanted > 0]).tolist() if lengths is None else lengths):
-            owner, mixed, start = literal.windows(n)
+            owner, mixed, start = literal.windows(n, alone=lengths is not None and n < words)
             if lengths is None:
                 mine = wanted[owner] == n
                 owner, mixed, start = owner[mine], mixed[mine], start[mine]
@@ -180,14 +192,15 @@ def best_occurrence(item_at: np.ndarray, doc_at: np.ndarray, window: np.ndarray,
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                          item: str = "item_id", item_text: str = "text", words: int = 5, min_plain: int = 3,
-                         min_share: float = 0.5, min_agreement: float = 0.5) -> DataFrame:
+                         min_share: float = 0.5, min_agreement: float = 0.5, min_windows: int = 4) -> DataFrame:
     """One row per document and benchmark item in it: ``key``, ``item``, ``share`` and ``agreement``.
 
     ``share`` is the part of the item's distinct windows that the document has, ``agreement`` that of
-    the distinct slot replacements that are the only one for their value. Where the document as a whole
+    the distinct slot replacements that are the only one for their value. A document needs ``min_share`` of an item's
+    windows, and ``min_windows`` of them or all there are, as a single one may be an everyday phrase. Where the document as a whole
     has less than ``min_agreement``, both are those of the place in it that agrees best. Null texts have
     no windows. Items without a window of ``min_plain`` plain words must be there literally, and those of
-    fewer than ``words`` words as a whole; the shortest may be there by chance. Rows of one key count as
+    fewer than ``words`` words as a line or sentence of their own. Rows of one key count as
     one document, and so do all rows without a key.
     """
     items = written(_window_rows(benchmark, item, item_text, words, min_plain), "benchmark-windows")
@@ -211,14 +224,14 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_
     sizes = items.groupBy(F.col("key").alias("item")).agg(F.count_distinct("window").alias("size"))
     agreement = F.when(F.col("replacements") == 0, 1.0).otherwise(F.col("values") / F.col("replacements"))
     whole = written(shared.join(broadcast_if_small(written(sizes, "benchmark-sizes")), "item")
-                    .select("key", "item", "size", (F.col("n") / F.col("size")).alias("share"), agreement.alias("agreement"))
-                    .where(F.col("share") >= min_share), "benchmark-shares")
+                    .select("key", "item", "size", "n", (F.col("n") / F.col("size")).alias("share"), agreement.alias("agreement"))
+                    .where((F.col("share") >= min_share) & (F.col("n") >= F.least(F.col("size"), F.lit(min_windows)))), "benchmark-shares")
 
     def occurrence(table: pa.Table) -> pa.Table:
         item_slots, slots = (table[c].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
                              for c in ("item_slots", "slots"))
         share, agreement = best_occurrence(*(table[c].to_numpy() for c in ("item_position", "position", "window")),
-                                           item_slots, slots, table["size"][0].as_py(), min_share)
+                                           item_slots, slots, size := table["size"][0].as_py(), max(min_share, min(size, min_windows) / size))
         return table.select(["key", "item"]).slice(0, 1).append_column("share", [[share]]).append_column(
             "agreement", [[agreement]])
 
@@ -233,5 +246,5 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_
               .where(F.col("agreement") >= min_agreement)
               .groupBy("key", "item").agg(F.max(F.struct("agreement", "share")).alias("best"))
               .select("key", "item", "best.share", "best.agreement"))
-    return (whole.where(F.col("agreement") >= min_agreement).drop("size").unionByName(places)
+    return (whole.where(F.col("agreement") >= min_agreement).drop("size", "n").unionByName(places)
             .select(F.col("key").alias(key), F.col("item").alias(item), "share", "agreement"))

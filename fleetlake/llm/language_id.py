@@ -114,10 +114,12 @@ def host_priors(docs: DataFrame, languages: list[str], host: str, likelihoods: s
     """How likely each language is on each host: columns host and ``priors``, in the order of ``languages``.
 
     A host's shares are mixed with those of its address suffix as if ``strength`` further texts had
-    them, and the suffix's in the same way with the shares of all texts.
+    them, and the suffix's in the same way with the shares of all texts. Texts that fit all languages alike, such
+    as empty ones, don't count.
     """
+    telling = F.array_max(likelihoods) > F.array_min(likelihoods)
     counts = written(docs.groupBy(F.col(host).alias("host"), _argmax(F.col(likelihoods)).alias("k"))
-                     .agg(F.count("*").alias("n")), "host-languages")
+                     .agg(F.count_if(telling).alias("n")), "host-languages")
     per_host = counts.groupBy("host").agg(
         *(F.sum(F.when(F.col("k") == k + 1, F.col("n")).otherwise(0)).alias(f"n{k}") for k in range(len(languages))))
     per_host = per_host.withColumn("suffix", F.when(F.contains("host", F.lit(".")), F.substring_index("host", ".", -1)))

@@ -5,14 +5,15 @@ number of documents of each length is counted, the packing is planned on these c
 document finds its place from its length and its number among the documents of that length.
 
 The plan comes from bin completion. The longest document left starts a sequence; the search goes
-through the undominated fillings of the space beside it, least waste first, and repeats a filling
-as often as the counts allow. Each complete descent is a best-fit solution; the best one so far
-bounds the waste that other branches may have.
+through the undominated fillings of the space beside it, the fullest first, and repeats a filling
+as often as the counts allow, or later on only once. Each complete descent is a best-fit solution;
+the best one so far bounds the waste that other branches may have.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -78,10 +79,22 @@ def _completed(filling: list[int], left: np.ndarray, below: np.ndarray) -> Filli
     return tuple(sorted(filling, reverse=True))
 
 
+def every_filling(left: np.ndarray, space: int) -> Iterator[Filling]:
+    """All sets of documents that fit in ``space`` and leave room for none of the others."""
+    lengths = np.flatnonzero(left[:space + 1])[::-1].tolist()
+    open_sets: list[tuple[int, int, Filling]] = [(0, space, ())]
+    while open_sets:
+        first, room, chosen = open_sets.pop()
+        fits = [i for i, n in enumerate(lengths) if n <= room and chosen.count(n) < left[n]]
+        if not fits:
+            yield chosen
+        open_sets += [(i, room - lengths[i], (*chosen, lengths[i])) for i in reversed(fits) if i >= first]
+
+
 def plan_sequences(counts: np.ndarray, capacity: int, max_steps: int = 20_000) -> list[tuple[Filling, int]]:
     """Contents of sequences and how many there are of each, for ``counts[n]`` documents of length n.
 
-    The search ends when no packing can have fewer sequences, or after ``max_steps`` fillings if a
+    The search ends when no packing can have fewer sequences or all have been ruled out, or after ``max_steps`` fillings if a
     complete packing is known by then.
     """
     left, total = counts.astype(np.int64).copy(), int(counts @ np.arange(len(counts)))
@@ -92,20 +105,29 @@ def plan_sequences(counts: np.ndarray, capacity: int, max_steps: int = 20_000) -
     chosen: list[tuple[Filling, int, int]] = []
     waste = steps = 0
 
-    def options() -> Iterator[Filling]:
+    def options() -> Iterator[tuple[Filling, int]]:
+        """Fillings and how often to use each. ``left`` is the same whenever the search comes back here."""
         longest = int(np.flatnonzero(left)[-1])
-        left[longest] -= 1
-        beside = fillings(left, capacity - longest)
-        left[longest] += 1
-        return iter([(longest, *rest) for rest in beside])
+        others = left.copy()
+        others[longest] -= 1
+        tried = []
+        for rest in chain(fillings(others, capacity - longest), every_filling(others, capacity - longest)):
+            filling = (longest, *rest)
+            if filling not in tried:
+                tried.append(filling)
+                yield filling, uses_of(filling)
+        yield from ((filling, 1) for filling in tried if uses_of(filling) > 1)
+
+    def uses_of(filling: Filling) -> int:
+        lengths, uses = np.unique(filling, return_counts=True)
+        return int((left[lengths] // uses).min())
 
     branches = [options()]
     while branches and not (best and (steps > max_steps or best_size == least)):
         steps += 1
-        filling = next(branches[-1], None)
+        filling, times = next(branches[-1], (None, 0))
         if filling is not None:
             lengths, uses = np.unique(filling, return_counts=True)
-            times = int((left[lengths] // uses).min())
             lost = (capacity - sum(filling)) * times
             if waste + lost <= allowed:
                 left[lengths] -= uses * times

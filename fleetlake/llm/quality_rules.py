@@ -22,7 +22,7 @@ from fleetlake.llm.text import byte_offsets, pair_codes, sliced, split_words, su
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words"]
 
-# Each rate: what is counted, per what, and the least excess over the median that makes an outlier.
+# Each rate: what is counted, per what, and the least excess that makes an outlier where most texts have none.
 RATES = {
     "symbols": ("n_symbols", "n_words", 0.1),
     "capitals": ("n_capitals", "word_chars", 0.3),
@@ -83,14 +83,15 @@ def _rate(name: str, measures: str) -> Column:
 
 
 def group_thresholds(docs: DataFrame, groups: tuple[str, str] = ("lang", "source"), measures: str = "measures",
-                     strength: float = 200.0, spreads: float = 6.0) -> DataFrame:
+                     strength: float = 50.0, spreads: float = 12.0) -> DataFrame:
     """The highest accepted rates per language and source: columns group_0, group_1 and one per rate.
 
-    A threshold is the median plus ``spreads`` times the distance from the median to the upper quartile,
-    or plus the rate's least excess if that is more. What over a quarter of a group's texts do is thus its
-    own kind, and outliers of fewer texts don't raise the threshold. Both quantiles are mixed with those of
-    the language as if ``strength`` further texts had them, and the language's in the same way with those
-    of all texts. Nulls are a group of their own.
+    A threshold is the median plus ``spreads`` times the distance from there to the 90th percentile, so fewer
+    outliers than a tenth of a group's texts don't raise it. Where the median is zero, most texts have nothing of
+    the kind. What over a quarter of them have is then the group's own kind: the upper quartile takes the place of
+    the 90th percentile, and the excess is at least the one that `RATES` names. All quantiles are mixed with those
+    of the language as if ``strength`` further texts had them, and the language's in the same way with those of
+    all texts. Nulls are a group of their own.
     """
     sketched = written(docs.groupBy(*(F.col(g).alias(f"group_{i}") for i, g in enumerate(groups))).agg(
         *(F.kll_sketch_agg_double(_rate(r, measures)).alias(r) for r in RATES)), "quantile-sketches")
@@ -108,8 +109,9 @@ def group_thresholds(docs: DataFrame, groups: tuple[str, str] = ("lang", "source
         return value
 
     def threshold(rate: str) -> Column:
-        median, upper = quantile(rate, 0.5), quantile(rate, 0.75)
-        return (median + F.greatest(F.lit(RATES[rate][2]), (upper - median) * spreads)).alias(rate)
+        median, quartile, high = (quantile(rate, q) for q in (0.5, 0.75, 0.9))
+        rare = F.greatest(F.lit(RATES[rate][2]), quartile * spreads)
+        return F.when((median > 0) & (high > median), median + (high - median) * spreads).otherwise(median + rare).alias(rate)
 
     return found.select("group_0", "group_1", *(threshold(r) for r in RATES))
 

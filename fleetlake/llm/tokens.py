@@ -99,7 +99,9 @@ class WordTokenizer:
             whole |= pc.match_substring(plain, token).to_numpy(zero_copy_only=False)
         words = split_words(pc.if_else(pa.array(whole), "", plain) if whole.any() else plain)
         stems = pc.utf8_rtrim(words.distinct, characters=_CLOSING)
-        stems = pc.if_else(pc.match_substring_regex(stems, r"[\p{L}\p{N}]$"), stems, words.distinct)
+        # İ in lower case ends with a combining dot, which the tokenizer doesn't split from signs after it.
+        ends = pc.and_not(pc.match_substring_regex(stems, r"[\p{L}\p{N}]$"), pc.ends_with(stems, "İ"))
+        stems = pc.if_else(ends, stems, words.distinct)
         tails = pc.if_else(pc.equal(stems, words.distinct), "", pc.struct_field(
             pc.extract_regex(words.distinct, rf"(?P<tail>[{_CLOSING}]*)$"), "tail"))
         parts = pa.concat_arrays([stems, tails]).dictionary_encode()

@@ -153,6 +153,43 @@ def test_plan_is_as_short_as_possible_on_small_cases():
     assert sum(n for _, n in packing.plan_sequences(counts, 2048)) <= -(-int(counts @ np.arange(2049)) // 2048) + 1
 
 
+def test_small_plans_are_as_short_as_possible():
+    def fewest(lengths: list[int], capacity: int) -> int:
+        best = len(lengths)
+
+        def put(i: int, rooms: list[int]) -> None:
+            nonlocal best
+            if len(rooms) >= best:
+                return
+            if i == len(lengths):
+                best = len(rooms)
+                return
+            for room in {r for r in rooms if r >= lengths[i]}:
+                rest = list(rooms)
+                rest.remove(room)
+                put(i + 1, [*rest, room - lengths[i]])
+            put(i + 1, [*rooms, capacity - lengths[i]])
+
+        put(0, [])
+        return best
+
+    rng = random.Random(6)
+    cases = [([22] * 3 + [19] + [17] * 5 + [16] * 2 + [14, 11, 3], 58)]
+    cases += [(sorted((rng.randint(3, 25) for _ in range(12)), reverse=True), 40) for _ in range(60)]
+    for lengths, capacity in cases:
+        plan = packing.plan_sequences(np.bincount(lengths, minlength=capacity + 1), capacity)
+        assert Counter(n for filling, times in plan for n in filling * times) == Counter(lengths)
+        assert max(map(sum, (f for f, _ in plan))) <= capacity and sum(n for _, n in plan) == fewest(lengths, capacity)
+
+
+def test_token_ids_of_words_with_rare_letters():
+    tokenizer, rng = word_tokenizer(tokenizer_path()), random.Random(2)
+    texts = ["DENİZLİ. İ, aİ! İİ?"] + ["".join(rng.choices("aİıßéǅ ﬁ9.,!?;:|-'\u0307", k=12)) for _ in range(3000)]
+    ids, offsets = tokenizer.encode(pa.array(texts), 1)
+    expected = [tokenizer.tokenizer.encode(t, add_special_tokens=False).ids + [1] for t in texts]
+    assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:], strict=True)] == expected
+
+
 def test_codes_are_bounded_and_decode():
     rng = np.random.default_rng(5)
     ids = np.minimum(rng.geometric(0.3, 5000) - 1, 40)
@@ -226,6 +263,32 @@ def test_items_of_numbers_and_short_items_are_found(spark):
     assert {(r.doc_id, r.item_id, r.share) for r in found} == {(1, 7, 1), (2, 8, 1)}
 
 
+def test_everyday_phrases_are_not_items(spark):
+    # Made-up items that are short or have few windows.
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, "No"), (3, "Name Saturn's moons")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Madrid is the capital of Spain."), (2, "There is no other way, is there?"), (3, "Tell me: what is the capital of Peru?"),
+                                  (4, "Do you agree?\nNo\nWhy?"), (5, "He can name Saturn's moons by heart.")], "doc_id long, text string")
+    found = decontamination.find_benchmark_items(docs, items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(3, 1), (4, 2)}
+
+
+def test_thresholds_follow_each_group(spark):
+    # Made-up texts: one source writes a fifth of its words in capitals, give or take, and the other few.
+    rows = [(" ".join(w.upper() if (k + i) % every == 0 else w for k, w in enumerate(prose(i, "en", 60 + i % 9).lower().split())), "en", source)
+            for source, every in (("loud", 5), ("quiet", 30)) for i in range(2000)]
+    docs = quality_rules.measured(spark.createDataFrame(rows, "text string, lang string, source string"))
+    loud, quiet = (r.capitals for r in quality_rules.group_thresholds(docs).orderBy("group_1").collect())
+    assert loud > quiet + 0.1 and quiet < quality_rules.RATES["capitals"][2]
+
+
+def test_empty_texts_have_no_say_in_a_hosts_languages(spark):
+    rows = [(prose(i, "en" if i % 2 else "de", 40), "en" if i % 2 else "de", "a.de") for i in range(100)] + [("", "en", "b.org")] * 500 + [("", None, "b.org")]
+    docs = spark.createDataFrame(rows, "text string, lang string, source string")
+    model = language_id.learn_trigrams(docs)
+    found = language_id.identify_language(language_id.scored(docs, model), model.languages).where("text = '' and lang is null").first()
+    assert found.language.confidence < 0.6
+
+
 def test_classifier_separates_held_out_texts(spark):
     texts = [prose(i, "en", 80) if i % 2 else " ".join(f"{w}&&&" for w in prose(i, "en", 80).split()) for i in range(200)]
     model = quality_classifier.train(pa.array(texts[:150]), np.arange(150) % 2)
@@ -285,3 +348,16 @@ def test_pipeline_stages_keep_columns(spark, docs):
     assert {r.doc_id for r in corpus_pipeline.run(spark, folder).collect()} == {r.doc_id for r in kept.collect()}
 
 
+def test_pipeline_keeps_one_row_of_each_group_and_columns_of_any_name(spark):
+    # Made-up documents with repeated and missing ids, and columns named like those that operators add.
+    item, folder = prose(500, "en", 80), new_work_dir(spark, "pipeline-rows")
+    texts = [prose(i, "en", 60) for i in range(600, 640)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(3, texts[3]), (None, texts[4]), (None, texts[5] + "\n" + item), (6, item + " and more"), (7, None)]
+    docs = spark.createDataFrame([(*r, "en", "s", "x", "y", "z", "k") for r in rows],
+                                 "doc_id long, text string, lang string, source string, language string, measures string, quality string, row_key string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    kept = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, folder)
+        assert kept.schema == docs.schema
+    assert Counter(tuple(r) for r in kept.collect()) == Counter((i, t, "en", "s", "x", "y", "z", "k") for i, t in enumerate(texts))
