@@ -79,16 +79,26 @@ def _completed(filling: list[int], left: np.ndarray, below: np.ndarray) -> Filli
     return tuple(sorted(filling, reverse=True))
 
 
-def every_filling(left: np.ndarray, space: int) -> Iterator[Filling]:
-    """All sets of documents that fit in ``space`` and leave room for none of the others."""
-    lengths = np.flatnonzero(left[:space + 1])[::-1].tolist()
-    open_sets: list[tuple[int, int, Filling]] = [(0, space, ())]
-    while open_sets:
-        first, room, chosen = open_sets.pop()
-        fits = [i for i, n in enumerate(lengths) if n <= room and chosen.count(n) < left[n]]
-        if not fits:
+def every_filling(left: np.ndarray, space: int) -> Iterator[Filling | None]:
+    """All sets of documents that fit in ``space`` and leave room for none of the others.
+
+    Between them, None is returned for each set that isn't complete, so that the caller can give up."""
+    stack: list[tuple[int, Filling]] = [(space, ())]  # the longest document to add next, and those chosen
+    while stack:
+        longest, chosen = stack.pop()
+        rest = left[:space - sum(chosen) + 1].copy()
+        for n in chosen:
+            if n < len(rest):
+                rest[n] -= 1
+        fits = np.flatnonzero(rest)
+        if not len(fits):
             yield chosen
-        open_sets += [(i, room - lengths[i], (*chosen, lengths[i])) for i in reversed(fits) if i >= first]
+            continue
+        yield None
+        fits = fits[fits <= longest]
+        if len(fits):  # this set with the longest that fits, and later without any of that length
+            n = int(fits[-1])
+            stack += [(n - 1, chosen), (n, (*chosen, n))]
 
 
 def plan_sequences(counts: np.ndarray, capacity: int, max_steps: int = 20_000) -> list[tuple[Filling, int]]:
@@ -110,11 +120,13 @@ def plan_sequences(counts: np.ndarray, capacity: int, max_steps: int = 20_000) -
         longest = int(np.flatnonzero(left)[-1])
         others = left.copy()
         others[longest] -= 1
-        tried = []
+        tried: dict[Filling, None] = {}
         for rest in chain(fillings(others, capacity - longest), every_filling(others, capacity - longest)):
-            filling = (longest, *rest)
-            if filling not in tried:
-                tried.append(filling)
+            filling = rest if rest is None else (longest, *rest)
+            if filling is None:
+                yield (), 0
+            elif filling not in tried:
+                tried[filling] = None
                 yield filling, uses_of(filling)
         yield from ((filling, 1) for filling in tried if uses_of(filling) > 1)
 
@@ -126,6 +138,8 @@ def plan_sequences(counts: np.ndarray, capacity: int, max_steps: int = 20_000) -
     while branches and not (best and (steps > max_steps or best_size == least)):
         steps += 1
         filling, times = next(branches[-1], (None, 0))
+        if filling == ():  # still looking for the next one
+            continue
         if filling is not None:
             lengths, uses = np.unique(filling, return_counts=True)
             lost = (capacity - sum(filling)) * times
