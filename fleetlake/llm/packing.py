@@ -104,8 +104,8 @@ def every_filling(left: np.ndarray, space: int) -> Iterator[Filling | None]:
 def plan_sequences(counts: np.ndarray, capacity: int, max_steps: int = 20_000) -> list[tuple[Filling, int]]:
     """Contents of sequences and how many there are of each, for ``counts[n]`` documents of length n.
 
-    The search ends when no packing can have fewer sequences or all have been ruled out, or after ``max_steps`` fillings if a
-    complete packing is known by then.
+    The search ends when no packing can have fewer sequences or all have been ruled out, or after ``max_steps``
+    steps, each a filling tried or a document added to one, if a complete packing is known by then.
     """
     left, total = counts.astype(np.int64).copy(), int(counts @ np.arange(len(counts)))
     if not total:
