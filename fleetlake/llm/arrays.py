@@ -11,9 +11,19 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 
 
+def _store(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path that Arrow has for ``uri``. Hadoop's names for S3 are ``s3`` here."""
+    scheme, colon, rest = uri.partition("://")
+    try:
+        return FileSystem.from_uri(f"s3{colon}{rest}" if scheme in ("s3a", "s3n") else uri)
+    except pa.ArrowInvalid as error:
+        raise ValueError(f"arrays can't be kept in {uri}: set spark.checkpoint.dir to a folder on a shared disk, HDFS, "
+                         "S3, Google Cloud Storage or Azure") from error
+
+
 def save_arrays(uri: str, arrays: dict[str, np.ndarray]) -> None:
     """Write equally long arrays as one file. A repeated task replaces the file by an equal one."""
-    store, path = FileSystem.from_uri(uri)
+    store, path = _store(uri)
     store.create_dir(os.path.dirname(path), recursive=True)
     batch = pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in arrays.items()})
     unfinished = f"{path}.{uuid.uuid4().hex}"
@@ -27,7 +37,7 @@ def map_arrays(uri: str) -> dict[str, np.ndarray]:
 
     The copy has no name, so its space is free again once the arrays are no longer used.
     """
-    store, path = FileSystem.from_uri(uri)
+    store, path = _store(uri)
     if isinstance(store, LocalFileSystem):
         mapped = pa.memory_map(path)
     else:

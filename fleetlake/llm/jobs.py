@@ -92,7 +92,7 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's log10 probability under a bigram model of six sevenths of all documents."""
+    """Every document's log10 probability under a trigram model of six sevenths of all documents."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return train_and_score(read_documents(spark, data_dir), ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

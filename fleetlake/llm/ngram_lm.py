@@ -1,15 +1,16 @@
-"""A word bigram language model with interpolated modified Kneser-Ney smoothing.
+"""A word trigram language model with interpolated modified Kneser-Ney smoothing.
 
 Texts are indexed once in chunks of some megabytes: their words as numbers into the chunk's distinct
-words. Everything else works on distinct words and distinct pairs of a chunk. These travel as sorted
+words. Everything else works on distinct words, pairs and triples of a chunk. These travel as sorted
 arrays and are merged in shards, which are spread by hash, so a frequent word or pair is one entry of
 a chunk and burdens no task more than another.
 
-The model is a folder of arrays. ``words`` has each word's hash, in order, and count, ``neighbours`` the
-number of words seen before it and of those seen after it once, twice and more often. ``pairs`` has the
-count of each pair, in order.
-Workers memory-map them: the words, which grow slowly with the corpus, as a whole, and the pairs one shard
-at a time, where the pairs of all texts to be scored are looked up.
+The model is a folder of arrays. ``words`` has each word's hash, in order, and count. ``contexts`` has the
+pairs that words follow, in order, and ``triples`` those words and how often each does. ``pairs`` has the
+number of different words before each pair. ``neighbours`` sums that up for each word: over the pairs that it
+begins, how many of these have one word before them, two and more, and the number of words before it.
+Workers memory-map them: the words, which grow slowly with the corpus, as a whole, and the rest one shard
+at a time, where the pairs and triples of all texts to be scored are looked up.
 """
 
 from __future__ import annotations
@@ -31,8 +32,11 @@ from fleetlake.llm.text import slices, split_words, sums
 from fleetlake.session import join_path, new_work_dir
 
 CHUNK_BYTES = 12 << 20
+SHARD_CHUNKS = 3  # as many chunks' triples share a shard
 _END = 0  # the hash of the end of a text, which is also what its first word follows
 _COUNTS = ["once", "twice", "often"]
+_NEIGHBOURS = ["total", *_COUNTS, "preceding"]
+_TRIPLES = "contexts binary, sizes binary, last binary"
 
 
 def _packed(values: np.ndarray, width: int = 8) -> bytes:
@@ -74,6 +78,37 @@ def _merged(keys: list[np.ndarray], columns: list[list[np.ndarray]]) -> tuple[np
     return distinct, [np.bincount(where, np.concatenate(c), len(distinct)).astype(np.int64) for c in columns]
 
 
+def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
+    return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.int64) % shards
+
+
+@dataclass
+class Triples:
+    """Distinct triples of words, by context, which is the pair of the first two, then by last word."""
+
+    contexts: np.ndarray
+    keys: np.ndarray  # the context's place among ``contexts``, then the last word
+
+    @property
+    def last(self) -> np.ndarray:
+        return self.keys & 0xFFFFFFFF
+
+    @property
+    def sizes(self) -> np.ndarray:
+        """The number of triples of each context."""
+        return np.bincount(self.keys >> 32, minlength=len(self.contexts))
+
+    def by_shard(self, shards: int) -> Iterator[tuple[int, slice, dict]]:
+        """For each shard its number, where its triples are, and these as columns; contexts are in order of shards."""
+        sizes, shard = self.sizes, _shard(self.contexts, shards)
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        edges = [*np.flatnonzero(np.diff(shard, prepend=-1)), len(shard)]
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
+            some = slice(ends[a], ends[b])
+            yield int(shard[a]), some, {"contexts": [_packed_sorted(self.contexts[a:b])], "sizes": [_packed(sizes[a:b], 4)],
+                                        "last": [_packed(self.last[some], 4)]}
+
+
 def index_texts(docs: DataFrame, key: str, text: str, training: Column) -> DataFrame:
     """``docs`` in chunks: the distinct words' hashes, frequent ones first, and each text's words as their numbers."""
     def index(batches):
@@ -118,6 +153,20 @@ class Chunk:
         first, second = ids[self.before], ids[self.codes]
         return first << 32 | second & 0xFFFFFFFF, (first >= 0) & (second >= 0)
 
+    def triples(self, ids: np.ndarray, shards: int, chosen: np.ndarray) -> tuple[Triples, np.ndarray, np.ndarray]:
+        """The triples at the ``chosen`` positions, the number of each position's triple, and how often each occurs.
+
+        ``ids`` has the words' numbers. The first two words of a text follow its start, which counts as two ends.
+        """
+        earlier = np.where(self.before == 0, 0, np.concatenate([[0], self.before[:-1]]))[chosen]
+        pairs = ids[earlier] << 32 | ids[self.before[chosen]]
+        contexts, context = np.unique(pairs, return_inverse=True)
+        order = np.argsort(_shard(contexts, shards), kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        keys, where, counts = np.unique(place[context] << 32 | ids[self.codes[chosen]], return_inverse=True, return_counts=True)
+        return Triples(contexts[order], keys), where, counts
+
 
 def _chunks(batches) -> Iterator[tuple[int, Chunk]]:
     for batch in batches:
@@ -126,20 +175,17 @@ def _chunks(batches) -> Iterator[tuple[int, Chunk]]:
             yield row["chunk"], Chunk(row)
 
 
-def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
-    return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(40)).astype(np.int64) % shards
-
-
 @dataclass
 class Model:
     """Where the arrays are, how many words each shard has, and the corpus totals."""
 
     folder: str
-    pair_shards: int
+    shards: int  # of pairs and triples
     word_starts: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
     tokens: int = 0
     pair_types: int = 0
     discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
+    pair_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
     word_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
     word_rest: float = 1.0  # the share of the words' probability that the discounts free
 
@@ -177,8 +223,8 @@ def _discounts(n: np.ndarray) -> np.ndarray:
 def train(chunks: DataFrame) -> Model:
     """Count the training texts of ``chunks`` and write the model's arrays to a new shared folder."""
     size = chunks.count()
-    word_shards, pair_shards = max(1, size // 16), max(8, size)
-    model = Model(new_work_dir(chunks.sparkSession, "ngram-model"), pair_shards)
+    word_shards = max(1, size // 16)
+    model = Model(new_work_dir(chunks.sparkSession, "ngram-model"), max(8, size // SHARD_CHUNKS))
 
     def count_words(batches):
         for _, chunk in _chunks(batches):
@@ -199,38 +245,47 @@ def train(chunks: DataFrame) -> Model:
         per_shard[row.shard], model.tokens = row.words, model.tokens + row.tokens
     model.word_starts = np.concatenate([[0], np.cumsum(per_shard)])
 
-    def count_pairs(batches):
+    def count_triples(batches):
         for _, chunk in _chunks(batches):
-            pairs, known = chunk.pairs(model.words(chunk.hashes, [])[0])
-            distinct, counts = np.unique(pairs[known & chunk.training], return_counts=True)
-            yield from _by_shard(_shard(distinct, pair_shards), distinct, [counts])
+            triples, _, counts = chunk.triples(model.words(chunk.hashes, [])[0], model.shards, np.flatnonzero(chunk.training))
+            for shard, some, columns in triples.by_shard(model.shards):
+                yield pa.RecordBatch.from_pydict({"shard": [shard], **columns, "counts": [_packed(counts[some], 4)]})
+
+    def merge_triples(table: pa.Table) -> pa.Table:
+        shard = table["shard"][0].as_py()
+        contexts, keys = _joined(table)
+        keys, (counts,) = _merged([keys], [[_all(table, "counts", 4)]])
+        triples = Triples(contexts, keys)
+        save_arrays(join_path(model.folder, "contexts", str(shard)), {"pair": contexts, "size": _small(triples.sizes)})
+        save_arrays(join_path(model.folder, "triples", str(shard)), {"last": triples.last.astype(np.uint32), "count": _small(counts)})
+        pairs, before = np.unique((contexts[keys >> 32] & 0xFFFFFFFF) << 32 | triples.last, return_counts=True)
+        return pa.Table.from_batches([*_by_shard(_shard(pairs, model.shards), pairs, [before]), _totals(counts, 1)])
+
+    followed = written(chunks.mapInArrow(count_triples, f"shard long, {_TRIPLES}, counts binary").groupBy("shard").applyInArrow(
+        merge_triples, "shard long, keys binary, v0 binary"), "triple-counts")
+    model.discounts, _ = _frequencies(followed)
 
     def merge_pairs(table: pa.Table) -> pa.Table:
         pairs, (counts,) = _merged(list(_column(table, "keys", True)), [_column(table, "v0")])
         save_arrays(join_path(model.folder, "pairs", str(table["shard"][0].as_py())), {"pair": pairs, "count": _small(counts)})
-        ids, columns = _merged([pairs >> 32, pairs & 0xFFFFFFFF],
-                               [[counts == 1, ~(counts > 0)], [counts == 2, ~(counts > 0)], [counts > 2, ~(counts > 0)], [counts < 0, counts > 0]])
-        rows = list(_by_shard(np.searchsorted(model.word_starts, ids, "right") - 1, ids, columns))
-        totals = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
-        rows.append(pa.RecordBatch.from_pydict({"shard": [-1], "keys": [_packed(totals)],
-                                                **{f"v{i}": [_packed(np.array([len(pairs)]))] for i in range(4)}}))
-        return pa.Table.from_batches(rows)
-
-    stats = written(chunks.mapInArrow(count_pairs, "shard long, keys binary, v0 binary").groupBy("shard").applyInArrow(
-        merge_pairs, "shard long, keys binary, v0 binary, v1 binary, v2 binary, v3 binary"), "pair-counts")
-    totals = np.zeros(4, np.int64)
-    for row in stats.where("shard = -1").collect():  # one row per shard
-        totals, model.pair_types = totals + _unpacked(row.keys), model.pair_types + int(_unpacked(row.v0)[0])
-    model.discounts = _discounts(totals)
+        none = np.zeros(len(pairs), np.int64)
+        ids, columns = _merged([pairs >> 32, pairs & 0xFFFFFFFF], [
+            [counts, none], [counts == 1, none], [counts == 2, none], [counts > 2, none], [none, none + 1]])
+        shards = np.searchsorted(model.word_starts, ids, "right") - 1
+        return pa.Table.from_batches([*_by_shard(shards, ids, columns), _totals(counts, len(columns))])
+
+    stats = written(followed.where("shard >= 0").groupBy("shard").applyInArrow(
+        merge_pairs, "shard long, keys binary, v0 binary, v1 binary, v2 binary, v3 binary, v4 binary"), "pair-counts")
+    model.pair_discounts, model.pair_types = _frequencies(stats)
 
     def merge_stats(table: pa.Table) -> pa.Table:
         shard = table["shard"][0].as_py()
-        ids, columns = _merged(list(_column(table, "keys", True)), [_column(table, f"v{i}") for i in range(4)])
-        full = np.zeros((4, model.word_starts[shard + 1] - model.word_starts[shard]), np.int64)
+        ids, columns = _merged(list(_column(table, "keys", True)), [_column(table, f"v{i}") for i in range(len(_NEIGHBOURS))])
+        full = np.zeros((len(_NEIGHBOURS), model.word_starts[shard + 1] - model.word_starts[shard]), np.int64)
         full[:, ids - model.word_starts[shard]] = columns
         save_arrays(join_path(model.folder, "neighbours", str(shard)),
-                    dict(zip([*_COUNTS, "preceding"], map(_small, full), strict=True)))
-        return pa.table({"n": [np.bincount(np.minimum(full[3], 5), minlength=6)[1:]]})
+                    dict(zip(_NEIGHBOURS, map(_small, full), strict=True)))
+        return pa.table({"n": [np.bincount(np.minimum(full[-1], 5), minlength=6)[1:]]})
 
     found = stats.where("shard >= 0").groupBy("shard").applyInArrow(merge_stats, "n array<long>").collect()
     n = sum((np.array(r.n) for r in found), np.zeros(5, np.int64))
@@ -240,6 +295,18 @@ def train(chunks: DataFrame) -> Model:
     return model
 
 
+def _totals(counts: np.ndarray, columns: int) -> pa.RecordBatch:
+    """A row with how many ``counts`` there are, and how many of one to four."""
+    found = np.append(np.bincount(np.minimum(counts, 5), minlength=6)[1:5], len(counts))
+    return pa.RecordBatch.from_pydict({"shard": [-1], "keys": [_packed(found)], **{f"v{i}": [b""] for i in range(columns)}})
+
+
+def _frequencies(stats: DataFrame) -> tuple[np.ndarray, int]:
+    """The discounts and the number of all counts, from the rows of `_totals`, one per shard."""
+    found = sum((_unpacked(r.keys) for r in stats.where("shard = -1").select("keys").collect()), np.zeros(5, np.int64))
+    return _discounts(found[:4]), int(found[4])
+
+
 def _by_shard(shard: np.ndarray, keys: np.ndarray, columns: list[np.ndarray], **more) -> Iterator[pa.RecordBatch]:
     """One row per shard with its keys (which are in order) and columns."""
     order = np.argsort(shard, kind="stable")
@@ -255,63 +322,135 @@ def _column(table: pa.Table, name: str, ordered: bool = False) -> list[np.ndarra
     return [(_unpacked_sorted if ordered else _unpacked)(v.as_py()) for v in table[name]]
 
 
+def _all(table: pa.Table, name: str, width: int = 8) -> np.ndarray:
+    return np.concatenate([_unpacked(v.as_py(), width) for v in table[name]]).astype(np.int64)
+
+
+def _joined(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct contexts of all rows in order, and each row's triples as `Triples.keys` with these."""
+    contexts, place = np.unique(np.concatenate(_column(table, "contexts", True)), return_inverse=True)
+    return contexts, np.repeat(place, _all(table, "sizes", 4)) << 32 | _all(table, "last", 4)
+
+
 def score(chunks: DataFrame, model: Model, key: str = "doc_id") -> DataFrame:
     """Every text of ``chunks`` with its probability under the model.
 
     Columns: ``key``, n_tokens (words and the end), n_known (those seen in training), ``score``, the log10
     probability of the text, and ``base_score``, that under add-one smoothed word counts.
     """
+    unknown = int(model.word_starts[-1])  # the number of all words that the model doesn't know
+
+    def ids_of(chunk, columns):
+        ids, values = model.words(chunk.hashes, columns)
+        return np.where(ids < 0, unknown, ids), values
+
     def ask(batches):
         for number, chunk in _chunks(batches):
-            pairs, known = chunk.pairs(model.words(chunk.hashes, [])[0])
-            distinct = _distinct(pairs[known])
-            yield from _by_shard(_shard(distinct, model.pair_shards), distinct, [], chunk=[number])
+            ids, _ = ids_of(chunk, [])
+            triples, _, _ = chunk.triples(ids, model.shards, np.arange(len(chunk.codes)))
+            pairs = _distinct(chunk.pairs(ids)[0])
+            shards = _shard(pairs, model.shards)
+            rows = {shard: columns for shard, _, columns in triples.by_shard(model.shards)}
+            nothing = {n: [_packed(np.empty(0, np.int64))] for n in ("contexts", "sizes", "last")}
+            for shard in range(model.shards):
+                yield pa.RecordBatch.from_pydict({"chunk": [number], "shard": [shard], **rows.get(shard, nothing),
+                                                  "pairs": [_packed_sorted(pairs[shards == shard])]})
 
     def look_up(table: pa.Table) -> pa.Table:
-        shard, counts = table["shard"][0].as_py(), []
-        try:
-            arrays = map_arrays(join_path(model.folder, "pairs", str(shard)))
-        except FileNotFoundError:  # no training pair fell into this shard
-            arrays = {"pair": np.array([-1]), "count": np.array([0])}
-        for pairs in _column(table, "keys", True):
-            at = np.minimum(np.searchsorted(arrays["pair"], pairs), len(arrays["pair"]) - 1)
-            counts.append(_packed(np.where(arrays["pair"][at] == pairs, arrays["count"][at], 0)))
-        return pa.table({"chunk": table["chunk"], "shard": table["shard"], "answers": counts})
+        shard, answers = table["shard"][0].as_py(), []
+        known = Shard(model.folder, shard)
+        for row in table.select(["contexts", "sizes", "last", "pairs"]).to_pylist():
+            counts, after = known.triples(_unpacked_sorted(row["contexts"]), _unpacked(row["sizes"], 4), _unpacked(row["last"], 4))
+            answers.append({"counts": _packed(counts, 4), "after": _packed(after.ravel()),
+                            "before": _packed(known.pairs(_unpacked_sorted(row["pairs"])), 4)})
+        return pa.table({"chunk": table["chunk"], "shard": table["shard"],
+                         **{n: [a[n] for a in answers] for n in ("counts", "after", "before")}})
 
     def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
         (_, chunk), = _chunks(texts.to_batches())
-        offsets = np.concatenate([[0], np.cumsum(chunk.counts)])
-        ids, (count, *after, preceding) = model.words(chunk.hashes, ["count", *_COUNTS, "preceding"])
-        pairs, known = chunk.pairs(ids)
-        distinct, where = np.unique(pairs[known], return_inverse=True)
-        seen = np.zeros(len(distinct), np.int64)
-        if len(distinct):  # answers come by shard, and in order of the pairs within each
-            by_shard = np.argsort(_shard(distinct, model.pair_shards), kind="stable")
-            seen[by_shard] = np.concatenate(_column(answers.sort_by("shard"), "answers"))
-        together = np.zeros(len(pairs), np.int64)
-        together[known] = seen[where]
+        answers, offsets = answers.sort_by("shard"), np.concatenate([[0], np.cumsum(chunk.counts)])
+        ids, (count, total, *after, preceding) = ids_of(chunk, ["count", *_NEIGHBOURS])
 
         # Words by the number of different words before them, the rest of the mass spread evenly.
-        types, spread = max(1, model.pair_types), model.word_starts[-1] + 1
-        taken = model.word_discounts[np.minimum(preceding, 3)]
-        alone = (preceding - taken) / types + model.word_rest / spread
-        total = np.maximum(count, 1)
-        rest = np.where(count > 0, model.discounts[1:] @ np.array(after) / total, 1.0)
-        likely = ((together - model.discounts[np.minimum(together, 3)]) / total[chunk.before]
-                  + rest[chunk.before] * alone[chunk.codes])
+        spread = unknown + 1
+        likely = ((preceding - model.word_discounts[np.minimum(preceding, 3)]) / max(1, model.pair_types)
+                  + model.word_rest / spread)[chunk.codes]
+
+        # Pairs by the number of different words before them. Answers come by shard, and in order within each.
+        pairs, where = np.unique(chunk.pairs(ids)[0], return_inverse=True)
+        before = np.empty(len(pairs), np.int64)
+        before[np.argsort(_shard(pairs, model.shards), kind="stable")] = _all(answers, "before", 4)
+        likely = _interpolated(before[where], model.pair_discounts, total, np.array(after), chunk.before, likely)
+
+        triples, where, _ = chunk.triples(ids, model.shards, np.arange(len(chunk.codes)))
+        total, *after = np.concatenate([_unpacked(v.as_py()).reshape(4, -1) for v in answers["after"]], axis=1)
+        likely = _interpolated(_all(answers, "counts", 4)[where], model.discounts, total, np.array(after),
+                               (triples.keys >> 32)[where], likely)
         base = np.log10((count + 1) / (model.tokens + spread))
         return pa.table({
             key: texts["keys"].combine_chunks().flatten(), "n_tokens": chunk.counts,
             "n_known": sums(count[chunk.codes] > 0, offsets), "base_score": sums(base[chunk.codes], offsets),
             "score": sums(np.log10(likely), offsets)})
 
-    answers = (chunks.mapInArrow(ask, "chunk long, shard long, keys binary")
-               .groupBy("shard").applyInArrow(look_up, "chunk long, shard long, answers binary"))
+    answers = (chunks.mapInArrow(ask, f"chunk long, shard long, {_TRIPLES}, pairs binary")
+               .groupBy("shard").applyInArrow(look_up, "chunk long, shard long, counts binary, after binary, before binary"))
     kind = chunks.schema["keys"].dataType.elementType.simpleString()
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         add_up, f"`{key}` {kind}, n_tokens long, n_known long, base_score double, score double")
 
 
+class Shard:
+    """The pairs and triples of one shard, memory-mapped."""
+
+    def __init__(self, folder: str, number: int):
+        self.arrays = {}
+        for name in ("contexts", "triples", "pairs"):
+            try:
+                self.arrays[name] = map_arrays(join_path(folder, name, str(number)))
+            except FileNotFoundError:  # nothing of the training texts fell into this shard
+                self.arrays[name] = {n: np.zeros(0, np.int64) for n in ("pair", "size", "last", "count")}
+        sizes, counts = self.arrays["contexts"]["size"], self.arrays["triples"]["count"]
+        self.keys = np.repeat(np.arange(len(sizes)) << 32, sizes) | self.arrays["triples"]["last"].astype(np.int64)
+        first = np.cumsum(sizes, dtype=np.int64) - sizes
+        # Of each context the count, and how many words follow it once, twice and more.
+        self.after = np.array([np.add.reduceat(x, first, dtype=np.int64) if len(first) else first
+                               for x in (counts, counts == 1, counts == 2, counts > 2)])
+
+    def pairs(self, pairs: np.ndarray) -> np.ndarray:
+        """The number of different words before each pair."""
+        at, found = _find(self.arrays["pairs"]["pair"], pairs)
+        counts = np.zeros(len(pairs), np.int64)
+        counts[found] = self.arrays["pairs"]["count"][at[found]]
+        return counts
+
+    def triples(self, contexts: np.ndarray, sizes: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The count of each triple, and of each context the count and how many words follow it once, twice and more."""
+        at, known = _find(self.arrays["contexts"]["pair"], contexts)
+        after, counts = np.zeros((4, len(contexts)), np.int64), np.zeros(len(last), np.int64)
+        after[:, known] = self.after[:, at[known]]
+        where, found = _find(self.keys, np.repeat(np.where(known, at, -1), sizes) << 32 | last.astype(np.int64))
+        counts[found] = self.arrays["triples"]["count"][where[found]]
+        return counts, after
+
+
+def _find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where in ``ordered`` the ``wanted`` values are, and which of them are there."""
+    if not len(ordered):
+        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(ordered, wanted), len(ordered) - 1)
+    return at, ordered[at] == wanted
+
+
+def _interpolated(counts: np.ndarray, discounts: np.ndarray, total: np.ndarray, after: np.ndarray,
+                  context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Probabilities from discounted ``counts``; what that frees in a context goes by the ``shorter`` one's probabilities.
+
+    ``total`` and ``after`` (followers counted once, twice and more) are by context; ``context`` has that of each count.
+    """
+    rest = np.where(total > 0, discounts[1:] @ after / np.maximum(total, 1), 1.0)
+    return (counts - discounts[np.minimum(counts, 3)]) / np.maximum(total, 1)[context] + rest[context] * shorter
+
+
 def train_and_score(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`score` for all ``docs`` of a model of those for which ``training`` holds, and ``train_tokens``.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fleetlake.llm import chat_format, decontamination, huffman, language_id, ngram_lm, packing, quality_classifier
+from fleetlake.llm.arrays import save_arrays
 from fleetlake.llm import quality_rules, simhash, token_files, url_filter
 from fleetlake.llm.components import connected_components
 from fleetlake.llm.tokens import tokenizer_path, word_tokenizer
@@ -203,29 +204,37 @@ def test_codes_are_bounded_and_decode():
 def test_language_model_is_modified_kneser_ney(docs):
     text = {r.doc_id: words_of(lowered(r.text)) + ["</s>"] for r in docs.collect()}
     training = [k for k in text if k % 4]
-    words, pairs = Counter(w for k in training for w in text[k]), Counter(
-        p for k in training for p in zip(["</s>"] + text[k], text[k], strict=False))
+    words, triples = Counter(w for k in training for w in text[k]), Counter(
+        t for k in training for t in zip(["</s>"] * 2 + text[k], ["</s>"] + text[k], text[k], strict=False))
+    pairs = Counter((b, c) for _, b, c in triples)
+    before = Counter(c for _, c in pairs)
 
     def discounts(counts):
         n = [sum(v == i for v in counts.values()) for i in (1, 2, 3, 4)]
         y = n[0] / max(1, n[0] + 2 * n[1])
         return [0] + [min(max(k - (k + 1) * y * n[k] / max(1, n[k - 1]), 0.1), k - 0.1) for k in (1, 2, 3)]
 
-    before = Counter(b for _, b in pairs)
-    d, db, freed = discounts(pairs), discounts(before), defaultdict(float)
-    rest = sum(db[min(v, 3)] for v in before.values()) / len(pairs)
-    for (a, _), v in pairs.items():
-        freed[a] += d[min(v, 3)]
+    def level(counts):
+        """The discounted share of each word after its context, and what the discounts free there."""
+        d, total, freed = discounts(counts), Counter(), defaultdict(float)
+        for (*context, _), v in counts.items():
+            total[tuple(context)] += v
+            freed[tuple(context)] += d[min(v, 3)]
+        return lambda context, word, shorter: shorter if context not in total else (
+            counts[*context, word] - d[min(counts[*context, word], 3)] + freed[context] * shorter) / total[context]
 
-    def likely(a, b):
-        alone = (before[b] - db[min(before[b], 3)]) / len(pairs) + rest / (len(words) + 1)
-        return ((pairs[a, b] - d[min(pairs[a, b], 3)]) + freed[a] * alone) / words[a] if a in words else alone
+    one, two, three = (level(c) for c in (Counter({(w,): v for w, v in before.items()}), pairs, triples))
 
-    assert math.isclose(sum(likely("the", w) for w in [*words, "not seen"]), 1)
+    def likely(a, b, c):
+        return three((a, b), c, two((b,), c, one((), c, 1 / (len(words) + 1))))
+
+    for context in [("</s>", "</s>"), next((a, b) for a, b, _ in triples if a != "</s>"), ("not", "seen")]:
+        assert math.isclose(sum(likely(*context, w) for w in [*words, "never seen"]), 1)
     for r in ngram_lm.train_and_score(docs, F.col("doc_id") % 4 != 0).collect():
         w = text[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(w), sum(x in words for x in w), sum(words.values()))
-        assert math.isclose(r.score, sum(math.log10(likely(a, b)) for a, b in zip(["</s>"] + w, w, strict=False)), rel_tol=1e-9)
+        assert math.isclose(r.score, sum(math.log10(likely(*t)) for t in zip(["</s>"] * 2 + w, ["</s>"] + w, w, strict=False)),
+                            rel_tol=1e-9)
 
 
 def test_reparameterised_question_is_found(spark):
@@ -361,3 +370,8 @@ def test_pipeline_keeps_one_row_of_each_group_and_columns_of_any_name(spark):
         kept = stage(spark, kept, folder)
         assert kept.schema == docs.schema
     assert Counter(tuple(r) for r in kept.collect()) == Counter((i, t, "en", "s", "x", "y", "z", "k") for i, t in enumerate(texts))
+
+
+def test_arrays_name_stores_that_cannot_hold_them():
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        save_arrays("dbfs:/made-up/folder", {})
