@@ -5,9 +5,9 @@ words. Everything else works on distinct words, pairs and triples of a chunk. Th
 arrays and are merged in shards, which are spread by hash, so a frequent word or pair is one entry of
 a chunk and burdens no task more than another.
 
-The model is a folder of arrays. ``words`` has each word's hash, in order, and count. ``contexts`` has the
-pairs that words follow, in order, and ``triples`` those words and how often each does. ``pairs`` has the
-number of different words before each pair. ``neighbours`` sums that up for each word: over the pairs that it
+The model is a folder of arrays. ``words`` has each word's hash, in order, and count. ``pairs`` has all pairs
+in order, ``triples`` the words after each pair and how often they follow it, and ``before`` the number of
+different words before each pair. ``neighbours`` sums that up for each word: over the pairs that it
 begins, how many of these have one word before them, two and more, and the number of words before it.
 Workers memory-map them: the words, which grow slowly with the corpus, as a whole, and the rest one shard
 at a time, where the pairs and triples of all texts to be scored are looked up.
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ SHARD_CHUNKS = 3  # as many chunks' triples share a shard
 _END = 0  # the hash of the end of a text, which is also what its first word follows
 _COUNTS = ["once", "twice", "often"]
 _NEIGHBOURS = ["total", *_COUNTS, "preceding"]
-_TRIPLES = "contexts binary, sizes binary, last binary"
+_TRIPLES = "pairs binary, sizes binary, last binary"
 
 
 def _packed(values: np.ndarray, width: int = 8) -> bytes:
@@ -61,12 +62,6 @@ def _unpacked_sorted(data: bytes) -> np.ndarray:
     return np.cumsum(_unpacked(data))
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    """The distinct values in order; much faster for long arrays than numpy's search by hash."""
-    ordered = np.sort(values)
-    return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])] if len(ordered) else ordered
-
-
 def _small(values: np.ndarray) -> np.ndarray:
     """``values`` in the fewest bytes that hold them."""
     return values.astype(np.min_scalar_type(int(values.max(initial=0))))
@@ -84,10 +79,10 @@ def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
 
 @dataclass
 class Triples:
-    """Distinct triples of words, by context, which is the pair of the first two, then by last word."""
+    """Distinct pairs of words, and the triples that begin with each."""
 
-    contexts: np.ndarray
-    keys: np.ndarray  # the context's place among ``contexts``, then the last word
+    pairs: np.ndarray
+    keys: np.ndarray  # in order: the place among ``pairs`` of a triple's first two words, then its last word
 
     @property
     def last(self) -> np.ndarray:
@@ -95,17 +90,17 @@ class Triples:
 
     @property
     def sizes(self) -> np.ndarray:
-        """The number of triples of each context."""
-        return np.bincount(self.keys >> 32, minlength=len(self.contexts))
+        """The number of triples that begin with each pair."""
+        return np.bincount(self.keys >> 32, minlength=len(self.pairs))
 
     def by_shard(self, shards: int) -> Iterator[tuple[int, slice, dict]]:
-        """For each shard its number, where its triples are, and these as columns; contexts are in order of shards."""
-        sizes, shard = self.sizes, _shard(self.contexts, shards)
+        """For each shard its number, where its triples are, and these as columns; pairs are in order of shards."""
+        sizes, shard = self.sizes, _shard(self.pairs, shards)
         ends = np.concatenate([[0], np.cumsum(sizes)])
         edges = [*np.flatnonzero(np.diff(shard, prepend=-1)), len(shard)]
         for a, b in zip(edges[:-1], edges[1:], strict=True):
             some = slice(ends[a], ends[b])
-            yield int(shard[a]), some, {"contexts": [_packed_sorted(self.contexts[a:b])], "sizes": [_packed(sizes[a:b], 4)],
+            yield int(shard[a]), some, {"pairs": [_packed_sorted(self.pairs[a:b])], "sizes": [_packed(sizes[a:b], 4)],
                                         "last": [_packed(self.last[some], 4)]}
 
 
@@ -148,24 +143,21 @@ class Chunk:
         self.training = np.repeat(np.array(row["training"], bool), self.counts)
         self.before = np.concatenate([[0], self.codes[:-1]]) if len(self.codes) else self.codes
 
-    def pairs(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pair at each position, and whether the model may know it, as ``ids`` has the words' numbers or -1."""
-        first, second = ids[self.before], ids[self.codes]
-        return first << 32 | second & 0xFFFFFFFF, (first >= 0) & (second >= 0)
+    def triples(self, ids: np.ndarray, shards: int, chosen: np.ndarray) -> tuple[Triples, np.ndarray, np.ndarray, np.ndarray]:
+        """The pairs and triples that end at the ``chosen`` positions, which are those of whole texts.
 
-    def triples(self, ids: np.ndarray, shards: int, chosen: np.ndarray) -> tuple[Triples, np.ndarray, np.ndarray]:
-        """The triples at the ``chosen`` positions, the number of each position's triple, and how often each occurs.
-
-        ``ids`` has the words' numbers. The first two words of a text follow its start, which counts as two ends.
+        Also the numbers of each position's pair and triple, and how often each triple occurs. ``ids`` has the words'
+        numbers. The first two words of a text follow its start, which counts as two ends.
         """
-        earlier = np.where(self.before == 0, 0, np.concatenate([[0], self.before[:-1]]))[chosen]
-        pairs = ids[earlier] << 32 | ids[self.before[chosen]]
-        contexts, context = np.unique(pairs, return_inverse=True)
-        order = np.argsort(_shard(contexts, shards), kind="stable")
+        before, last = self.before[chosen], ids[self.codes[chosen]]
+        pairs, number = np.unique(np.append(ids[before] << 32 | last, ids[0] << 32 | ids[0]), return_inverse=True)
+        order = np.argsort(_shard(pairs, shards), kind="stable")
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
-        keys, where, counts = np.unique(place[context] << 32 | ids[self.codes[chosen]], return_inverse=True, return_counts=True)
-        return Triples(contexts[order], keys), where, counts
+        number = place[number]
+        context = np.where(before == 0, number[-1], np.roll(number, 1)[:-1])
+        keys, where, counts = np.unique(context << 32 | last, return_inverse=True, return_counts=True)
+        return Triples(pairs[order], keys), number[:-1], where, counts
 
 
 def _chunks(batches) -> Iterator[tuple[int, Chunk]]:
@@ -247,36 +239,50 @@ def train(chunks: DataFrame) -> Model:
 
     def count_triples(batches):
         for _, chunk in _chunks(batches):
-            triples, _, counts = chunk.triples(model.words(chunk.hashes, [])[0], model.shards, np.flatnonzero(chunk.training))
+            triples, _, _, counts = chunk.triples(model.words(chunk.hashes, [])[0], model.shards, np.flatnonzero(chunk.training))
             for shard, some, columns in triples.by_shard(model.shards):
                 yield pa.RecordBatch.from_pydict({"shard": [shard], **columns, "counts": [_packed(counts[some], 4)]})
 
     def merge_triples(table: pa.Table) -> pa.Table:
         shard = table["shard"][0].as_py()
-        contexts, keys = _joined(table)
-        keys, (counts,) = _merged([keys], [[_all(table, "counts", 4)]])
-        triples = Triples(contexts, keys)
-        save_arrays(join_path(model.folder, "contexts", str(shard)), {"pair": contexts, "size": _small(triples.sizes)})
-        save_arrays(join_path(model.folder, "triples", str(shard)), {"last": triples.last.astype(np.uint32), "count": _small(counts)})
-        pairs, before = np.unique((contexts[keys >> 32] & 0xFFFFFFFF) << 32 | triples.last, return_counts=True)
-        return pa.Table.from_batches([*_by_shard(_shard(pairs, model.shards), pairs, [before]), _totals(counts, 1)])
-
-    followed = written(chunks.mapInArrow(count_triples, f"shard long, {_TRIPLES}, counts binary").groupBy("shard").applyInArrow(
-        merge_triples, "shard long, keys binary, v0 binary"), "triple-counts")
-    model.discounts, _ = _frequencies(followed)
+        pairs, place = np.unique(np.concatenate(_column(table, "pairs", True)), return_inverse=True)
+        keys, (counts,) = _merged([np.repeat(place, _all(table, "sizes", 4)) << 32 | _all(table, "last", 4)],
+                                  [[_all(table, "counts", 4)]])
+        triples = Triples(pairs, keys)
+        save_arrays(join_path(model.folder, "pairs", str(shard)), {"pair": pairs, "size": _small(triples.sizes)})
+        save_arrays(join_path(model.folder, "triples", str(shard)), {"last": _small(triples.last), "count": _small(counts)})
+        return pa.table({"n": [_frequencies(counts)]})
+
+    found = written(chunks.mapInArrow(count_triples, f"shard long, {_TRIPLES}, counts binary")
+                    .groupBy("shard").applyInArrow(merge_triples, "n array<long>"), "triple-counts")
+    model.discounts, _ = _discounts_of(found)
+
+    def words_before(batches):
+        for shard in (number for batch in batches for number in batch["id"].to_pylist()):
+            known = Shard(model.folder, shard)
+            ends = known.pairs["pair"][known.keys >> 32] << 32 | known.keys & 0xFFFFFFFF
+            pairs, before = np.unique(ends, return_counts=True)
+            yield from _by_shard(_shard(pairs, model.shards), pairs, [before])
 
     def merge_pairs(table: pa.Table) -> pa.Table:
+        shard = table["shard"][0].as_py()
         pairs, (counts,) = _merged(list(_column(table, "keys", True)), [_column(table, "v0")])
-        save_arrays(join_path(model.folder, "pairs", str(table["shard"][0].as_py())), {"pair": pairs, "count": _small(counts)})
+        known = map_arrays(join_path(model.folder, "pairs", str(shard)))["pair"]
+        before = np.zeros(len(known), np.int64)
+        before[np.searchsorted(known, pairs)] = counts
+        save_arrays(join_path(model.folder, "before", str(shard)), {"count": _small(before)})
         none = np.zeros(len(pairs), np.int64)
         ids, columns = _merged([pairs >> 32, pairs & 0xFFFFFFFF], [
             [counts, none], [counts == 1, none], [counts == 2, none], [counts > 2, none], [none, none + 1]])
-        shards = np.searchsorted(model.word_starts, ids, "right") - 1
-        return pa.Table.from_batches([*_by_shard(shards, ids, columns), _totals(counts, len(columns))])
+        rows = list(_by_shard(np.searchsorted(model.word_starts, ids, "right") - 1, ids, columns, n=[None]))
+        rows.append(pa.RecordBatch.from_pydict({"n": [_frequencies(counts)], "shard": [-1], **{
+            name: [b""] for name in ("keys", *(f"v{i}" for i in range(len(columns))))}}))
+        return pa.Table.from_batches([r.cast(rows[-1].schema) for r in rows])
 
-    stats = written(followed.where("shard >= 0").groupBy("shard").applyInArrow(
-        merge_pairs, "shard long, keys binary, v0 binary, v1 binary, v2 binary, v3 binary, v4 binary"), "pair-counts")
-    model.pair_discounts, model.pair_types = _frequencies(stats)
+    shards = chunks.sparkSession.range(0, model.shards, 1, model.shards)
+    stats = written(shards.mapInArrow(words_before, "shard long, keys binary, v0 binary").groupBy("shard").applyInArrow(
+        merge_pairs, "n array<long>, shard long, keys binary, v0 binary, v1 binary, v2 binary, v3 binary, v4 binary"), "pair-counts")
+    model.pair_discounts, model.pair_types = _discounts_of(stats.where("shard = -1"))
 
     def merge_stats(table: pa.Table) -> pa.Table:
         shard = table["shard"][0].as_py()
@@ -285,26 +291,27 @@ def train(chunks: DataFrame) -> Model:
         full[:, ids - model.word_starts[shard]] = columns
         save_arrays(join_path(model.folder, "neighbours", str(shard)),
                     dict(zip(_NEIGHBOURS, map(_small, full), strict=True)))
-        return pa.table({"n": [np.bincount(np.minimum(full[-1], 5), minlength=6)[1:]]})
+        return pa.table({"n": [_frequencies(full[-1][full[-1] > 0])], "once": [int((full[-1] == 1).sum())],
+                         "twice": [int((full[-1] == 2).sum())]})
 
-    found = stats.where("shard >= 0").groupBy("shard").applyInArrow(merge_stats, "n array<long>").collect()
-    n = sum((np.array(r.n) for r in found), np.zeros(5, np.int64))
-    model.word_discounts = _discounts(n[:4])
+    found = written(stats.where("shard >= 0").groupBy("shard").applyInArrow(
+        merge_stats, "n array<long>, once long, twice long"), "word-neighbours")
+    model.word_discounts, words = _discounts_of(found)
     if model.pair_types:
-        model.word_rest = float(model.word_discounts[1:] @ [n[0], n[1], n[2:].sum()]) / model.pair_types
+        once, twice = found.agg(F.sum("once"), F.sum("twice")).first()
+        model.word_rest = float(model.word_discounts[1:] @ [once, twice, words - once - twice]) / model.pair_types
     return model
 
 
-def _totals(counts: np.ndarray, columns: int) -> pa.RecordBatch:
-    """A row with how many ``counts`` there are, and how many of one to four."""
-    found = np.append(np.bincount(np.minimum(counts, 5), minlength=6)[1:5], len(counts))
-    return pa.RecordBatch.from_pydict({"shard": [-1], "keys": [_packed(found)], **{f"v{i}": [b""] for i in range(columns)}})
+def _frequencies(counts: np.ndarray) -> np.ndarray:
+    """How many ``counts`` (none is zero) are one, two, three, four and more."""
+    return np.bincount(np.minimum(counts, 5), minlength=6)[1:]
 
 
-def _frequencies(stats: DataFrame) -> tuple[np.ndarray, int]:
-    """The discounts and the number of all counts, from the rows of `_totals`, one per shard."""
-    found = sum((_unpacked(r.keys) for r in stats.where("shard = -1").select("keys").collect()), np.zeros(5, np.int64))
-    return _discounts(found[:4]), int(found[4])
+def _discounts_of(found: DataFrame) -> tuple[np.ndarray, int]:
+    """The discounts and the number of all counts, from each shard's `_frequencies` in ``n``."""
+    n = np.array(found.agg(*(F.coalesce(F.sum(F.col("n")[i]), F.lit(0)) for i in range(5))).first(), np.int64)
+    return _discounts(n[:4]), int(n.sum())
 
 
 def _by_shard(shard: np.ndarray, keys: np.ndarray, columns: list[np.ndarray], **more) -> Iterator[pa.RecordBatch]:
@@ -326,12 +333,6 @@ def _all(table: pa.Table, name: str, width: int = 8) -> np.ndarray:
     return np.concatenate([_unpacked(v.as_py(), width) for v in table[name]]).astype(np.int64)
 
 
-def _joined(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct contexts of all rows in order, and each row's triples as `Triples.keys` with these."""
-    contexts, place = np.unique(np.concatenate(_column(table, "contexts", True)), return_inverse=True)
-    return contexts, np.repeat(place, _all(table, "sizes", 4)) << 32 | _all(table, "last", 4)
-
-
 def score(chunks: DataFrame, model: Model, key: str = "doc_id") -> DataFrame:
     """Every text of ``chunks`` with its probability under the model.
 
@@ -347,24 +348,17 @@ def score(chunks: DataFrame, model: Model, key: str = "doc_id") -> DataFrame:
     def ask(batches):
         for number, chunk in _chunks(batches):
             ids, _ = ids_of(chunk, [])
-            triples, _, _ = chunk.triples(ids, model.shards, np.arange(len(chunk.codes)))
-            pairs = _distinct(chunk.pairs(ids)[0])
-            shards = _shard(pairs, model.shards)
-            rows = {shard: columns for shard, _, columns in triples.by_shard(model.shards)}
-            nothing = {n: [_packed(np.empty(0, np.int64))] for n in ("contexts", "sizes", "last")}
-            for shard in range(model.shards):
-                yield pa.RecordBatch.from_pydict({"chunk": [number], "shard": [shard], **rows.get(shard, nothing),
-                                                  "pairs": [_packed_sorted(pairs[shards == shard])]})
+            triples, *_ = chunk.triples(ids, model.shards, np.arange(len(chunk.codes)))
+            for shard, _, columns in triples.by_shard(model.shards):
+                yield pa.RecordBatch.from_pydict({"chunk": [number], "shard": [shard], **columns})
 
     def look_up(table: pa.Table) -> pa.Table:
-        shard, answers = table["shard"][0].as_py(), []
-        known = Shard(model.folder, shard)
-        for row in table.select(["contexts", "sizes", "last", "pairs"]).to_pylist():
-            counts, after = known.triples(_unpacked_sorted(row["contexts"]), _unpacked(row["sizes"], 4), _unpacked(row["last"], 4))
-            answers.append({"counts": _packed(counts, 4), "after": _packed(after.ravel()),
-                            "before": _packed(known.pairs(_unpacked_sorted(row["pairs"])), 4)})
+        known, answers = Shard(model.folder, table["shard"][0].as_py()), []
+        for row in table.select(["pairs", "sizes", "last"]).to_pylist():
+            found = known.find(_unpacked_sorted(row["pairs"]), _unpacked(row["sizes"], 4), _unpacked(row["last"], 4))
+            answers.append([_packed(x.ravel()) for x in found])
         return pa.table({"chunk": table["chunk"], "shard": table["shard"],
-                         **{n: [a[n] for a in answers] for n in ("counts", "after", "before")}})
+                         **dict(zip(("before", "after", "counts"), map(list, zip(*answers, strict=True)), strict=True))})
 
     def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
         (_, chunk), = _chunks(texts.to_batches())
@@ -376,24 +370,20 @@ def score(chunks: DataFrame, model: Model, key: str = "doc_id") -> DataFrame:
         likely = ((preceding - model.word_discounts[np.minimum(preceding, 3)]) / max(1, model.pair_types)
                   + model.word_rest / spread)[chunk.codes]
 
-        # Pairs by the number of different words before them. Answers come by shard, and in order within each.
-        pairs, where = np.unique(chunk.pairs(ids)[0], return_inverse=True)
-        before = np.empty(len(pairs), np.int64)
-        before[np.argsort(_shard(pairs, model.shards), kind="stable")] = _all(answers, "before", 4)
-        likely = _interpolated(before[where], model.pair_discounts, total, np.array(after), chunk.before, likely)
-
-        triples, where, _ = chunk.triples(ids, model.shards, np.arange(len(chunk.codes)))
+        # Then pairs by the number of different words before them, and triples by their count. Answers come by shard, in order.
+        triples, pair, triple, _ = chunk.triples(ids, model.shards, np.arange(len(chunk.codes)))
+        likely = _interpolated(_all(answers, "before")[pair], model.pair_discounts, total, np.array(after), chunk.before, likely)
         total, *after = np.concatenate([_unpacked(v.as_py()).reshape(4, -1) for v in answers["after"]], axis=1)
-        likely = _interpolated(_all(answers, "counts", 4)[where], model.discounts, total, np.array(after),
-                               (triples.keys >> 32)[where], likely)
+        likely = _interpolated(_all(answers, "counts")[triple], model.discounts, total, np.array(after),
+                               (triples.keys >> 32)[triple], likely)
         base = np.log10((count + 1) / (model.tokens + spread))
         return pa.table({
             key: texts["keys"].combine_chunks().flatten(), "n_tokens": chunk.counts,
             "n_known": sums(count[chunk.codes] > 0, offsets), "base_score": sums(base[chunk.codes], offsets),
             "score": sums(np.log10(likely), offsets)})
 
-    answers = (chunks.mapInArrow(ask, f"chunk long, shard long, {_TRIPLES}, pairs binary")
-               .groupBy("shard").applyInArrow(look_up, "chunk long, shard long, counts binary, after binary, before binary"))
+    answers = (chunks.mapInArrow(ask, f"chunk long, shard long, {_TRIPLES}")
+               .groupBy("shard").applyInArrow(look_up, "chunk long, shard long, before binary, after binary, counts binary"))
     kind = chunks.schema["keys"].dataType.elementType.simpleString()
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         add_up, f"`{key}` {kind}, n_tokens long, n_known long, base_score double, score double")
@@ -403,34 +393,38 @@ class Shard:
     """The pairs and triples of one shard, memory-mapped."""
 
     def __init__(self, folder: str, number: int):
-        self.arrays = {}
-        for name in ("contexts", "triples", "pairs"):
+        def arrays(name, columns):
             try:
-                self.arrays[name] = map_arrays(join_path(folder, name, str(number)))
+                return map_arrays(join_path(folder, name, str(number)))
             except FileNotFoundError:  # nothing of the training texts fell into this shard
-                self.arrays[name] = {n: np.zeros(0, np.int64) for n in ("pair", "size", "last", "count")}
-        sizes, counts = self.arrays["contexts"]["size"], self.arrays["triples"]["count"]
-        self.keys = np.repeat(np.arange(len(sizes)) << 32, sizes) | self.arrays["triples"]["last"].astype(np.int64)
-        first = np.cumsum(sizes, dtype=np.int64) - sizes
-        # Of each context the count, and how many words follow it once, twice and more.
-        self.after = np.array([np.add.reduceat(x, first, dtype=np.int64) if len(first) else first
-                               for x in (counts, counts == 1, counts == 2, counts > 2)])
-
-    def pairs(self, pairs: np.ndarray) -> np.ndarray:
-        """The number of different words before each pair."""
-        at, found = _find(self.arrays["pairs"]["pair"], pairs)
-        counts = np.zeros(len(pairs), np.int64)
-        counts[found] = self.arrays["pairs"]["count"][at[found]]
-        return counts
-
-    def triples(self, contexts: np.ndarray, sizes: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The count of each triple, and of each context the count and how many words follow it once, twice and more."""
-        at, known = _find(self.arrays["contexts"]["pair"], contexts)
-        after, counts = np.zeros((4, len(contexts)), np.int64), np.zeros(len(last), np.int64)
-        after[:, known] = self.after[:, at[known]]
+                return {n: np.zeros(0, np.int64) for n in columns}
+
+        self.pairs, triples = arrays("pairs", ["pair", "size"]), arrays("triples", ["last", "count"])
+        self.before, self.counts, sizes = arrays("before", ["count"])["count"], triples["count"], self.pairs["size"]
+        self.keys = np.repeat(np.arange(len(sizes)) << 32, sizes) | triples["last"].astype(np.int64)
+
+    def find(self, pairs: np.ndarray, sizes: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each pair the number of different words before it; for those that begin a triple asked for, how often any
+        word follows, and how many words do once, twice and more; for each triple its count."""
+        at, known = _find(self.pairs["pair"], pairs)
+        before, after, counts = np.zeros(len(pairs), np.int64), np.zeros((4, len(pairs)), np.int64), np.zeros(len(last), np.int64)
+        if len(self.before):
+            before[known] = self.before[at[known]]
+        begins = known & (sizes > 0)
+        after[:, begins] = self.after[:, at[begins]]
         where, found = _find(self.keys, np.repeat(np.where(known, at, -1), sizes) << 32 | last.astype(np.int64))
-        counts[found] = self.arrays["triples"]["count"][where[found]]
-        return counts, after
+        counts[found] = self.counts[where[found]]
+        return before, after, counts
+
+    @cached_property
+    def after(self) -> np.ndarray:
+        sizes = self.pairs["size"]
+        first, some = np.cumsum(sizes, dtype=np.int64) - sizes, sizes > 0
+        after = np.zeros((4, len(sizes)), np.int64)
+        if some.any():
+            after[:, some] = [np.add.reduceat(x, first[some], dtype=np.int64)
+                              for x in (self.counts, self.counts == 1, self.counts == 2, self.counts > 2)]
+        return after
 
 
 def _find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -19,11 +19,17 @@ def written(df: DataFrame, name: str, partition_by: list[str] | None = None) ->
     """``df`` written as Parquet in the shared work folder and read back.
 
     Later steps then read the table instead of computing it again, also after an executor
-    is lost.
+    is lost. Shuffle files of the finished write are deleted at once, as nothing reads them again.
     """
     path = new_work_dir(df.sparkSession, name)
     writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-    writer.option("compression", "zstd").parquet(path)
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        writer.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(setting, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
