@@ -382,8 +382,9 @@ def score(chunks: DataFrame, model: Model, key: str = "doc_id") -> DataFrame:
             "n_known": sums(count[chunk.codes] > 0, offsets), "base_score": sums(base[chunk.codes], offsets),
             "score": sums(np.log10(likely), offsets)})
 
-    answers = (chunks.mapInArrow(ask, f"chunk long, shard long, {_TRIPLES}")
-               .groupBy("shard").applyInArrow(look_up, "chunk long, shard long, before binary, after binary, counts binary"))
+    # Written, so that the questions' shuffle files are gone before the answers are shuffled with the texts.
+    answers = written(chunks.mapInArrow(ask, f"chunk long, shard long, {_TRIPLES}").groupBy("shard").applyInArrow(
+        look_up, "chunk long, shard long, before binary, after binary, counts binary"), "ngram-counts")
     kind = chunks.schema["keys"].dataType.elementType.simpleString()
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         add_up, f"`{key}` {kind}, n_tokens long, n_known long, base_score double, score double")
