@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,7 @@ from fleetlake.session import join_path, new_work_dir
 
 CHUNK_BYTES = 12 << 20
 SHARD_CHUNKS = 3  # as many chunks' triples share a shard
+TURNS = 2  # the shards are asked in as many turns, which bounds the disk that the questions need at once
 _END = 0  # the hash of the end of a text, which is also what its first word follows
 _COUNTS = ["once", "twice", "often"]
 _NEIGHBOURS = ["total", *_COUNTS, "preceding"]
@@ -93,13 +94,17 @@ class Triples:
         """The number of triples that begin with each pair."""
         return np.bincount(self.keys >> 32, minlength=len(self.pairs))
 
-    def by_shard(self, shards: int) -> Iterator[tuple[int, slice, dict]]:
-        """For each shard its number, where its triples are, and these as columns; pairs are in order of shards."""
+    def by_shard(self, shards: int, turns: int = 1, turn: int = 0) -> Iterator[tuple[int, slice, dict]]:
+        """For each shard whose turn it is: its number, where its triples are, and these as columns.
+
+        Pairs are in order of shards."""
         sizes, shard = self.sizes, _shard(self.pairs, shards)
         ends = np.concatenate([[0], np.cumsum(sizes)])
         edges = [*np.flatnonzero(np.diff(shard, prepend=-1)), len(shard)]
         for a, b in zip(edges[:-1], edges[1:], strict=True):
             some = slice(ends[a], ends[b])
+            if shard[a] % turns != turn:
+                continue
             yield int(shard[a]), some, {"pairs": [_packed_sorted(self.pairs[a:b])], "sizes": [_packed(sizes[a:b], 4)],
                                         "last": [_packed(self.last[some], 4)]}
 
@@ -345,11 +350,11 @@ def score(chunks: DataFrame, model: Model, key: str = "doc_id") -> DataFrame:
         ids, values = model.words(chunk.hashes, columns)
         return np.where(ids < 0, unknown, ids), values
 
-    def ask(batches):
+    def ask(batches, turn):
         for number, chunk in _chunks(batches):
             ids, _ = ids_of(chunk, [])
             triples, *_ = chunk.triples(ids, model.shards, np.arange(len(chunk.codes)))
-            for shard, _, columns in triples.by_shard(model.shards):
+            for shard, _, columns in triples.by_shard(model.shards, TURNS, turn):
                 yield pa.RecordBatch.from_pydict({"chunk": [number], "shard": [shard], **columns})
 
     def look_up(table: pa.Table) -> pa.Table:
@@ -382,9 +387,11 @@ def score(chunks: DataFrame, model: Model, key: str = "doc_id") -> DataFrame:
             "n_known": sums(count[chunk.codes] > 0, offsets), "base_score": sums(base[chunk.codes], offsets),
             "score": sums(np.log10(likely), offsets)})
 
-    # Written, so that the questions' shuffle files are gone before the answers are shuffled with the texts.
-    answers = written(chunks.mapInArrow(ask, f"chunk long, shard long, {_TRIPLES}").groupBy("shard").applyInArrow(
-        look_up, "chunk long, shard long, before binary, after binary, counts binary"), "ngram-counts")
+    # Written, so that a turn's shuffle files are gone before the next one's come.
+    answers = reduce(DataFrame.union, [
+        written(chunks.mapInArrow(partial(ask, turn=turn), f"chunk long, shard long, {_TRIPLES}").groupBy("shard").applyInArrow(
+            look_up, "chunk long, shard long, before binary, after binary, counts binary"), "ngram-counts")
+        for turn in range(TURNS)])
     kind = chunks.schema["keys"].dataType.elementType.simpleString()
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         add_up, f"`{key}` {kind}, n_tokens long, n_known long, base_score double, score double")
