@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import grid_cell, haversine_km, position
+from fleetlake.operators.quantiles import median
 
 ACTIVE, RESOLVED = "Active", "Resolved"
 
@@ -81,12 +82,14 @@ def incident_resolution_by_type(emergency: DataFrame) -> DataFrame:
     # One row per incident and time, then the earliest: ties are settled before the minimum.
     types = (rows.groupBy("incidentId", "timestamp").agg(F.max("type").alias("type"))
              .groupBy("incidentId").agg(F.min_by("type", "timestamp").alias("type")))
-    times = incident_resolution_times(emergency).join(types, "incidentId")
-    return times.groupBy("type").agg(
+    # The type as a struct, as a missing type joins itself there.
+    times = incident_resolution_times(emergency).join(types, "incidentId").withColumn("kind", F.struct("type"))
+    middle = median(times, ["kind"], "minutes_to_resolve", F.floor("minutes_to_resolve"), "median_minutes")
+    return times.groupBy("kind").agg(
         F.count(F.lit(1)).alias("opened"), F.count("resolved").alias("resolved"),
         (F.count("resolved") / F.count(F.lit(1))).alias("resolved_share"),
         F.avg("minutes_to_resolve").alias("mean_minutes"),
-        F.percentile("minutes_to_resolve", 0.5).alias("median_minutes"))
+    ).join(middle, "kind", "left").select("kind.type", "opened", "resolved", "resolved_share", "mean_minutes", "median_minutes")
 
 
 # --- current state of each incident ------------------------------------------------------

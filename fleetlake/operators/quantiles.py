@@ -61,3 +61,30 @@ def lower_quantile(df: DataFrame, groups: Sequence[str], value: str, q: float,
     inside = inside.withColumn("_cum", F.sum("_k").over(w_in))
     return (inside.where((F.col("_cum") - F.col("_k") < F.col("_rank")) & (F.col("_rank") <= F.col("_cum")))
             .select(*groups, F.col(value).alias(name), *totals))
+
+
+def median(df: DataFrame, groups: Sequence[str], value: str, coarse: Column, name: str) -> DataFrame:
+    """Per group, the middle one of its non-null values, or the mean of the two in the middle.
+
+    ``coarse`` must be non-decreasing in ``value``. Groups without values are left out."""
+    vals = df.where(F.col(value).isNotNull()).select(*groups, value, coarse.alias("_c"))
+    total = F.col("_total")
+
+    def in_middle(before: Column, n: Column) -> Column:
+        """Whether the ``n`` values that follow ``before`` smaller ones hold a middle one."""
+        return (before < F.floor(total / 2) + 1) & (before + n >= F.ceil(total / 2))
+
+    def running(n: str, *by: str, order: str) -> Column:
+        """The sum of ``n`` over the rows before this one."""
+        w = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(n).over(w) - F.col(n)
+
+    buckets = (vals.groupBy(*groups, "_c").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_before", running("_n", *groups, order="_c"))
+               .withColumn("_total", F.sum("_n").over(Window.partitionBy(*groups)))
+               .where(in_middle(F.col("_before"), F.col("_n"))).drop("_n"))
+    inside = (vals.join(buckets, [*groups, "_c"])
+              .groupBy(*groups, "_c", "_before", "_total", value).agg(F.count(F.lit(1)).alias("_k"))
+              .withColumn("_start", F.col("_before") + running("_k", *groups, "_c", order=value)))
+    return (inside.where(in_middle(F.col("_start"), F.col("_k")))
+            .groupBy(*groups).agg(F.avg(value).alias(name)))

@@ -100,10 +100,11 @@ def speed_limit_violations(vehicle: DataFrame, limits: DataFrame) -> DataFrame:
     # Only readings above the lowest limit of all can be violations.
     lowest = cell_limits.agg(F.min("speed_limit")).scalar()
     readings = (vehicle.where(F.col("speed") > lowest).withColumn("_pos", position("location"))
-                .where(F.col("_pos").isNotNull()).distinct()
+                .where(F.col("_pos").isNotNull())
                 .withColumn("cell_lat", grid_cell(F.col("_pos.lat"), 100))
-                .withColumn("cell_lon", grid_cell(F.col("_pos.lon"), 100)))
-    return (readings.join(cell_limits, ["cell_lat", "cell_lon"]).where(F.col("speed") > F.col("speed_limit"))
+                .withColumn("cell_lon", grid_cell(F.col("_pos.lon"), 100)).drop("_pos"))
+    # Repeats are dropped among the violations only, far fewer rows than the readings.
+    return (readings.join(cell_limits, ["cell_lat", "cell_lon"]).where(F.col("speed") > F.col("speed_limit")).distinct()
             .select("id", "deviceId", "timestamp", "location", "speed", "speed_limit"))
 
 

@@ -1,11 +1,12 @@
-"""Exact lower quantiles on small hand-built groups, checked against sorting in Python."""
+"""Exact lower quantiles and medians on small hand-built groups, checked against sorting in Python."""
 
 import math
 
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.operators.quantiles import lower_quantile
+from fleetlake.operators.incidents import incident_resolution_by_type
+from fleetlake.operators.quantiles import lower_quantile, median
 
 # Made up for the test: (group, value) with ties, a null value, a one-value group,
 # negatives and fractions.
@@ -31,3 +32,21 @@ def test_lower_quantile_with_group_totals(spark, q, few_groups):
                          group_totals={"n": F.sum("_n"), "top": F.max("_max")}, few_groups=few_groups)
     got = {r.g: (r.qv, r.n, r.top) for r in out.collect()}
     assert got == _expected(q)
+
+
+def test_median_is_the_middle_value_or_the_mean_of_two(spark):
+    values = {"odd": [5.0, 1.5, 1.2], "even": [1.0, 9.0, 2.0, 30.0], "tied": [4.0] * 3 + [7.0], "one": [8.5], None: [3.0, 3.5]}
+    rows = [(k, v) for k, vs in values.items() for v in vs] + [("odd", None), ("nothing", None)]
+    df = spark.createDataFrame(rows, "k string, v double").withColumn("kind", F.struct("k"))
+    found = {r.kind.k: r.m for r in median(df, ["kind"], "v", F.floor("v"), "m").collect()}
+    assert found == {"odd": 1.5, "even": 5.5, "tied": 4.0, "one": 8.5, None: 3.25}
+
+
+def test_resolution_times_of_types_by_hand(spark):
+    # Made-up incidents: two of type Fire, resolved after 10 and 20 minutes, and one without a type, still active.
+    reports = [("a", "Fire", 0, "Active"), ("a", "Fire", 10, "Resolved"), ("b", "Fire", 5, "Active"), ("b", "Fire", 25, "Resolved"),
+               ("c", None, 0, "Active")]
+    df = (spark.createDataFrame(reports, "incidentId string, type string, minute int, status string")
+          .withColumn("timestamp", F.timestamp_seconds(F.col("minute") * 60)))
+    found = {r.type: tuple(r)[1:] for r in incident_resolution_by_type(df).collect()}
+    assert found == {"Fire": (2, 2, 1.0, 15.0, 15.0), None: (1, 0, 0.0, None, None)}
