@@ -31,6 +31,7 @@ from fleetlake.llm.arrays import map_arrays, save_arrays
 from fleetlake.llm.tables import written
 from fleetlake.llm.text import slices, split_words, sums
 from fleetlake.session import join_path, new_work_dir
+from fleetlake.sources.fs import remove_tree
 
 CHUNK_BYTES = 12 << 20
 SHARD_CHUNKS = 3  # as many chunks' triples share a shard
@@ -206,6 +207,15 @@ class Model:
         return ids, values
 
 
+def _turn_folder(folder: str, turn: int) -> str:
+    return join_path(folder, f"turn-{turn}")
+
+
+def _place(folder: str, name: str, shard: int) -> str:
+    """Where a shard's pairs or triples are: with those of all shards that are asked in the same turn."""
+    return join_path(_turn_folder(folder, shard % TURNS), name, str(shard))
+
+
 def _word_shard(hashes: np.ndarray, shards: int) -> np.ndarray:
     """Shards are ranges of hashes, so words keep their order across them."""
     return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
@@ -254,8 +264,8 @@ def train(chunks: DataFrame) -> Model:
         keys, (counts,) = _merged([np.repeat(place, _all(table, "sizes", 4)) << 32 | _all(table, "last", 4)],
                                   [[_all(table, "counts", 4)]])
         triples = Triples(pairs, keys)
-        save_arrays(join_path(model.folder, "pairs", str(shard)), {"pair": pairs, "size": _small(triples.sizes)})
-        save_arrays(join_path(model.folder, "triples", str(shard)), {"last": _small(triples.last), "count": _small(counts)})
+        save_arrays(_place(model.folder, "pairs", shard), {"pair": pairs, "size": _small(triples.sizes)})
+        save_arrays(_place(model.folder, "triples", shard), {"last": _small(triples.last), "count": _small(counts)})
         return pa.table({"n": [_frequencies(counts)]})
 
     found = written(chunks.mapInArrow(count_triples, f"shard long, {_TRIPLES}, counts binary")
@@ -272,10 +282,10 @@ def train(chunks: DataFrame) -> Model:
     def merge_pairs(table: pa.Table) -> pa.Table:
         shard = table["shard"][0].as_py()
         pairs, (counts,) = _merged(list(_column(table, "keys", True)), [_column(table, "v0")])
-        known = map_arrays(join_path(model.folder, "pairs", str(shard)))["pair"]
+        known = map_arrays(_place(model.folder, "pairs", shard))["pair"]
         before = np.zeros(len(known), np.int64)
         before[np.searchsorted(known, pairs)] = counts
-        save_arrays(join_path(model.folder, "before", str(shard)), {"count": _small(before)})
+        save_arrays(_place(model.folder, "before", shard), {"count": _small(before)})
         none = np.zeros(len(pairs), np.int64)
         ids, columns = _merged([pairs >> 32, pairs & 0xFFFFFFFF], [
             [counts, none], [counts == 1, none], [counts == 2, none], [counts > 2, none], [none, none + 1]])
@@ -338,11 +348,12 @@ def _all(table: pa.Table, name: str, width: int = 8) -> np.ndarray:
     return np.concatenate([_unpacked(v.as_py(), width) for v in table[name]]).astype(np.int64)
 
 
-def score(chunks: DataFrame, model: Model, key: str = "doc_id") -> DataFrame:
+def score(chunks: DataFrame, model: Model, key: str = "doc_id", keep_model: bool = True) -> DataFrame:
     """Every text of ``chunks`` with its probability under the model.
 
     Columns: ``key``, n_tokens (words and the end), n_known (those seen in training), ``score``, the log10
     probability of the text, and ``base_score``, that under add-one smoothed word counts.
+    Unless ``keep_model``, the model's pairs and triples are deleted as soon as they have been looked up.
     """
     unknown = int(model.word_starts[-1])  # the number of all words that the model doesn't know
 
@@ -388,10 +399,14 @@ def score(chunks: DataFrame, model: Model, key: str = "doc_id") -> DataFrame:
             "score": sums(np.log10(likely), offsets)})
 
     # Written, so that a turn's shuffle files are gone before the next one's come.
-    answers = reduce(DataFrame.union, [
-        written(chunks.mapInArrow(partial(ask, turn=turn), f"chunk long, shard long, {_TRIPLES}").groupBy("shard").applyInArrow(
-            look_up, "chunk long, shard long, before binary, after binary, counts binary"), "ngram-counts")
-        for turn in range(TURNS)])
+    answers = []
+    for turn in range(TURNS):
+        asked = chunks.mapInArrow(partial(ask, turn=turn), f"chunk long, shard long, {_TRIPLES}")
+        answers.append(written(asked.groupBy("shard").applyInArrow(
+            look_up, "chunk long, shard long, before binary, after binary, counts binary"), "ngram-counts"))
+        if not keep_model:
+            remove_tree(chunks.sparkSession, _turn_folder(model.folder, turn))
+    answers = reduce(DataFrame.union, answers)
     kind = chunks.schema["keys"].dataType.elementType.simpleString()
     return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         add_up, f"`{key}` {kind}, n_tokens long, n_known long, base_score double, score double")
@@ -403,7 +418,7 @@ class Shard:
     def __init__(self, folder: str, number: int):
         def arrays(name, columns):
             try:
-                return map_arrays(join_path(folder, name, str(number)))
+                return map_arrays(_place(folder, name, number))
             except FileNotFoundError:  # nothing of the training texts fell into this shard
                 return {n: np.zeros(0, np.int64) for n in columns}
 
@@ -462,4 +477,4 @@ def train_and_score(docs: DataFrame, training: Column, key: str = "doc_id", text
     """
     chunks = written(index_texts(docs, key, text, training), "text-chunks")
     model = train(chunks)
-    return score(chunks, model, key).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    return score(chunks, model, key, keep_model=False).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
