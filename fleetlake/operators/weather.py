@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import grid_cell, position
+from fleetlake.operators.devices import SLICE_SECONDS
 from fleetlake.operators.sequence import running_max, time_bucket
 
 WEATHER_READINGS = ["temperature", "weather_condition", "windSpeed", "humidity", "precipitation", "AQI"]
@@ -146,7 +147,7 @@ def weather_condition_rollup(weather: DataFrame) -> DataFrame:
 
 
 def weather_asof_vehicle(vehicle: DataFrame, weather: DataFrame, tolerance_seconds: int = 600,
-                         slice_seconds: int = 60) -> DataFrame:
+                         slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Each vehicle reading with the same device's latest weather reading at or before it,
     at most ``tolerance_seconds`` older (ties to the greatest weather id), else nulls.
 
