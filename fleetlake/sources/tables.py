@@ -24,6 +24,8 @@ from fleetlake.sources import fs
 
 # Aim for data files of about this size when rewriting.
 TARGET_FILE_BYTES = 256 * 1024 * 1024
+# A task that merges small files opens about this many at most.
+FILES_PER_TASK = 4096
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -95,8 +97,7 @@ def take_in_new_files(spark: SparkSession, name: str, source: str) -> int:
     return len(new)
 
 
-def rewrite(spark: SparkSession, name: str, rows: DataFrame, versions_root: str,
-            num_files: int | None = None) -> str:
+def rewrite(spark: SparkSession, name: str, rows: DataFrame, versions_root: str) -> str:
     """Write ``rows``, made from table ``name``, as its new version and swap the table to it.
 
     ``rows`` is written in full before the swap; if the write fails the table is
@@ -104,20 +105,34 @@ def rewrite(spark: SparkSession, name: str, rows: DataFrame, versions_root: str,
     target = new_version_dir(versions_root)
     covered = _covered(spark, location(spark, name))
     if covered is None:
-        covered = set(spark.table(name).inputFiles())
-    out = rows.repartition(num_files) if num_files else rows
-    out.write.mode("errorifexists").parquet(target)
+        covered = set(rows.sparkSession.table(name).inputFiles())  # as that session listed them for ``rows``
+    rows.write.mode("errorifexists").parquet(target)
     fs.write_text(spark, join_path(target, "_covered", "first"), "\n".join(sorted(covered)))
     swap_location(spark, name, target)
     return target
 
 
+def _merging_session(spark: SparkSession, target_bytes: int) -> SparkSession:
+    """A session like ``spark`` in which each task of a scan reads about ``target_bytes`` of stored data."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    session.conf.set("spark.sql.files.maxPartitionBytes", target_bytes)
+    session.conf.set("spark.sql.files.openCostInBytes", target_bytes // FILES_PER_TASK)
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    return session
+
+
 def compact(spark: SparkSession, name: str, versions_root: str,
             target_bytes: int = TARGET_FILE_BYTES) -> str:
-    """Rewrite table ``name`` into files of about ``target_bytes`` without changing its rows."""
-    current = location(spark, name)
-    n = files_for(spark, current, target_bytes)
-    return rewrite(spark, name, spark.table(name), versions_root, n)
+    """Rewrite table ``name`` into files of about ``target_bytes`` without changing its rows.
+
+    Each task reads the stored files that make up one new file and writes it. Nothing is
+    shuffled: whole rows take several times the room of stored columns, and rows that
+    are dealt out anew compress worse."""
+    return rewrite(spark, name, _merging_session(spark, target_bytes).table(name), versions_root)
 
 
 def data_file_count(spark: SparkSession, name: str) -> int:

@@ -80,6 +80,27 @@ def test_compaction_keeps_rows_and_reduces_files(spark, sf001):
     assert got.schema == rows.schema
 
 
+def test_compaction_of_rows_that_compress_well_keeps_to_the_file_size(spark):
+    work = new_work_dir(spark, "compact-size")
+    source = join_path(work, "small")
+    # Made-up readings of vehicles that stand still.
+    rows = spark.range(0, 400_000, 1, 8).select(
+        F.format_string("dev-%07d", F.expr("id div 5000")).alias("deviceId"),
+        F.format_string("[33.1,-117.%05d]", F.expr("id div 100")).alias("location"))
+    rows.write.parquet(source)
+    name = catalog.register_table(spark, "calm_fleet", source)
+
+    def sizes():
+        files = spark.table(name).select("_metadata.file_path", "_metadata.file_size").distinct().collect()
+        return [r.file_size for r in files]
+
+    target = int(sum(sizes()) * 0.6)
+    tables.compact(spark, name, join_path(work, "versions"), target)
+    assert len(sizes()) == 2 and max(sizes()) <= target
+    got = spark.table(name)
+    assert got.count() == 400_000 and got.exceptAll(rows).isEmpty()
+
+
 def test_partitioned_landing_law(spark, sf001):
     report = maintenance.partitioned_landing_by_date(spark, sf001)
     sums = {r.feed: r[1] for r in report.groupBy("feed").agg(F.sum("rows")).collect()}
