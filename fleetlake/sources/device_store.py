@@ -30,10 +30,13 @@ def store_by_device(spark: SparkSession, name: str, rows: DataFrame, source: str
     """Table ``name`` with ``rows``, partitioned by device, unless it has been made from ``source`` before.
 
     A device with a large share of the rows has many files in its partition, each written by
-    another task."""
+    another task. A table of other data is replaced, and the files that this process wrote for
+    it are deleted: no later erasure would reach them."""
     if catalog.source_of(spark, name) == source:
         return name
-    root = tables.new_version_dir(catalog.versions_root(spark, name))
+    versions = catalog.versions_root(spark, name)
+    former = [path for path in list(_written) if path.startswith(f"{versions}/")]
+    root = tables.new_version_dir(versions)
     (rows.withColumn(PARTITION, _part("deviceId")).hint("rebalance", PARTITION)
      .write.partitionBy(PARTITION).parquet(root))
     _written.update(join_path(root, f"{PARTITION}={i}") for i in range(PARTITIONS))
@@ -43,6 +46,9 @@ def store_by_device(spark: SparkSession, name: str, rows: DataFrame, source: str
     spark.sql(f"CREATE TABLE {name} ({columns}, {PARTITION} INT) USING parquet PARTITIONED BY ({PARTITION}) LOCATION '{root}' "
               f"TBLPROPERTIES ('{catalog.SOURCE_PROPERTY}' = '{quoted}')")
     spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    for path in former:
+        fs.remove_tree(spark, path)
+        _written.discard(path)
     return name
 
 

@@ -26,6 +26,7 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", scratch)
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="fleetlake-test-"))
                .config("spark.driver.memory", "8g")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
