@@ -5,7 +5,9 @@ words. Everything else works on distinct words, pairs and triples of a chunk. Th
 arrays and are merged in shards, which are spread by hash, so a frequent word or pair is one entry of
 a chunk and burdens no task more than another.
 
-The model is a folder of arrays. ``words`` has each word's hash, in order, and count. ``pairs`` has all pairs
+Words are numbered by how frequent they are, so most numbers that travel are small and compress well.
+
+The model is a folder of arrays. ``words`` has each word's hash, in order, number and count. ``pairs`` has all pairs
 in order, ``triples`` the words after each pair and how often they follow it, and ``before`` the number of
 different words before each pair. ``neighbours`` sums that up for each word: over the pairs that it
 begins, how many of these have one word before them, two and more, and the number of words before it.
@@ -141,11 +143,12 @@ def index_texts(docs: DataFrame, key: str, text: str, training: Column) -> DataF
 
 
 class Chunk:
-    """One row of `index_texts`."""
+    """One row of `index_texts`, with the words' hashes or, once looked up, their numbers."""
 
     def __init__(self, row: dict):
-        self.counts = np.array(row["counts"], np.int64)
-        self.hashes, self.codes = np.frombuffer(row["hashes"], np.uint64), _unpacked(row["codes"], 4)
+        self.counts, self.codes = np.array(row["counts"], np.int64), _unpacked(row["codes"], 4)
+        self.hashes = np.frombuffer(row["hashes"], np.uint64) if "hashes" in row else None
+        self.ids = _unpacked(row["ids"], 4).astype(np.int64) if "ids" in row else None
         self.training = np.repeat(np.array(row["training"], bool), self.counts)
         self.before = np.concatenate([[0], self.codes[:-1]]) if len(self.codes) else self.codes
 
@@ -175,11 +178,15 @@ def _chunks(batches) -> Iterator[tuple[int, Chunk]]:
 
 @dataclass
 class Model:
-    """Where the arrays are, how many words each shard has, and the corpus totals."""
+    """Where the arrays are, how many words each shard has, and the corpus totals.
+
+    A word's number is its place among the words of its shard, frequent ones first, times the number of these shards,
+    plus its shard's own. As words are spread by hash, frequent ones have small numbers in all shards.
+    """
 
     folder: str
     shards: int  # of pairs and triples
-    word_starts: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
+    word_sizes: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
     tokens: int = 0
     pair_types: int = 0
     discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
@@ -187,24 +194,35 @@ class Model:
     word_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
     word_rest: float = 1.0  # the share of the words' probability that the discounts free
 
-    def words(self, hashes: np.ndarray, columns: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the words with these ``hashes``, -1 if unknown, and their values in ``columns``."""
-        shards, order = len(self.word_starts) - 1, np.argsort(hashes)
-        wanted = hashes[order]
-        ids, values = np.full(len(hashes), -1, np.int64), np.zeros((len(columns), len(hashes)), np.int64)
+    @property
+    def unknown(self) -> int:
+        """The number of all words that the model doesn't know, above those of the others."""
+        return int(self.word_sizes.max()) * len(self.word_sizes)
+
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """Numbers of the words with these ``hashes``."""
+        shards, order = len(self.word_sizes), np.argsort(hashes)
+        wanted, ids = hashes[order], np.full(len(hashes), self.unknown, np.int64)
         edges = np.searchsorted(_word_shard(wanted, shards), np.arange(shards + 1))
-        for i in np.flatnonzero((np.diff(edges) > 0) & (np.diff(self.word_starts) > 0)):
-            arrays = map_arrays(join_path(self.folder, "words", str(i)))
-            if set(columns) - {"count"}:
-                arrays |= map_arrays(join_path(self.folder, "neighbours", str(i)))
-            some = slice(edges[i], edges[i + 1])
-            at = np.minimum(np.searchsorted(arrays["hash"], wanted[some]), len(arrays["hash"]) - 1)
-            found = arrays["hash"][at] == wanted[some]
-            at, where = at[found], order[some][found]
-            ids[where] = self.word_starts[i] + at
-            for k, name in enumerate(columns):
-                values[k, where] = arrays[name][at]
-        return ids, values
+        for i in np.flatnonzero((np.diff(edges) > 0) & (self.word_sizes > 0)):
+            arrays, some = map_arrays(join_path(self.folder, "words", str(i))), slice(edges[i], edges[i + 1])
+            at, found = _find(arrays["hash"], wanted[some])
+            ids[order[some][found]] = arrays["number"][at[found]].astype(np.int64) * shards + i
+        return ids
+
+    def word_counts(self, ids: np.ndarray) -> np.ndarray:
+        """For the words with these numbers their count and `_NEIGHBOURS`, one row each. Zero if unknown."""
+        shards, known = len(self.word_sizes), np.flatnonzero(ids < self.unknown)
+        known = known[np.argsort(ids[known] % shards, kind="stable")]
+        edges = np.searchsorted(ids[known] % shards, np.arange(shards + 1))
+        values = np.zeros((1 + len(_NEIGHBOURS), len(ids)), np.int64)
+        for i in np.flatnonzero(np.diff(edges)):
+            arrays = {name: column for kind in ("words", "neighbours")
+                      for name, column in map_arrays(join_path(self.folder, kind, str(i))).items()}
+            some = known[edges[i]:edges[i + 1]]
+            for k, name in enumerate(["count", *_NEIGHBOURS]):
+                values[k, some] = arrays[name][ids[some] // shards]
+        return values
 
 
 def _turn_folder(folder: str, turn: int) -> str:
@@ -217,7 +235,7 @@ def _place(folder: str, name: str, shard: int) -> str:
 
 
 def _word_shard(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """Shards are ranges of hashes, so words keep their order across them."""
+    """Shards are ranges of hashes."""
     return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
@@ -242,19 +260,22 @@ def train(chunks: DataFrame) -> Model:
 
     def merge_words(table: pa.Table) -> pa.Table:
         hashes, (counts,) = _merged([h.view(np.uint64) for h in _column(table, "keys", True)], [_column(table, "v0")])
-        save_arrays(join_path(model.folder, "words", str(table["shard"][0].as_py())), {"hash": hashes, "count": _small(counts)})
+        order = np.argsort(-counts, kind="stable")
+        number = np.empty(len(order), np.int64)
+        number[order] = np.arange(len(order))
+        save_arrays(join_path(model.folder, "words", str(table["shard"][0].as_py())),
+                    {"hash": hashes, "number": _small(number), "count": _small(counts[order])})
         return pa.table({"shard": [table["shard"][0].as_py()], "words": [len(hashes)], "tokens": [int(counts.sum())]})
 
     sizes = written(chunks.mapInArrow(count_words, "shard long, keys binary, v0 binary")
                     .groupBy("shard").applyInArrow(merge_words, "shard long, words long, tokens long"), "word-counts").collect()
-    per_shard = np.zeros(word_shards, np.int64)
+    model.word_sizes = np.zeros(word_shards, np.int64)
     for row in sizes:  # one row per shard
-        per_shard[row.shard], model.tokens = row.words, model.tokens + row.tokens
-    model.word_starts = np.concatenate([[0], np.cumsum(per_shard)])
+        model.word_sizes[row.shard], model.tokens = row.words, model.tokens + row.tokens
 
     def count_triples(batches):
         for _, chunk in _chunks(batches):
-            triples, _, _, counts = chunk.triples(model.words(chunk.hashes, [])[0], model.shards, np.flatnonzero(chunk.training))
+            triples, _, _, counts = chunk.triples(model.numbers(chunk.hashes), model.shards, np.flatnonzero(chunk.training))
             for shard, some, columns in triples.by_shard(model.shards):
                 yield pa.RecordBatch.from_pydict({"shard": [shard], **columns, "counts": [_packed(counts[some], 4)]})
 
@@ -289,7 +310,7 @@ def train(chunks: DataFrame) -> Model:
         none = np.zeros(len(pairs), np.int64)
         ids, columns = _merged([pairs >> 32, pairs & 0xFFFFFFFF], [
             [counts, none], [counts == 1, none], [counts == 2, none], [counts > 2, none], [none, none + 1]])
-        rows = list(_by_shard(np.searchsorted(model.word_starts, ids, "right") - 1, ids, columns, n=[None]))
+        rows = list(_by_shard(ids % word_shards, ids, columns, n=[None]))
         rows.append(pa.RecordBatch.from_pydict({"n": [_frequencies(counts)], "shard": [-1], **{
             name: [b""] for name in ("keys", *(f"v{i}" for i in range(len(columns))))}}))
         return pa.Table.from_batches([r.cast(rows[-1].schema) for r in rows])
@@ -302,8 +323,8 @@ def train(chunks: DataFrame) -> Model:
     def merge_stats(table: pa.Table) -> pa.Table:
         shard = table["shard"][0].as_py()
         ids, columns = _merged(list(_column(table, "keys", True)), [_column(table, f"v{i}") for i in range(len(_NEIGHBOURS))])
-        full = np.zeros((len(_NEIGHBOURS), model.word_starts[shard + 1] - model.word_starts[shard]), np.int64)
-        full[:, ids - model.word_starts[shard]] = columns
+        full = np.zeros((len(_NEIGHBOURS), model.word_sizes[shard]), np.int64)
+        full[:, ids // word_shards] = columns
         save_arrays(join_path(model.folder, "neighbours", str(shard)),
                     dict(zip(_NEIGHBOURS, map(_small, full), strict=True)))
         return pa.table({"n": [_frequencies(full[-1][full[-1] > 0])], "once": [int((full[-1] == 1).sum())],
@@ -355,16 +376,9 @@ def score(chunks: DataFrame, model: Model, key: str = "doc_id", keep_model: bool
     probability of the text, and ``base_score``, that under add-one smoothed word counts.
     Unless ``keep_model``, the model's pairs and triples are deleted as soon as they have been looked up.
     """
-    unknown = int(model.word_starts[-1])  # the number of all words that the model doesn't know
-
-    def ids_of(chunk, columns):
-        ids, values = model.words(chunk.hashes, columns)
-        return np.where(ids < 0, unknown, ids), values
-
     def ask(batches, turn):
         for number, chunk in _chunks(batches):
-            ids, _ = ids_of(chunk, [])
-            triples, *_ = chunk.triples(ids, model.shards, np.arange(len(chunk.codes)))
+            triples, *_ = chunk.triples(model.numbers(chunk.hashes), model.shards, np.arange(len(chunk.codes)))
             for shard, _, columns in triples.by_shard(model.shards, TURNS, turn):
                 yield pa.RecordBatch.from_pydict({"chunk": [number], "shard": [shard], **columns})
 
@@ -376,18 +390,23 @@ def score(chunks: DataFrame, model: Model, key: str = "doc_id", keep_model: bool
         return pa.table({"chunk": table["chunk"], "shard": table["shard"],
                          **dict(zip(("before", "after", "counts"), map(list, zip(*answers, strict=True)), strict=True))})
 
+    def number_words(batches):
+        for batch in batches:
+            ids = [_packed(model.numbers(np.frombuffer(h.as_py(), np.uint64)), 4) for h in batch["hashes"]]
+            yield batch.set_column(batch.schema.get_field_index("hashes"), "ids", pa.array(ids, pa.binary()))
+
     def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
         (_, chunk), = _chunks(texts.to_batches())
         answers, offsets = answers.sort_by("shard"), np.concatenate([[0], np.cumsum(chunk.counts)])
-        ids, (count, total, *after, preceding) = ids_of(chunk, ["count", *_NEIGHBOURS])
+        count, total, *after, preceding = model.word_counts(chunk.ids)
 
         # Words by the number of different words before them, the rest of the mass spread evenly.
-        spread = unknown + 1
+        spread = int(model.word_sizes.sum()) + 1
         likely = ((preceding - model.word_discounts[np.minimum(preceding, 3)]) / max(1, model.pair_types)
                   + model.word_rest / spread)[chunk.codes]
 
         # Then pairs by the number of different words before them, and triples by their count. Answers come by shard, in order.
-        triples, pair, triple, _ = chunk.triples(ids, model.shards, np.arange(len(chunk.codes)))
+        triples, pair, triple, _ = chunk.triples(chunk.ids, model.shards, np.arange(len(chunk.codes)))
         likely = _interpolated(_all(answers, "before")[pair], model.pair_discounts, total, np.array(after), chunk.before, likely)
         total, *after = np.concatenate([_unpacked(v.as_py()).reshape(4, -1) for v in answers["after"]], axis=1)
         likely = _interpolated(_all(answers, "counts")[triple], model.discounts, total, np.array(after),
@@ -408,7 +427,9 @@ def score(chunks: DataFrame, model: Model, key: str = "doc_id", keep_model: bool
             remove_tree(chunks.sparkSession, _turn_folder(model.folder, turn))
     answers = reduce(DataFrame.union, answers)
     kind = chunks.schema["keys"].dataType.elementType.simpleString()
-    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+    # The words' numbers take a third of the space of their hashes in the shuffle.
+    numbered = chunks.mapInArrow(number_words, chunks.withColumnRenamed("hashes", "ids").schema)
+    return numbered.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         add_up, f"`{key}` {kind}, n_tokens long, n_known long, base_score double, score double")
 
 

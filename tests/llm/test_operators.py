@@ -237,6 +237,24 @@ def test_language_model_is_modified_kneser_ney(docs):
                             rel_tol=1e-9)
 
 
+def test_language_model_numbers_frequent_words_first(docs, monkeypatch):
+    whole = {r.doc_id: r.score for r in ngram_lm.train_and_score(docs, F.col("doc_id") % 4 != 0).collect()}
+    monkeypatch.setattr(ngram_lm, "CHUNK_BYTES", 1000)  # many chunks, so that the words have several shards
+    chunks = ngram_lm.written(ngram_lm.index_texts(docs, "doc_id", "text", F.col("doc_id") % 4 != 0), "text-chunks")
+    model = ngram_lm.train(chunks)
+    counts = Counter(w for r in docs.collect() if r.doc_id % 4 for w in words_of(lowered(r.text)))
+    ids = model.numbers(np.array([xxhash.xxh64_intdigest(w.encode()) for w in [*counts, "never seen"]], np.uint64))
+    assert len(set(ids)) == len(ids) and ids[-1] == model.unknown == max(ids)
+    assert [*model.word_counts(ids)[0]] == [*counts.values(), 0]
+    shards = len(model.word_sizes)
+    assert shards > 1
+    for i in range(shards):
+        ordered = [n for _, n in sorted((k, n) for k, n in zip(ids, counts.values(), strict=False) if k % shards == i)]
+        assert ordered == sorted(ordered, reverse=True)
+    for r in ngram_lm.score(chunks, model).collect():
+        assert math.isclose(r.score, whole[r.doc_id], rel_tol=1e-9)
+
+
 def test_reparameterised_question_is_found(spark):
     # A made-up question, and the same one with other names, numbers and units.
     question = "On Monday the farmer Anna sold 12 kg of apples to Bernd and 7 kg of pears to Clara before she drove 30 km home."
