incident_nearest_camera: copy reports, not sightings, to the cells around them

Symptom: The search for the nearest camera moves many times the size of its two feeds through shuffles.
Evidence: Every sighting was copied to 16 cells of space and time, 4.2 million rows for 265,000 sightings, to meet the 4,000 reports that have no sighting at their own spot. The search at each spot was also shuffled twice, as its two uses got different filters.
Fix: Reports that are still without a sighting are copied to the cells in their reach, and each sighting goes to its own cell only. Both uses of the search at each spot now share one shuffle.
Effect: at 1 GB of input CPU 540 -> 426 s, shuffle 2.92 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.37 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2302 -> 1266 s, shuffle 17.36 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.21 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 508 -> 386 s, shuffle 2.92 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.37 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -66,7 +66,8 @@ def incident_nearest_camera(emergency: DataFrame, traffic: DataFrame, max_km: fl
     least camera id. Repeated reports and sightings are searched once. A sighting at the very spot
     of the report can't be beaten, so those are found first, by one ordered pass per spot and time
     slice: busy spots, where many reports and sightings meet, never pair up. Only reports without
-    one are joined with the sightings around them, by cells of space and time.
+    one are joined with the sightings around them, by cells of space and time. These few reports
+    are copied to the cells around them; of the sightings there is one copy.
     """
     reach = max_seconds * 1_000_000
     spot = ["lat", "lon", "at"]
@@ -101,14 +102,14 @@ def incident_nearest_camera(emergency: DataFrame, traffic: DataFrame, max_km: fl
         return {"x": flat * F.cos(F.radians(lon)), "y": flat * F.sin(F.radians(lon)), "z": F.sin(F.radians(lat)) * EARTH_RADIUS_KM}
 
     place = axes(F.col("lat"), F.col("lon"))
-    around = sightings.select(F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"), "seen",
-                              _cells_in_reach(F.col("seen.at"), reach).alias("slice"), *(c.alias(f"_{n}") for n, c in place.items()))
+    searching = at_spot.where(F.col("match").isNull()).select(
+        *spot, _cells_in_reach(F.col("at"), reach).alias("slice"), *(c.alias(f"_{n}") for n, c in place.items()))
     for axis in place:
-        around = around.withColumn(axis, _cells_in_reach(F.col(f"_{axis}"), max_km))
+        searching = searching.withColumn(axis, _cells_in_reach(F.col(f"_{axis}"), max_km))
+    around = sightings.select(F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"), "seen", _cell(F.col("seen.at"), reach).alias("slice"),
+                              *(_cell(c, max_km).alias(n) for n, c in place.items()))
     distance = haversine_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon"))
-    nearby = (at_spot.where(F.col("match").isNull())
-              .select(*spot, _cell(F.col("at"), reach).alias("slice"), *(_cell(c, max_km).alias(n) for n, c in place.items()))
-              .join(around, ["slice", *place])
+    nearby = (searching.join(around, ["slice", *place])
               .select(*spot, match(distance, F.col("seen")).alias("match"))
               .groupBy(*spot).agg(F.min("match").alias("match")))
     found = at_spot.unionByName(nearby).where(F.col("match").isNotNull())

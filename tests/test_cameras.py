@@ -95,3 +95,17 @@ def test_nearest_camera_against_all_pairs(spark):
             assert (row.sighting_timestamp, row.cameraId) == min(near)[2:]
         at_spot, nearby = at_spot + (min(near)[0] == 0), nearby + (min(near)[0] > 0)
     assert at_spot > 5 and nearby > 5
+
+
+def test_nearest_camera_with_repeated_and_missing_rows(spark):
+    """Made-up reports: one comes twice, one has no ids, and one sighting is 111 m and a minute away."""
+    rows = [("r", "i", "[10.0,20.0]", T0)] * 2 + [(None, None, "[10.0,20.0]", T0), ("far", "i", "[11.0,20.0]", T0)]
+    emergency = spark.createDataFrame(rows, "id string, incidentId string, location string, timestamp timestamp")
+    seen = T0 + timedelta(minutes=1)
+    traffic = spark.createDataFrame([("cam", "[10.001,20.0]", seen)] * 2 + [(None, "[10.0,20.0]", T0), ("cam", None, T0)],
+                                    "cameraId string, location string, timestamp timestamp")
+    found = incident_nearest_camera(emergency, traffic).collect()
+    assert sorted((r.id or "", r.cameraId, r.sighting_timestamp, r.distance_m and round(r.distance_m)) for r in found) == [
+        ("", "cam", seen, 111), ("far", None, None, None), ("r", "cam", seen, 111), ("r", "cam", seen, 111)]
+    assert {r.cameraId for r in incident_nearest_camera(emergency, traffic.limit(0)).collect()} == {None}
+    assert incident_nearest_camera(emergency.limit(0), traffic).count() == 0

@@ -9,7 +9,9 @@ from contextlib import contextmanager
 
 import pytest
 
+from fleetlake.operators.routes import trip_routes
 from fleetlake.plans import analytics, tracks
+from fleetlake.sources.lake import read_table
 
 AT_SCALE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
@@ -78,3 +80,9 @@ def test_speed_ranking_shuffles_only_the_fastest_readings(spark, sf0001):
 def test_ticks_are_shuffled_once_for_counts_and_join(spark, sf0001, job):
     # One shuffle for each side and one for the result's groups.
     assert _plan(spark, job, sf0001).count("Exchange") == 3
+
+
+def test_nearest_camera_shuffles_reports_and_sightings_once_for_each_spot(spark, sf0001):
+    plan = _plan(spark, analytics.incident_nearest_camera, sf0001)
+    # The other time, sightings are read for the search around spots, reports for the result.
+    assert _reads(plan, "traffic_data") == _reads(plan, "emergency_data") == 2
